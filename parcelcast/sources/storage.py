@@ -1,0 +1,110 @@
+"""Folders on any Hadoop file system, and the shared folder for intermediate tables."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path, resolved by the session's Hadoop configuration."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder; none if it does not exist."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """Give a hidden path to write to, which becomes ``name`` once the block has succeeded.
+
+        Readers see a whole output or none, and nothing that exists is ever replaced.
+        """
+        staged, target = self / f"_staging-{uuid.uuid4().hex}", self / name
+        try:
+            yield staged.path
+            if target.exists():
+                raise FileExistsError(target.path)
+            file_system, source = staged._resolve()
+            if not file_system.rename(source, target._resolve()[1]):
+                raise OSError(f"could not move {staged.path} to {target.path}")
+        finally:
+            _discard(staged)
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the folder that all executors share."""
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return them as read from there.
+
+    The result has no lineage, survives the loss of any executor, and has a size that the
+    planner knows. Its files are removed when the application ends.
+    """
+    folder = Location(rows.sparkSession, fresh_folder(rows.sparkSession, purpose))
+    stored = _write_and_read(rows, folder)
+    file_system, path = folder._resolve()
+    file_system.deleteOnExit(path)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files are removed at the end of the block."""
+    folder = Location(rows.sparkSession, fresh_folder(rows.sparkSession, purpose))
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        _discard(folder)
+
+
+def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _discard(own_folder: Location) -> None:
+    """Remove a folder that this module made under a random name in this run."""
+    file_system, path = own_folder._resolve()
+    file_system.delete(path, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelcast-"))
+    return context.getCheckpointDir()
