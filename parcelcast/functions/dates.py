@@ -17,10 +17,10 @@ SEASON_START = date(2015, 11, 15)
 DAYS_PER_YEAR = 365.25
 
 
-def parse_day(text: Column) -> Column:
-    """The date, if the text is a real day in exactly the form yyyy-MM-dd; otherwise null."""
-    text = text.cast("string")
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+def parse_day(value: Column) -> Column:
+    """The date, if the value is one or is a real day in exactly the form yyyy-MM-dd; else null."""
+    is_day = (F.typeof(value) == "date") | value.cast("string").rlike(ISO_DAY)
+    return F.when(is_day, value.try_cast("date"))
 
 
 def sale_day() -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelcast.functions.literals import literal, quoted
+
 
 def finite(value: Column) -> Column:
     """The value, or null if it is infinite or NaN."""
@@ -24,11 +26,6 @@ def shifted_log(value: Column, shift: float = 1.0) -> Column:
     return finite(F.log(value + shift))
 
 
-def to_float32(value: Column) -> Column:
-    """The nearest 32-bit float, or null beyond that type's range."""
-    return finite(value.cast("float"))
-
-
 def rounded(value: Column, decimals: int) -> Column:
     """Round in floating point, which spares the decimal conversion of Spark's ``round``."""
     scale = 10.0**decimals
@@ -36,10 +33,10 @@ def rounded(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def bin_index(value: Column, edges: Sequence[float]) -> Column:
-    """The number of edges strictly below the value, which numbers right-closed bins from 0."""
-    below = sum(((value > edge).cast("int") for edge in edges), F.lit(0))
-    return F.when(value.isNotNull(), below)
+def bin_index(column: str, edges: Sequence[float]) -> Column:
+    """The number of edges strictly below a column's value: right-closed bins, numbered from 0."""
+    below = [f"int({literal(edge)} < {quoted(column)})" for edge in edges]
+    return F.expr(" + ".join(below) or f"nvl2({quoted(column)}, 0, NULL)")
 
 
 def strictly_between(value: Column, bounds: tuple[float, float]) -> Column:

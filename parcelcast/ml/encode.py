@@ -80,7 +80,7 @@ class CodeBook(StageModel):
             rows = lookup(rows, codes, name, table_bytes=sizes[name])
         return select_columns(rows.withColumns({name: F.col(f"_{name}") for name in texts}), columns)
 
-    def _save_data(self, path: str) -> None:
+    def _save_data(self, spark: SparkSession, path: str) -> None:
         self.book.write.parquet(path)
 
     def _load_data(self, spark: SparkSession, path: str) -> None:
@@ -117,7 +117,7 @@ class Bins(StageModel):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         edges = self["edges"]
-        index = F.lit(None) if edges is None else bin_index(F.col(self["value_col"]), edges)
+        index = F.lit(None) if edges is None else bin_index(self["value_col"], edges)
         return rows.withColumn(self["bin_col"], index.cast("int"))
 
 

@@ -1,92 +1,131 @@
-"""Weighted sets of regression trees, grown and evaluated by Spark's own tree learner.
+"""Regression trees that Spark has grown, kept as arrays so that they can be added up and scored.
 
-The trees stay in the JVM. PySpark's model classes build a Python object for every tree, which
-takes longer than growing it, and do not wrap the public constructor from trees and weights.
+PySpark's models can be neither joined nor cut short, and they score a row by chasing pointers
+through every tree. Here each tree takes a whole Arrow batch at once, which for thousands of trees
+is about twenty times faster. An ensemble's size follows from its settings, not from the data.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
-from py4j.java_collections import JavaArray
-from py4j.java_gateway import JavaObject
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
-
-OUTPUT = "_tree_output"
-
-
-@dataclass(frozen=True, eq=False)
-class TreeEnsemble:
-    """Predicts the weighted sum of its trees, for rows with a ``features`` vector."""
-
-    spark: SparkSession
-    trees: JavaArray
-    weights: tuple[float, ...]
-
-    @classmethod
-    def grow(cls, learner: RandomForestRegressor, rows: DataFrame) -> TreeEnsemble:
-        """The learner's trees, weighted so as to predict their average."""
-        trees = learner._fit_java(rows).trees()
-        return cls(rows.sparkSession, trees, (1 / learner.getNumTrees(),) * learner.getNumTrees())
-
-    @classmethod
-    def concatenate(cls, parts: Sequence[TreeEnsemble]) -> TreeEnsemble:
-        """All trees of all parts, in order."""
-        spark, start = parts[0].spark, 0
-        weights = tuple(itertools.chain.from_iterable(part.weights for part in parts))
-        tree_class = _regression(spark).DecisionTreeRegressionModel
-        trees = spark.sparkContext._gateway.new_array(tree_class, len(weights))
-        for part in parts:
-            spark._jvm.System.arraycopy(part.trees, 0, trees, start, len(part))
-            start += len(part)
-        return cls(spark, trees, weights)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
-        """Read what :meth:`save` wrote."""
-        model = _regression(spark).GBTRegressionModel.load(path)
-        return cls(spark, model.trees(), tuple(model.treeWeights()))
-
-    def save(self, path: str) -> None:
-        """Save the trees as a ``GBTRegressionModel``."""
-        self._model.save(path)
-
-    def __len__(self) -> int:
-        return len(self.weights)
-
-    def first(self, count: int) -> TreeEnsemble:
-        """The first trees only."""
-        if count >= len(self):
-            return self
-        return replace(self, trees=self.trees[:count], weights=self.weights[:count])
-
-    def scaled(self, factor: float) -> TreeEnsemble:
-        """The same trees with all weights multiplied."""
-        return replace(self, weights=tuple(weight * factor for weight in self.weights))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with the prediction in the column ``OUTPUT``."""
-        return DataFrame(self._model.transform(rows._jdf), rows.sparkSession)
-
-    def staged_errors(self, rows: DataFrame) -> list[float]:
-        """The MAE against ``label`` of the first tree, the first two, and so on, in one pass."""
-        return list(self._model.evaluateEachIteration(rows._jdf, "absolute"))
-
-    @cached_property
-    def _model(self) -> JavaObject:
-        jvm, start = self.spark._jvm, 0
-        weights = self.spark.sparkContext._gateway.new_array(jvm.double, len(self))
-        for weight, run in itertools.groupby(self.weights):
-            end = start + len(list(run))
-            jvm.java.util.Arrays.fill(weights, start, end, weight)
-            start = end
-        model = _regression(self.spark).GBTRegressionModel("trees", self.trees, weights)
-        return model.setPredictionCol(OUTPUT)
-
-
-def _regression(spark: SparkSession):
-    return spark._jvm.org.apache.spark.ml.regression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelcast.session import small_table
+
+# How Spark describes a split and a leaf. It lists a tree's nodes depth first, left before right.
+NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+STORED_SCHEMA = (
+    "tree_no int, depth int, feature array<bigint>, threshold array<double>, "
+    "left array<bigint>, value array<double>"
+)
+
+
+class Tree(NamedTuple):
+    """One entry per node, the root first. A right child follows its ``left`` sibling.
+
+    A leaf is its own left child under an infinite threshold, so rows that reach it stay there.
+    """
+
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
+def grow_trees(learner: RandomForestRegressor, rows: DataFrame) -> list[Tree]:
+    """Fit the learner on rows with ``features`` and ``label``, and return its trees."""
+    # ``fit`` would wrap every tree in a Python object, which takes longer than growing it.
+    description = learner._fit_java(rows).toDebugString()
+    trees = [_read_tree(text) for text in description.split(" Tree ")[1:]]
+    if len(trees) != learner.getNumTrees():
+        raise RuntimeError("Spark described its trees in an unknown form")
+    return trees
+
+
+def scaled(trees: Sequence[Tree], factor: float) -> list[Tree]:
+    """The trees with all predictions multiplied."""
+    return [tree._replace(value=tree.value * factor) for tree in trees]
+
+
+def sum_of_trees(trees: Sequence[Tree], values: Column) -> Column:
+    """The trees' summed prediction for an array of feature values without gaps."""
+    predictions = _predictor(trees)
+
+    @F.arrow_udf("double")
+    def predict(batch: pa.Array) -> pa.Array:
+        return pa.array(sum(predictions(batch), np.zeros(len(batch))))
+
+    return predict(values)
+
+
+def staged_errors(trees: Sequence[Tree], rows: DataFrame) -> list[float | None]:
+    """The MAE of no tree, the first, the first two and so on, for ``values`` and a ``label``."""
+    predictions, stages = _predictor(trees), len(trees) + 1
+
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, totals = 0, np.zeros(stages)
+        for batch in batches:
+            residuals = batch["label"].to_numpy()
+            n_rows += len(residuals)
+            totals[0] += np.abs(residuals).sum()
+            for stage, prediction in enumerate(predictions(batch["values"]), start=1):
+                residuals = residuals - prediction
+                totals[stage] += np.abs(residuals).sum()
+        yield pa.record_batch({"stage": range(stages), "total": totals, "n": [n_rows] * stages})
+
+    sums = rows.select("label", "values").mapInArrow(sum_errors, "stage long, total double, n long")
+    errors = dict(sums.groupBy("stage").agg(F.try_divide(F.sum("total"), F.sum("n"))).collect())
+    return [errors.get(stage) for stage in range(stages)]
+
+
+def save_trees(spark: SparkSession, trees: Sequence[Tree], path: str) -> None:
+    """Write a Parquet table with one row per tree."""
+    numbered = [(number, *tree) for number, tree in enumerate(trees)]
+    small_table(spark, numbered, STORED_SCHEMA).write.parquet(path)
+
+
+def load_trees(spark: SparkSession, path: str) -> list[Tree]:
+    """Read what :func:`save_trees` wrote."""
+    stored = sorted(spark.read.schema(STORED_SCHEMA).parquet(path).collect())
+    return [Tree(depth, *map(np.array, nodes)) for _, depth, *nodes in stored]
+
+
+def _read_tree(text: str) -> Tree:
+    nodes, pending, deepest = [None], [(0, 0)], 0
+    for feature, threshold, value in NODE.findall(text):
+        slot, depth = pending.pop()
+        if value:
+            nodes[slot], deepest = (0, math.inf, slot, float(value)), max(deepest, depth)
+        else:
+            left = len(nodes)
+            nodes[slot] = (int(feature), float(threshold), left, 0.0)
+            nodes += [None, None]
+            pending += [(left + 1, depth + 1), (left, depth + 1)]
+    return Tree(deepest, *map(np.array, zip(*nodes, strict=True)))
+
+
+def _predictor(trees: Sequence[Tree]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A closure over plain tuples, so that executors can run it without this package."""
+    plain = [tuple(tree) for tree in trees]
+
+    def predictions(values: pa.Array) -> Iterator[np.ndarray]:
+        n_rows = len(values)
+        by_feature = values.flatten().to_numpy().reshape(n_rows, -1).T.ravel()
+        row = np.arange(n_rows)
+        for depth, feature, threshold, left, value in plain:
+            start, node = feature * n_rows, 0
+            for _ in range(depth):
+                goes_right = by_feature.take(start.take(node) + row) > threshold.take(node)
+                node = left.take(node) + goes_right
+            yield value.take(node)
+
+    return predictions

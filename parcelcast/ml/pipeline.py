@@ -88,10 +88,11 @@ class _Composite(Stage):
             if nested:
                 self.stages[name] = self.stages[name].with_settings(**{setting: value})
 
-    def _save_data(self, path: str) -> None:
-        map_concurrently(
-            SparkSession.active(), lambda name: self.stages[name].save(f"{path}/{name}"), self.stages
-        )
+    def _save_data(self, spark: SparkSession, path: str) -> None:
+        def save(name: str) -> None:
+            self.stages[name].write().session(spark).save(f"{path}/{name}")
+
+        map_concurrently(spark, save, self.stages)
 
     def _load_data(self, spark: SparkSession, path: str) -> None:
         names = self["names"]

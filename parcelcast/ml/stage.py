@@ -74,7 +74,7 @@ class Stage(Params, MLReadable, MLWritable):
         require_columns(rows, self["input_cols"], f"the input of {type(self).__name__}")
         return list(self["input_cols"])
 
-    def _save_data(self, path: str) -> None:
+    def _save_data(self, spark: SparkSession, path: str) -> None:
         """Save whatever is too large to be a setting."""
 
     def _load_data(self, spark: SparkSession, path: str) -> None:
@@ -128,7 +128,7 @@ def load_stage(spark: SparkSession, path: str) -> Stage:
 class _StageWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance._save_data(f"{path}/data")
+        self.instance._save_data(self.sparkSession, f"{path}/data")
 
 
 class _StageReader(DefaultParamsReader):

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from parcelcast.functions.literals import Scalar, literal, quoted
-from parcelcast.functions.numeric import shifted_log, to_float32
+from parcelcast.functions.literals import Scalar, double_array, literal, quoted
+from parcelcast.functions.numeric import shifted_log
 
 # Fragments of a column name that give it a role. A name may have several roles.
 ID_FRAGMENTS = ("id", "flag", "has")
@@ -96,6 +96,16 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def by_series(rows: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
+    """One row per cell of the columns: ``series``, the column's number, and its double ``value``.
+
+    Aggregating these by ``series`` keeps the plan small however many columns there are.
+    """
+    # Packing first keeps the generator inside generated code when there are over 100 columns.
+    packed = rows.select(*keep, double_array(columns).alias("_cells"))
+    return packed.select("*", F.posexplode_outer("_cells").alias("series", "value")).drop("_cells")
+
+
 def map_columns(
     rows: DataFrame, columns: Sequence[str], function: Callable[[Column], Column]
 ) -> DataFrame:
@@ -142,8 +152,10 @@ def rescale_columns(rows: DataFrame, divisors: Mapping[str, float]) -> DataFrame
 
 
 def float32_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the listed columns into 32-bit floats."""
-    return map_columns(rows, columns, to_float32)
+    """Turn the listed columns into the nearest 32-bit floats, or null beyond that type's range."""
+    require_columns(rows, columns)
+    narrowed = "if(abs(float({0})) < float('inf'), float({0}), NULL)"
+    return with_expressions(rows, {name: narrowed.format(quoted(name)) for name in columns})
 
 
 def narrow_numbers(rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

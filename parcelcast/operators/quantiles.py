@@ -17,11 +17,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.literals import array_literal, double_array
+from parcelcast.functions.literals import array_literal
+from parcelcast.operators.columns import by_series
 
 BUCKET_BITS = 11
 
 Number = int | float
+Histogram = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,14 @@ class Crossing:
 
     reaching: Number
     passing: Number
+    total_weight: Number
+
+    @property
+    def midpoint(self) -> Number:
+        """The mean of the two values."""
+        if self.reaching == self.passing:
+            return self.reaching
+        return self.reaching / 2 + self.passing / 2
 
 
 @dataclass(frozen=True)
@@ -45,10 +55,17 @@ class _Bracket:
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's exact median: the mean of the two middle values, or None without values."""
-    values = rows.select(F.posexplode(double_array(columns)).alias("series", "value"))
-    found = find_crossings(values.withColumn("weight", F.lit(1)), lambda _, total: total / 2)
-    medians = {series: middle.reaching / 2 + middle.passing / 2 for series, middle in found.items()}
-    return {name: medians.get(series) for series, name in enumerate(columns)}
+    middles = column_middles(rows, columns)
+    return {name: middles[name].midpoint if name in middles else None for name in columns}
+
+
+def column_middles(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
+) -> dict[str, Crossing]:
+    """The middle values of the columns that have any. A ``rank_error`` spares the last passes."""
+    values = by_series(rows, columns).withColumn("weight", F.lit(1))
+    found = find_crossings(values, lambda _, total: total / 2, rank_error)
+    return {columns[series]: crossing for series, crossing in found.items()}
 
 
 def weighted_medians(
@@ -79,23 +96,25 @@ def values_at_ranks(
 
 
 def find_crossings(
-    values: DataFrame, target_of: Callable[[int, Number], Number]
+    values: DataFrame, target_of: Callable[[int, Number], Number], tolerance: float = 0.0
 ) -> dict[int, Crossing]:
     """Find where each series meets its target weight, ``target_of(series, total weight)``.
 
     ``values`` has a small integer ``series``, a long or double ``value`` and a ``weight``. A
-    series without weight, or with a target of 0, has no crossing.
+    series without weight, or with a target of 0, has no crossing. The target may be missed by
+    the share ``tolerance`` of the total weight.
     """
     values = values.where(F.col("value").isNotNull() & (F.col("weight") > 0))
     histograms = _histograms(values, F.lit(0))
-    targets = {
-        series: target_of(series, histogram["weight"].sum().item())
-        for series, histogram in histograms.items()
-    }
-    targets = {series: target for series, target in targets.items() if target > 0}
+    totals = {series: histogram["weight"].sum().item() for series, histogram in histograms.items()}
+    targets = {series: target_of(series, total) for series, total in totals.items()}
     found: dict[int, Crossing] = {}
     while True:
-        steps = {series: _narrow(histograms[series], target) for series, target in targets.items()}
+        steps = {
+            series: _narrow(histograms[series], target, totals[series], tolerance)
+            for series, target in targets.items()
+            if target > 0
+        }
         found |= {series: step for series, step in steps.items() if isinstance(step, Crossing)}
         brackets = {series: step for series, step in steps.items() if isinstance(step, _Bracket)}
         if not brackets:
@@ -104,19 +123,21 @@ def find_crossings(
         histograms = _zoom(values, brackets)
 
 
-def _narrow(histogram: dict[str, np.ndarray], target: float) -> Crossing | _Bracket:
+def _narrow(
+    histogram: Histogram, target: Number, total: Number, tolerance: float
+) -> Crossing | _Bracket:
     running = np.cumsum(histogram["weight"])
     last = len(running) - 1
     index = min(int(np.searchsorted(running, target)), last)
     low, high = histogram["low"][index].item(), histogram["high"][index].item()
     if running[index] <= target:
-        return Crossing(high, histogram["low"][index + 1].item() if index < last else high)
-    if low == high:
-        return Crossing(low, low)
+        return Crossing(high, histogram["low"][index + 1].item() if index < last else high, total)
+    if low == high or histogram["weight"][index] <= tolerance * total:
+        return Crossing(low, low, total)
     return _Bracket(low, high, target - running[index - 1].item() if index else target)
 
 
-def _zoom(values: DataFrame, brackets: dict[int, _Bracket]) -> dict[int, dict[str, np.ndarray]]:
+def _zoom(values: DataFrame, brackets: dict[int, _Bracket]) -> dict[int, Histogram]:
     def per_series(of: Callable[[_Bracket], Number]) -> Column:
         items = (of(brackets[i]) if i in brackets else None for i in range(max(brackets) + 1))
         return F.get(array_literal(items), F.col("series"))
@@ -142,7 +163,7 @@ def _bucket_width(bracket: _Bracket) -> float:
     return math.ldexp(0.5, math.frexp(width)[1])
 
 
-def _histograms(values: DataFrame, bucket: Column) -> dict[int, dict[str, np.ndarray]]:
+def _histograms(values: DataFrame, bucket: Column) -> dict[int, Histogram]:
     """Per series, the weight and value range of its buckets (at most 4,099), by rising value."""
     buckets = (
         values.groupBy("series", bucket.alias("bucket"))

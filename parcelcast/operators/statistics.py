@@ -1,8 +1,4 @@
-"""Statistics of many columns at once.
-
-The columns are turned into rows and aggregated by their number, so that the plan stays small
-however wide the table is. Results have one entry per column.
-"""
+"""Statistics of many columns at once. Results have one entry per column."""
 
 from __future__ import annotations
 
@@ -13,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.literals import array_literal, double_array, quoted
+from parcelcast.functions.literals import array_literal, quoted
+from parcelcast.operators.columns import by_series
 
 # Values that differ by no more than rounding does count as equal.
 ROUNDING = 1e-15
@@ -34,7 +31,7 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
     constant = F.min("value") == F.max("value")
     spread = F.coalesce(F.var_pop("value") * F.count("value"), F.lit(0.0))
     found = (
-        _by_series(rows, columns)
+        by_series(rows, columns)
         .groupBy("series")
         .agg(
             F.count("*"),
@@ -54,7 +51,7 @@ def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | N
 
 def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's most frequent value, the smallest if several tie, or None without values."""
-    counts = _by_series(rows, columns).dropna().groupBy("series", "value").count()
+    counts = by_series(rows, columns).dropna().groupBy("series", "value").count()
     modes = counts.groupBy("series").agg(F.min_by("value", F.struct(-F.col("count"), "value")))
     return _by_name(dict(modes.collect()), columns)
 
@@ -89,8 +86,7 @@ def anova_f(rows: DataFrame, columns: Sequence[str], label: str) -> dict[str, fl
     means = array_literal(mean or 0.0 for mean in column_means(rows, columns).values())
     spread = F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0)
     classes = (
-        _by_series(rows, columns, label)
-        .dropna()
+        _labelled_cells(rows, columns, label)
         .groupBy("series", "label")
         .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), spread.alias("variance"))
     )
@@ -113,11 +109,10 @@ def _correlations(
     rows: DataFrame, columns: Sequence[str], label: str
 ) -> dict[int, tuple[float, int]]:
     def varies(name: str) -> Column:
-        return F.max(name) - F.min(name) > ROUNDING * F.max(F.abs(name))
+        return F.max(name) - F.min(name) > ROUNDING * F.abs(F.max(name))
 
     found = (
-        _by_series(rows, columns, label)
-        .dropna()
+        _labelled_cells(rows, columns, label)
         .groupBy("series")
         .agg(
             F.count("*"),
@@ -133,10 +128,9 @@ def _correlations(
     }
 
 
-def _by_series(rows: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
-    labels = [F.col(quoted(label)).cast("double").alias("label")] if label else []
-    return rows.select(F.posexplode(double_array(columns)).alias("series", "value"), *labels)
+def _labelled_cells(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    return by_series(rows, columns, F.col(quoted(label)).cast("double").alias("label")).dropna()
 
 
-def _by_name(by_series: dict[int, float], columns: Sequence[str]) -> dict[str, float | None]:
-    return {name: by_series.get(series) for series, name in enumerate(columns)}
+def _by_name(found: dict[int, float], columns: Sequence[str]) -> dict[str, float | None]:
+    return {name: found.get(series) for series, name in enumerate(columns)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from parcelcast.features.holdouts import is_late
 from parcelcast.features.preparation import attributes_with_role, fill_absent
 from parcelcast.features.regional import AMENITY
 from parcelcast.functions.flags import amenity_flag, lenient_flag, strict_flag
-from parcelcast.functions.literals import array_literal, double_array, quoted
+from parcelcast.functions.literals import array_literal, quoted
 from parcelcast.ml.impute import STRATEGIES, Imputer, ImputerModel
 from parcelcast.ml.pipeline import fit_stages
 from parcelcast.operators.columns import (
@@ -20,8 +22,8 @@ from parcelcast.operators.columns import (
     roles_of,
     stack,
 )
-from parcelcast.operators.quantiles import column_medians
-from parcelcast.operators.statistics import approx_median, column_modes, column_moments
+from parcelcast.operators.quantiles import column_medians, column_middles
+from parcelcast.operators.statistics import column_modes, column_moments
 from parcelcast.schema import (
     ATTRIBUTES,
     FLAGS,
@@ -126,27 +128,16 @@ def impute_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_medians(
     spark: SparkSession, data_dir: str, *, rank_error: float = 0.001
 ) -> DataFrame:
-    """An estimate of each numeric attribute's median in both snapshots, from a single pass."""
+    """An estimate of each numeric attribute's median in both snapshots, within a rank error."""
     tables = Tables(spark, data_dir)
-    values = stack(
-        tables.snapshot(year).select(
-            F.lit(year).alias("snapshot_year"),
-            F.posexplode(double_array(NUMERIC_ATTRIBUTES)).alias("place", "value"),
-        )
-        for year in YEARS
-    )
-    estimates = (
-        values.dropna()
-        .groupBy("snapshot_year", "place")
-        .agg(
-            F.count("*").alias("n_values"),
-            approx_median(F.col("value"), rank_error).alias("median_value"),
-        )
-    )
-    every_column = small_table(
+
+    def estimates(year: int) -> list[tuple]:
+        middles = column_middles(tables.snapshot(year), NUMERIC_ATTRIBUTES, rank_error)
+        found = {name: (middle.total_weight, middle.reaching) for name, middle in middles.items()}
+        return [(year, name, *found.get(name, (0, None))) for name in NUMERIC_ATTRIBUTES]
+
+    return small_table(
         spark,
-        [(year, *column) for year in YEARS for column in enumerate(NUMERIC_ATTRIBUTES)],
-        "snapshot_year int, place int, column_name string",
+        itertools.chain.from_iterable(map_concurrently(spark, estimates, YEARS)),
+        "snapshot_year int, column_name string, n_values bigint, median_value double",
     )
-    joined = every_column.join(estimates, ["snapshot_year", "place"], "left")
-    return joined.fillna(0, "n_values").drop("place")

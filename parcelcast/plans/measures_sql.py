@@ -24,7 +24,8 @@ sums AS (
     SELECT column_no, column_name, count(*) AS n, count(DISTINCT logerror) AS classes,
         min(x) < max(x) AS varies, pow(corr(x, logerror), 2) AS r2,
         sum(pow(of_class - overall, 2)) AS between_classes, sum(pow(x - of_class, 2)) AS inside
-    FROM cells GROUP BY ALL),
+    FROM (VALUES {each("{0}", enumerate(MEASURES))}) AS measures(column_no, column_name)
+    LEFT JOIN cells USING (column_no, column_name) GROUP BY ALL),
 scores AS (
     SELECT column_no, column_name, if(varies, (n - 2) * r2 / nullif(1 - r2, 0), NULL) AS f_score,
         if(varies, between_classes / nullif(classes - 1, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import astuple
 from datetime import date
 
@@ -31,13 +32,15 @@ from parcelcast.schema import (
 from parcelcast.session import cached, map_concurrently, small_table
 from parcelcast.sources.deliveries import parse_lines
 from parcelcast.sources.exports import export_forecast
-from parcelcast.sources.storage import fresh_folder
+from parcelcast.sources.storage import fresh_folder, materialize
 from parcelcast.sources.tables import Tables, labelled
 
 
-def blend_ensemble(spark: SparkSession, data_dir: str, **weights: float) -> DataFrame:
+def blend_ensemble(
+    spark: SparkSession, data_dir: str, *, weights: Mapping[str, float] | None = None
+) -> DataFrame:
     """The six-month forecast blended from the stored scores; see :class:`Blend` for the weights."""
-    tables, blend = Tables(spark, data_dir), Blend(**weights)
+    tables, blend = Tables(spark, data_dir), Blend(**(weights or {}))
     pair = blend.pair(F.col("depth5_score"), F.col("depth6_score"))
     periods = [
         rounded(blend.combine(pair, F.col("binned_score"), F.col(linear)), 4).alias(f"m{period}")
@@ -86,8 +89,10 @@ def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction = F.coalesce(
         *(F.when(F.col(PERIOD) == period, F.col(score)) for period, score in LINEAR_SCORES.items())
     )
+    forecast = tables.read("prior_scores").select(PARCEL, *LINEAR_SCORES.values())
+    # Stored first, so that the search for hot parcels does not parse the lines a second time.
     grades = (
-        lookup(sales, tables.read("prior_scores").select(PARCEL, *LINEAR_SCORES.values()), PARCEL)
+        lookup(materialize(sales, "graded-sales"), forecast, PARCEL)
         .groupBy(PERIOD)
         .agg(
             F.count(prediction).alias("n_scored"),

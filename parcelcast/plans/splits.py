@@ -133,9 +133,10 @@ def positional_split(
 
     position = F.col("row_index")
     trains = position.between(train_start, train_end - 1)
-    ends = [fold_end(train_end - train_start, fold, folds) for fold in range(1, folds)]
+    n_train = train_end - train_start
+    last_of_fold = [train_start + fold_end(n_train, fold, folds) - 1 for fold in range(1, folds)]
     side = F.when(trains, "train").when(position.between(valid_start, valid_end - 1), "valid")
-    fold = F.when(trains, bin_index(position - train_start + 1, ends) + 1)
+    fold = F.when(trains, bin_index("row_index", last_of_fold) + 1)
     return with_position(sales, SALE, "row_index").withColumns({"split_name": side, "fold": fold})
 
 

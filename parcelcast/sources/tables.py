@@ -144,8 +144,9 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """
     reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema="false")
     header = reader.csv(path).columns
-    kinds = {cell: (types or {}).get(CSV_RENAMES.get(cell, cell)) for cell in header}
+    names = {cell: CSV_RENAMES.get(cell, cell) for cell in header}
+    kinds = {cell: (types or {}).get(name) for cell, name in names.items()}
     if None in kinds.values():
         inferred = dict(reader.csv(path, inferSchema=True).dtypes)
         kinds = {cell: kind or inferred[cell] for cell, kind in kinds.items()}
-    return reader.csv(path, schema=schema.ddl(kinds)).withColumnsRenamed(CSV_RENAMES)
+    return reader.csv(path, schema=schema.ddl(kinds)).toDF(*names.values())

@@ -12,7 +12,7 @@ from parcelcast.session import cached
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
-from parcelcast.streaming.batches import start_batches
+from parcelcast.streaming.batches import append_stateful_batch, start_batches
 
 
 def start_month_effects(sales: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -23,9 +23,7 @@ def start_month_effects(sales: DataFrame, folder: str, interval: str | None = No
 
     def store(totals: DataFrame, number: int) -> None:
         with cached(totals):
-            # Spark commits the state only as the batch is read, so read it even on a repeat.
-            totals.count()
-            AppendTable(totals.sparkSession, f"{folder}/effects").append(with_effects(totals), number)
+            append_stateful_batch(with_effects(totals), number, f"{folder}/effects")
 
     return start_batches(monthly_totals(sales), store, folder, mode="complete", interval=interval)
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelcast.session import cached
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.run_log import RUN, last_assignment
 from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
-from parcelcast.streaming.batches import start_batches
+from parcelcast.streaming.batches import append_stateful_batch, start_batches
 
 FOLLOWED_SETTINGS = ("model", "funcsused", "paramsused", "cvacc")
 
@@ -36,10 +35,7 @@ def start_run_upserts(
     )
 
     def store(changed: DataFrame, number: int) -> None:
-        with cached(changed):
-            # Spark commits the state only as the batch is read, so read it even on a repeat.
-            changed.count()
-            AppendTable(changed.sparkSession, f"{folder}/runs").append(changed, number)
+        append_stateful_batch(changed, number, f"{folder}/runs")
 
     return start_batches(runs, store, folder, mode="update", interval=interval)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelcast.plans.common_sql import joined_sales
+
 TABLE_NAMES = (
     "properties_2016",
     "properties_2017",
@@ -47,6 +49,24 @@ def sql_frame(sql: str, folder: str) -> pd.DataFrame:
     return run_sql(sql, folder).to_pandas()
 
 
+def labelled_frame(folder: str, year: int) -> pd.DataFrame:
+    return sql_frame(f"FROM {joined_sales(year)} WHERE logerror NOT NULL ORDER BY txn_id", folder)
+
+
+def read_forecast(path: str) -> pd.DataFrame:
+    parts = (pd.read_csv(part, float_precision="round_trip") for part in Path(path).glob("*.csv"))
+    return pd.concat(parts).sort_values("ParcelId")
+
+
+def least_squares(x: pd.DataFrame, y: pd.Series) -> Callable[[pd.DataFrame], np.ndarray]:
+    """A predictor fitted by NumPy. Constant and empty columns are ignored."""
+    varies = (x.nunique() > 1).to_numpy()
+    inputs = x.to_numpy(float)[:, varies]
+    means, deviations = inputs.mean(axis=0), inputs.std(axis=0)
+    weights = np.linalg.lstsq((inputs - means) / deviations, y - y.mean(), rcond=1e-11)[0]
+    return lambda rows: y.mean() + (rows.to_numpy(float)[:, varies] - means) / deviations @ weights
+
+
 def read_table(folder: str, name: str) -> pa.Table:
     return pq.read_table(Path(folder) / f"{name}.parquet")
 
