@@ -60,22 +60,26 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command not in known:
         parser.error(f"unknown command {args.command!r}; 'list' shows all")
-    function = known[args.command]
-    parameters = inspect.signature(function).parameters
-    try:
-        settings, sources = parse_settings(args.set), dict(map(_pair, args.table))
-    except ValueError as error:
-        parser.error(str(error))
-    if not args.output or not (args.input or sources):
+    if not args.output or not (args.input or args.table):
         parser.error("give --output, and --input or --table")
-    if sources and "tables" not in parameters:
-        parser.error(f"{args.command} reads all its tables from --input")
-    if unknown := sorted(set(settings) - set(_settings_of(function))):
-        parser.error(f"{args.command} has no settings {unknown}; it has {_settings_of(function)}")
-
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("parcelcast").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    try:
+        summary = _run(known[args.command], args)
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
+    print(json.dumps(summary, indent=2))
+
+
+def _run(function: Callable, args: argparse.Namespace) -> dict[str, Any]:
+    parameters = inspect.signature(function).parameters
+    settings, sources = parse_settings(args.set), dict(map(_pair, args.table))
+    if sources and "tables" not in parameters:
+        raise ValueError(f"{args.command} reads all its tables from --input")
+    if unknown := sorted(set(settings) - set(offered := _settings_of(function))):
+        raise ValueError(f"{args.command} has no settings {unknown}; it has {offered}")
+
+    spark = build_session(args.master, dict(map(_pair, args.conf)))
     context = {
         "spark": spark,
         "data_dir": args.input,
@@ -85,8 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = function(**{name: context[name] for name in parameters if name in context}, **settings)
     if not isinstance(result, JobResult):
         result = JobResult(result)
-    paths = _save(spark, result, args.command, args.output)
-    print(json.dumps({"metrics": result.metrics, "paths": paths}, indent=2))
+    return {"metrics": result.metrics, "paths": _save(spark, result, args.command, args.output)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if not set by spark-submit")
     repeatable = {"action": "append", "default": []}
     parser.add_argument("--table", metavar="NAME=PATH", help="a job's input table", **repeatable)
-    parser.add_argument("--set", metavar="NAME=VALUE", help="a setting", **repeatable)
+    parser.add_argument("--set", metavar="NAME=VALUE", help="a command's setting", **repeatable)
+    parser.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **repeatable)
     return parser
 
 

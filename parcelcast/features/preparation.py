@@ -17,7 +17,12 @@ from parcelcast.functions.flags import lenient_flag, strict_flag
 from parcelcast.ml.encode import CodeBook, LabelEncoder
 from parcelcast.ml.expand import PolynomialTerms, PrincipalComponents
 from parcelcast.ml.impute import Imputer
-from parcelcast.ml.pipeline import FeaturePipeline, FeaturePipelineModel, FeatureUnion, FunctionStage
+from parcelcast.ml.pipeline import (
+    FeaturePipeline,
+    FeaturePipelineModel,
+    FeatureUnion,
+    FunctionStage,
+)
 from parcelcast.operators.columns import (
     columns_with_role,
     fill_constant,

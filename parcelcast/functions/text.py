@@ -64,9 +64,10 @@ def fixed_decimals(value: Column, decimals: int) -> Column:
         raise ValueError(f"decimals must be 1 to 9, not {decimals}")
     scale = 10**decimals
     units = F.rint(F.abs(value) * scale).cast("bigint")
-    # Integer arithmetic is many times faster than Java's formatter, which takes the huge values.
+    negative = F.when(value == 0, value.cast("string") == "-0.0").otherwise(value < 0)
+    # Integer arithmetic spares Java's slow formatter, which is left with the huge values.
     by_integers = F.concat(
-        F.when(value < 0, "-").otherwise(""),
+        F.when(negative, "-").otherwise(""),
         F.floor(units / scale).cast("string"),
         F.lit("."),
         _padded(units % scale, decimals),
@@ -82,7 +83,7 @@ def join_items(items: Column) -> Column:
 
 
 def join_settings(pairs: Column, name: str = "param", value: str = "param_value") -> Column:
-    """A list of name and value structs as ``a = 1, b = None``, sorted; nameless ones are skipped."""
+    """Name and value structs as ``a = 1, b = None``, sorted. Nameless ones are skipped."""
 
     def with_text(pair: Column) -> Column:
         text = F.concat(pair[name], F.lit(" = "), F.coalesce(pair[value], F.lit("None")))

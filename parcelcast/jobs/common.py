@@ -50,13 +50,13 @@ PRESETS: dict[str, dict[str, Any]] = {
         "feature_share": 0.5,
     },
     # The last stage of the pipelines that are compared with each other, and so fitted many times.
-    "light": {"rounds": 40, "rate": 0.1, "depth": 4, "row_share": 0.8},
+    "light": {"rounds": 30, "rate": 0.1, "batch": 10, "depth": 4, "row_share": 0.8},
 }
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main table, its fitted models, its figures, further tables, and the paths it wrote."""
+    """A job's main table, fitted models, figures and further tables, and the paths it wrote."""
 
     table: DataFrame
     models: dict[str, StageModel] = field(default_factory=dict)

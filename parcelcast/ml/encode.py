@@ -78,7 +78,8 @@ class CodeBook(StageModel):
                 F.col("text_value").alias(name), F.col("code").alias(f"_{name}")
             )
             rows = lookup(rows, codes, name, table_bytes=sizes[name])
-        return select_columns(rows.withColumns({name: F.col(f"_{name}") for name in texts}), columns)
+        coded = rows.withColumns({name: F.col(f"_{name}") for name in texts})
+        return select_columns(coded, columns)
 
     def _save_data(self, spark: SparkSession, path: str) -> None:
         self.book.write.parquet(path)
@@ -96,7 +97,8 @@ class EqualWidthBinner(StageEstimator):
 
     def _fit(self, rows: DataFrame) -> Bins:
         value, bins = finite(F.col(self["value_col"]).cast("double")), self["bins"]
-        low, high = select_columns(rows, [self["value_col"]]).agg(F.min(value), F.max(value)).first()
+        require_columns(rows, [self["value_col"]])
+        low, high = rows.agg(F.min(value), F.max(value)).first()
         edges = None
         if low is not None:
             edges = [low + step * (high - low) / bins for step in range(1, bins) if low < high]
@@ -197,7 +199,8 @@ class Dummies(StageModel):
         texts = {name: _as_text(rows, name, None) for name in self._inputs(rows)}
         conditions = [texts[name] == text for name in levels for text in levels[name]]
         conditions += [~texts[name].isin(levels[name]) for name in self["pooled"]]
-        return rows.withColumns(dict(zip(self.output_cols, map(indicator, conditions), strict=True)))
+        indicators = zip(self.output_cols, map(indicator, conditions), strict=True)
+        return rows.withColumns(dict(indicators))
 
 
 def _as_text(rows: DataFrame, name: str, null_text: str | None) -> Column:

@@ -14,7 +14,7 @@ from parcelcast.functions.literals import double_array, quoted
 from parcelcast.ml.ensemble import Tree, grow_trees, load_trees, save_trees, scaled, sum_of_trees
 from parcelcast.ml.stage import RegressionModel, Regressor, Setting
 from parcelcast.ml.vectors import as_vector
-from parcelcast.session import cached
+from parcelcast.sources.storage import checkpointed
 
 # Spark's trees have no branch for gaps. Below every real value, one split sets them apart.
 MISSING = -1e300
@@ -36,25 +36,25 @@ class TreeRegressor(Regressor):
     key_col = Setting(None, "a column that tells rows apart; by default the first")
 
     def _arranged(self, rows: DataFrame, validates: Column, learners: int = 1) -> DataFrame:
-        """The labelled rows as ``label``, ``validates`` and an array of feature ``values``.
+        """The labelled rows as ``key``, ``label``, ``validates`` and an array of ``values``.
 
         Spark draws row samples by position, so rows are spread by their key and then sorted. A fit
         then does not depend on how the input was stored, and a repeated task draws the same rows.
-        Sorting by value also sends neighbouring rows to the same nodes, which saves a third.
+        Sorting by value also sends neighbouring rows to the same nodes, which is faster.
         """
-        label = self["label_col"]
-        labelled = rows.dropna(subset=label).select(
+        label, features = self["label_col"], self._inputs(rows)
+        labelled = rows.dropna(subset=label)
+        n_rows = labelled.agg(F.count_if(~validates)).first()[0]
+        if n_rows == 0:
+            raise ValueError("there are no training rows")
+        tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism, learners)
+        packed = labelled.select(
             F.xxhash64(quoted(self["key_col"] or rows.columns[0])).alias("key"),
             F.col(label).cast("double").alias("label"),
             validates.alias("validates"),
-            double_array(self._inputs(rows), MISSING).alias("values"),
+            double_array(features, MISSING).alias("values"),
         )
-        n_rows = labelled.where(~F.col("validates")).count()
-        if n_rows == 0:
-            raise ValueError("there are no training rows")
-        tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism, learners)
-        ordered = labelled.repartition(tasks, "key").sortWithinPartitions("values", "key", "label")
-        return ordered.drop("key")
+        return packed.repartition(tasks, "key").sortWithinPartitions("values", "key", "label")
 
     def _grow_trees(self, arranged: DataFrame, **learner_params: Any) -> list[Tree]:
         """Have Spark grow trees on all the rows, in the same passes."""
@@ -97,9 +97,9 @@ class RandomForest(TreeRegressor):
     leaf_size = Setting(5, "the fewest training rows in a leaf")
 
     def _fit(self, rows: DataFrame) -> TreeModel:
-        count = self["trees"]
-        with cached(self._arranged(rows, F.lit(False))) as arranged:
-            trees = self._grow_trees(arranged, numTrees=count, maxDepth=self["depth"], seed=self["seed"])
+        count, depth, seed = self["trees"], self["depth"], self["seed"]
+        with checkpointed(self._arranged(rows, F.lit(False))) as arranged:
+            trees = self._grow_trees(arranged, numTrees=count, maxDepth=depth, seed=seed)
         model = TreeModel(input_cols=self._inputs(rows), prediction_col=self["prediction_col"])
         model.ensemble = scaled(trees, 1 / count)
         return model

@@ -41,15 +41,14 @@ class Imputer(StageEstimator):
 
 
 class ImputerModel(StageModel):
-    """Turns the features into doubles and fills them. One without a learned value keeps its gaps."""
+    """Fills the features, as doubles. One without a learned value keeps its gaps."""
 
     fill_values = Setting(None, "the learned value of each feature")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        values = self["fill_values"]
+        fills = {name: literal(self["fill_values"][name]) for name in self._inputs(rows)}
         return with_expressions(
-            rows,
-            {name: f"coalesce({_number(name)}, {literal(values[name])})" for name in self._inputs(rows)},
+            rows, {name: f"coalesce({_number(name)}, {fill})" for name, fill in fills.items()}
         )
 
 

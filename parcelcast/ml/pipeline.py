@@ -157,13 +157,16 @@ class FeatureUnionModel(_Composite, StageModel):
         ]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
+        copies = {f"_{self.uid}_{place}": quoted(one) for place, one in enumerate(rows.columns)}
+        restored = [f"{copy} AS {column}" for copy, column in copies.items()]
+        rows = rows.selectExpr("*", *(f"{column} AS {copy}" for copy, column in copies.items()))
+        added: list[str] = []
         for name, branch in self.stages.items():
-            copies = {f"_{self.uid}_{place}": quoted(one) for place, one in enumerate(rows.columns)}
-            rows = rows.selectExpr("*", *(f"{column} AS {copy}" for copy, column in copies.items()))
-            rows = branch.transform(rows).selectExpr(
-                *(f"{copy} AS {column}" for copy, column in copies.items()),
-                *(f"{quoted(one)} AS {quoted(name + SEPARATOR + one)}" for one in branch.output_cols),
-            )
+            outputs = {quoted(name + SEPARATOR + one): quoted(one) for one in branch.output_cols}
+            renamed = [f"{column} AS {output}" for output, column in outputs.items()]
+            still_needed = () if name == self["names"][-1] else copies
+            rows = branch.transform(rows).selectExpr(*restored, *added, *renamed, *still_needed)
+            added += outputs
         return rows
 
 
@@ -187,8 +190,10 @@ def fit_stages(tasks: Sequence[tuple[Stage, DataFrame]]) -> list[StageModel]:
 
     def fit_shared(places: list[int]) -> dict[int, StageModel]:
         stage, rows = tasks[places[0]]
+        if isinstance(stage, StageModel):
+            return dict.fromkeys(places, stage)
         if (size := stage.size_setting) is None:
-            return dict.fromkeys(places, stage if isinstance(stage, StageModel) else stage.fit(rows))
+            return dict.fromkeys(places, stage.fit(rows))
         sizes = {place: tasks[place][0][size] for place in places}
         largest = stage.with_settings(**{size: max(sizes.values())}).fit(rows)
         models = {value: largest.with_settings(**{size: value}) for value in set(sizes.values())}

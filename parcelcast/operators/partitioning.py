@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions.literals import Scalar, array_literal
+from parcelcast.session import SHUFFLE_PARTITIONS
 
 HOT_KEY_ROWS = 20_000
 PROBE_SHARE = 0.001
@@ -22,7 +23,7 @@ PROBES_PER_RANGE = 20
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -88,7 +88,8 @@ def role_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean, median and mode of each numeric attribute, over sales before the holdout."""
     tables = Tables(spark, data_dir)
-    sales = tables.with_attributes(tables.sales(2016).where(~is_late(2016)), 2016, NUMERIC_ATTRIBUTES)
+    early = tables.sales(2016).where(~is_late(2016))
+    sales = tables.with_attributes(early, 2016, NUMERIC_ATTRIBUTES)
     with cached(sales.select(*NUMERIC_ATTRIBUTES)) as training:
         moments, medians, modes = map_concurrently(
             spark,

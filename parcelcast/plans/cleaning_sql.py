@@ -11,9 +11,10 @@ from parcelcast.schema import (
 )
 
 _LENIENT = "coalesce(lower(trim({0}::TEXT, ' ')) IN ('y', 'yes', 't', 'true', '1'), false)"
-_MODE = "(SELECT {0} FROM training WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+_MODE = "(SELECT {0} FROM training WHERE {0} NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 _COLUMN_FACTS = """SELECT '{0[1]}' AS column_name, {0[0]} AS column_no,
-    typeof(min({0[1]})) IN ('DOUBLE', 'BIGINT') AS is_numeric, count({0[1]}) AS n_filled FROM parcels"""
+    typeof(min({0[1]})) IN ('DOUBLE', 'BIGINT') AS is_numeric, count({0[1]}) AS n_filled
+FROM parcels"""
 
 COLUMN_ROLES = f"""
 WITH parcels AS {snapshot(2016)}

@@ -14,7 +14,8 @@ def each(template: str, items: Iterable, separator: str = ", ") -> str:
 
 def without_nan(table: str, columns: Iterable[str]) -> str:
     """The table with null in place of NaN."""
-    return f"""(SELECT * REPLACE ({each("if(isnan({0}), NULL, {0}) AS {0}", columns)}) FROM {table})"""
+    replaced = each("if(isnan({0}), NULL, {0}) AS {0}", columns)
+    return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
 def day_of(text: str) -> str:
@@ -50,7 +51,8 @@ def wanted_with(table: str) -> str:
 def tax_bin(learned_from: str) -> str:
     """The bin of the assessed value, between its smallest and largest in another table."""
     low, high = (f"(SELECT {end}(taxvaluedollarcnt) FROM {learned_from})" for end in ("min", "max"))
-    below = each(f"({low} + {{0}} * ({high} - {low}) / 10 < taxvaluedollarcnt)::INT", range(1, 10), " + ")
+    edge = f"{low} + {{0}} * ({high} - {low}) / 10"
+    below = each(f"({edge} < taxvaluedollarcnt)::INT", range(1, 10), " + ")
     return f"(({below}) * ({low} < {high})::INT)::INT"
 
 
@@ -89,4 +91,5 @@ IS_EARLY = "(sale_date IS NULL OR sale_date < make_date(source_year, 9, 15))"
 AREA_TAX = "area_live_finished_log, bathpersqft, roompersqft, bedroompersqft, ratio_1, taxvaluebin"
 AMENITY = """coalesce(garagecarcnt > 0 AND pooltypeid10 > 0
     AND airconditioningtypeid IS DISTINCT FROM 5, false)::INT AS gar_pool_ac"""
-SEASON = each("{0}(2 * pi() * (sale_date - DATE '2015-11-15') / 365.25) AS {0}_season", ["cos", "sin"])
+_ANGLE = "2 * pi() * (sale_date - DATE '2015-11-15') / 365.25"
+SEASON = f"cos({_ANGLE}) AS cos_season, sin({_ANGLE}) AS sin_season"

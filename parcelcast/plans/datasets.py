@@ -59,18 +59,18 @@ def linear_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.transform(sales).select(SALE, LABEL, *attributes, *CALENDAR_INPUTS)
 
 
-def fit_median_preparation(tables: Tables) -> FeaturePipelineModel:
-    """The feature names, medians and bin edges that the first year's labelled sales give."""
-    return median_preparation().fit(tables.with_attributes(tables.labelled_sales(2016), 2016))
+def fit_median_preparation(tables: Tables) -> tuple[FeaturePipelineModel, DataFrame]:
+    """The learned feature names, medians and bin edges, and the sales they were learned from."""
+    sales = tables.stored_with_attributes(tables.labelled_sales(2016), 2016)
+    return median_preparation().fit(sales), sales
 
 
 def prepare_median_filled(
     spark: SparkSession, data_dir: str, *, as_vectors: bool = False
 ) -> DataFrame:
     """The binned model's training matrix: 46 columns, or one vector, per labelled sale."""
-    tables = Tables(spark, data_dir)
-    sales = tables.with_attributes(tables.labelled_sales(2016), 2016)
-    return _matrix(fit_median_preparation(tables), sales, [SALE, LABEL], as_vectors)
+    preparation, sales = fit_median_preparation(Tables(spark, data_dir))
+    return _matrix(preparation, sales, [SALE, LABEL], as_vectors)
 
 
 def prepare_scoring_matrix(
@@ -78,8 +78,8 @@ def prepare_scoring_matrix(
 ) -> DataFrame:
     """The same features for every wanted parcel, with the medians and bins learned in training."""
     tables = Tables(spark, data_dir)
-    parcels = tables.wanted_with_attributes(2016)
-    return _matrix(fit_median_preparation(tables), parcels, [PARCEL], as_vectors)
+    preparation, _ = fit_median_preparation(tables)
+    return _matrix(preparation, tables.wanted_with_attributes(2016), [PARCEL], as_vectors)
 
 
 def prepare_sentinel_encoded(spark: SparkSession, data_dir: str) -> DataFrame:

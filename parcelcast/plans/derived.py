@@ -22,7 +22,12 @@ from parcelcast.functions.dates import date_parts, month_flag, month_index, sale
 from parcelcast.ml.expand import PolynomialTerms
 from parcelcast.ml.pipeline import FeaturePipeline, FunctionStage
 from parcelcast.operators.apply import apply_to_values
-from parcelcast.operators.columns import fill_constant, log_columns, multiply_columns, select_columns
+from parcelcast.operators.columns import (
+    fill_constant,
+    log_columns,
+    multiply_columns,
+    select_columns,
+)
 from parcelcast.schema import DATE, FORECAST_MONTHS, PARCEL, SALE, TAX_COLUMNS, TAX_VALUE
 from parcelcast.sources.tables import Tables
 
@@ -54,7 +59,7 @@ def feature_chain(
 ) -> DataFrame:
     """The first year's sales with the features that the named steps derive, in that order."""
     tables = Tables(spark, data_dir)
-    sales = tables.with_attributes(tables.sales(2016), 2016, [*AREA_TAX_INPUTS, "yearbuilt"])
+    sales = tables.stored_with_attributes(tables.sales(2016), 2016, [*AREA_TAX_INPUTS, "yearbuilt"])
     derived = fit_feature_chain(sales, steps).transform(sales)
     reported = (*DATE_PARTS, *AREA_TAX_COLUMNS, "sold_after_build")
     return derived.select(SALE, *(name for name in reported if name in derived.columns))

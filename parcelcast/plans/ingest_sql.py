@@ -25,7 +25,8 @@ def typed(text: str, kind: str) -> str:
 
 def _split_lines(table: str) -> str:
     return f"""
-    lines AS (SELECT DISTINCT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM {table}),
+    lines AS (
+        SELECT DISTINCT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM {table}),
     split AS MATERIALIZED (
         SELECT *, CASE WHEN regexp_full_match(line || ',', '({_CELL})*') THEN list_transform(
             regexp_extract_all(line || ',', '{_CELL}', 1),
@@ -65,7 +66,8 @@ WHERE parcelid IS NOT NULL
 INFER_CSV_SCHEMA = f"""
 WITH {_split_lines("property_lines")},
 names AS (
-    SELECT file_name, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
+    SELECT file_name, generate_subscripts(header, 1)::INT AS column_no,
+        unnest(header) AS column_name
     FROM headers),
 cells AS (
     SELECT file_name, generate_subscripts(cells, 1) AS column_no, unnest(cells) AS cell

@@ -68,9 +68,8 @@ def select_k_best(
     """Both F scores of each median-filled measure, and its place by ``f_score`` or ``anova_f``."""
     with cached(labelled_measures(Tables(spark, data_dir))) as training:
         filled = Imputer(input_cols=MEASURES, strategy="median").fit(training).transform(training)
-        selectors = [
-            SelectKBest(input_cols=MEASURES, k=k, score=one) for one in ("f_score", "anova_f", score)
-        ]
+        scores = ("f_score", "anova_f", score)
+        selectors = [SelectKBest(input_cols=MEASURES, k=k, score=one) for one in scores]
         regression, anova, chosen = fit_stages([(selector, filled) for selector in selectors])
     return small_table(
         spark,

@@ -33,7 +33,8 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 def with_effects(totals: DataFrame) -> DataFrame:
     """The dated months, each with the ``effect`` by which its mean exceeds that of all sales."""
     overall = totals.selectExpr("sum(n_sales * mean_logerror) / sum(n_sales)").scalar()
-    return totals.dropna(subset="month_index").withColumn("effect", F.col("mean_logerror") - overall)
+    dated = totals.dropna(subset="month_index")
+    return dated.withColumn("effect", F.col("mean_logerror") - overall)
 
 
 def month_effects(spark: SparkSession, data_dir: str) -> DataFrame:

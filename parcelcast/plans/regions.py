@@ -87,7 +87,8 @@ def fit_group_summary(
     summary = GroupSummary.of(group, values, aggregates)
     needed = list(dict.fromkeys([group, *values]))
     attributes = [name for name in needed if name not in SALE_TYPES]
-    with cached(tables.with_attributes(tables.sales(2016), 2016, attributes).select(needed)) as rows:
+    sales = tables.with_attributes(tables.sales(2016), 2016, attributes)
+    with cached(sales.select(needed)) as rows:
         return summary.fit(rows)
 
 
@@ -108,12 +109,13 @@ def group_summary_stage(
 def regional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first year's sales with their regional statistics, none of which sees a holdout label."""
     tables = Tables(spark, data_dir)
-    sales = tables.with_attributes(tables.sales(2016), 2016, REGIONAL_INPUTS)
+    sales = tables.stored_with_attributes(tables.sales(2016), 2016, REGIONAL_INPUTS)
     features = RegionalFeatures(cutoff=str(FIRST_CUTOFF)).fit(sales).transform(sales)
-    return features.select(SALE, *REGION_COUNTS, *REGION_MEDIANS, *LABEL_DEVIATIONS, AMENITY, *SEASON)
+    statistics = [*REGION_COUNTS, *REGION_MEDIANS, *LABEL_DEVIATIONS]
+    return features.select(SALE, *statistics, AMENITY, *SEASON)
 
 
 def _per_region(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Each row once for every level at which it has a region."""
-    levels = rows.select(*columns, *(F.col(one).alias(level) for level, one in REGION_LEVELS.items()))
+    levels = rows.withColumnsRenamed({column: level for level, column in REGION_LEVELS.items()})
     return levels.unpivot(columns, list(REGION_LEVELS), *REGION).dropna(subset="region_id")

@@ -8,31 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelcast.operators.ordering import fill_both_ways
+from parcelcast.schema import RUN_LOG_TYPES
 from parcelcast.sources.run_log import RUN, RunLog, last_assignment, rendered_fields
 from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
 
 # The settings that the log has always had, in its column order, and those of newer runs.
-LOGGED_SETTINGS = (
-    "coresused",
-    "funcsused",
-    "colsdrop",
-    "paramsused",
-    "testmonths",
-    "oversamptestmonths",
-    "undersampelsemonths",
-    "grid_search",
-    "minorsamprate",
-    "majorredrate",
-    "traintestmonths",
-    "trainelsemonths",
-    "cvacc",
-    "model",
-    "starttimegrid",
-    "timeelapsedgrid",
-    "starttime",
-    "timeelapsed",
-)
+LOGGED_SETTINGS = tuple(name for name in RUN_LOG_TYPES if name != RUN)
 NEWER_SETTINGS = ("trainrows", "note")
 SETTINGS = (*LOGGED_SETTINGS, *NEWER_SETTINGS)
 TRACKED_SETTINGS = ("model", "funcsused", "cvacc")

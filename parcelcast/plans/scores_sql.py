@@ -35,7 +35,8 @@ scored AS (
     FROM pooled LEFT JOIN {SCORES} USING (parcelid))
 SELECT period_name, count(prediction) AS n_scored, count(logerror) - n_scored AS n_unscored,
     avg(abs(logerror - prediction)) AS mae, avg(prediction - logerror) AS bias
-FROM (VALUES {each("('{0}')", PERIODS)}) AS periods(period_name) LEFT JOIN scored USING (period_name)
+FROM (VALUES {each("('{0}')", PERIODS)}) AS periods(period_name)
+LEFT JOIN scored USING (period_name)
 GROUP BY period_name
 """
 
@@ -43,7 +44,8 @@ GROUP BY period_name
 def _calibration(condition: str) -> str:
     pairs = "SELECT '{0}' AS model, logerror AS y, {0}_score AS p FROM scored"
     return f"""
-    WITH scored AS (SELECT * FROM {LABELLED_SALES} JOIN {SCORES} USING (parcelid) WHERE {condition}),
+    WITH scored AS (
+        SELECT * FROM {LABELLED_SALES} JOIN {SCORES} USING (parcelid) WHERE {condition}),
     pairs AS ({each(pairs, TREE_SCORES, " UNION ALL ")}),
     factors AS (
         SELECT model, min(ratio) AS factor
@@ -54,7 +56,8 @@ def _calibration(condition: str) -> str:
         GROUP BY model),
     damped AS (
         SELECT model, factor, if(factor > 0, pow(factor, 0.3), 1) AS damped_factor
-        FROM (VALUES {each("('{0}')", TREE_SCORES)}) AS models(model) LEFT JOIN factors USING (model))
+        FROM (VALUES {each("('{0}')", TREE_SCORES)}) AS models(model)
+        LEFT JOIN factors USING (model))
     SELECT model, count(p) AS n_sales, factor, damped_factor, avg(abs(y - p)) AS mae_raw,
         avg(abs(y - factor * p)) AS mae_scaled, avg(abs(y - damped_factor * p)) AS mae_damped
     FROM damped LEFT JOIN pairs USING (model)
@@ -64,7 +67,7 @@ def _calibration(condition: str) -> str:
 LAD_SCALE_FACTOR = f"SELECT model, n_sales, factor, mae_scaled FROM ({_calibration('true')})"
 DAMPED_CALIBRATION = _calibration("source_year = 2016 AND sale_date >= DATE '2016-09-15'")
 
-_FOUR, _FIVE = (f"coalesce(printf('%.{digits}f', linear_{{0}} + 0), '')" for digits in (4, 5))
+_FOUR, _FIVE = (f"coalesce(printf('%.{digits}f', linear_{{0}}), '')" for digits in (4, 5))
 EXPORT_FORECAST_CSV = f"""
 SELECT parcelid, concat_ws(',', parcelid, {each(_FOUR, PERIODS)}) AS line_4,
     concat_ws(',', parcelid, {each(_FIVE, PERIODS)}) AS line_5

@@ -78,6 +78,27 @@ SNAPSHOT_TYPES = {
 SALE_TYPES = {SALE: "bigint", PARCEL: "bigint", LABEL: "double", DATE: "string"}
 DELIVERED_SALE_TYPES = {PARCEL: "bigint", LABEL: "double", DATE: "date"}
 LINE_TYPES = {"file_name": "string", "line_no": "bigint", "line": "string"}
+RUN_LOG_TYPES = {
+    "run_id": "bigint",
+    "coresused": "int",
+    "funcsused": "string",
+    "colsdrop": "string",
+    "paramsused": "string",
+    "testmonths": "string",
+    "oversamptestmonths": "boolean",
+    "undersampelsemonths": "boolean",
+    "grid_search": "boolean",
+    "minorsamprate": "double",
+    "majorredrate": "double",
+    "traintestmonths": "double",
+    "trainelsemonths": "double",
+    "cvacc": "double",
+    "model": "string",
+    "starttimegrid": "string",
+    "timeelapsedgrid": "string",
+    "starttime": "string",
+    "timeelapsed": "string",
+}
 RUN_ENTRY_TYPES = {
     "run_id": "bigint",
     "seq": "bigint",

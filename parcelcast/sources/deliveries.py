@@ -6,7 +6,7 @@ delivered twice counts once. Lines are parsed where they lie, so no file has to
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ class DeliveryStore:
         spark: SparkSession,
         folder: str,
         types: Mapping[str, str],
-        required: tuple[str, ...] = (),
+        required: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._types = types
@@ -185,7 +185,7 @@ def _with_layout(body: DataFrame, headers: DataFrame, types: Mapping[str, str])
     return lookup(body, layouts, "file_name", spread_by="line_no")
 
 
-def _judge(placed: DataFrame, types: Mapping[str, str], required: tuple[str, ...] = ()) -> DataFrame:
+def _judge(placed: DataFrame, types: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
     """Parse the cells one type at a time, which keeps the plan small for wide tables."""
     names_by_type = _names_by_type(types)
 
@@ -197,9 +197,8 @@ def _judge(placed: DataFrame, types: Mapping[str, str], required: tuple[str, ...
         return F.transform(f"{kind}_cells", lambda cell: parse_as(cell, kind))
 
     rows = with_columns_once(placed, {"cells": csv_cells(F.col("line"))})
-    rows = with_columns_once(
-        rows, {f"{kind}_cells": F.transform(f"{kind}_places", filled_cell) for kind in names_by_type}
-    )
+    picked = {f"{kind}_cells": F.transform(f"{kind}_places", filled_cell) for kind in names_by_type}
+    rows = with_columns_once(rows, picked)
     rows = with_columns_once(rows, {f"{kind}_values": parsed(kind) for kind in names_by_type})
 
     values = {
@@ -220,5 +219,5 @@ def _judge(placed: DataFrame, types: Mapping[str, str], required: tuple[str, ...
         *LINE_KEY,
         "line",
         "status",
-        *(f"if(status = '{OK}', {value}, NULL) AS {quoted(name)}" for name, value in values.items()),
+        *(f"if(status = '{OK}', {values[name]}, NULL) AS {quoted(name)}" for name in types),
     )

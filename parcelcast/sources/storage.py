@@ -72,29 +72,36 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     planner knows. Its files are removed when the application ends.
     """
     folder = Location(rows.sparkSession, fresh_folder(rows.sparkSession, purpose))
-    stored = _write_and_read(rows, folder)
+    rows.write.parquet(folder.path)
     file_system, path = folder._resolve()
     file_system.deleteOnExit(path)
-    return stored
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files are removed at the end of the block."""
-    folder = Location(rows.sparkSession, fresh_folder(rows.sparkSession, purpose))
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Give ``rows`` without their lineage, in the same partitions and order, inside the block.
+
+    They are cached on the executors and checkpointed to the shared folder, from which a lost
+    executor's part is read again. Both are released at the end, so a loop can use this freely.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    cut = rows.checkpoint(eager=False)
+    # Only the RDD behind the checkpoint knows its files.
+    rdd = cut._jdf.queryExecution().analyzed().rdd()
     try:
-        yield _write_and_read(rows, folder)
+        rdd.persist(spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()).count()
+        yield cut
     finally:
-        _discard(folder)
-
-
-def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        rdd.unpersist(False)
+        if rdd.isCheckpointed():
+            _discard(Location(spark, rdd.getCheckpointFile().get()))
 
 
 def _discard(own_folder: Location) -> None:
-    """Remove a folder that this module made under a random name in this run."""
+    """Remove a folder that this module has itself just written, under a random name."""
     file_system, path = own_folder._resolve()
     file_system.delete(path, True)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast import schema
+from parcelcast.functions.literals import quoted
+from parcelcast.functions.text import parse_as
 from parcelcast.operators.columns import nan_to_null, require_columns, select_columns, stack
 from parcelcast.operators.joins import lookup
 from parcelcast.operators.partitioning import use_all_cores
@@ -21,6 +23,7 @@ DECLARED_TYPES = {
     "prior_scores": schema.SCORE_TYPES,
     "transaction_lines": schema.LINE_TYPES,
     "property_lines": schema.LINE_TYPES,
+    "run_log": schema.RUN_LOG_TYPES,
     "run_entries": schema.RUN_ENTRY_TYPES,
 }
 CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -98,6 +101,12 @@ class Tables:
         """The sales with their parcel's attributes of that year; null for unknown parcels."""
         return lookup(sales, self.snapshot(year, attributes), PARCEL, spread_by=SALE)
 
+    def stored_with_attributes(
+        self, sales: DataFrame, year: int, attributes: Sequence[str] | None = None
+    ) -> DataFrame:
+        """:meth:`with_attributes`, joined only once for callers that read it several times."""
+        return materialize(self.with_attributes(sales, year, attributes), "joined-sales")
+
     def wanted_parcels(self) -> DataFrame:
         """The ids of the parcels to forecast."""
         return self.read("scoring_template").select(F.col("parcel_id").alias(PARCEL))
@@ -149,4 +158,15 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     if None in kinds.values():
         inferred = dict(reader.csv(path, inferSchema=True).dtypes)
         kinds = {cell: kind or inferred[cell] for cell, kind in kinds.items()}
-    return reader.csv(path, schema=schema.ddl(kinds)).toDF(*names.values())
+    integers = [cell for cell, kind in kinds.items() if kind in ("int", "bigint")]
+    rows = reader.csv(path, schema=schema.ddl(kinds | dict.fromkeys(integers, "string")))
+    typed = rows.withColumns({cell: _whole_number(cell, kinds[cell]) for cell in integers})
+    return typed.toDF(*names.values())
+
+
+def _whole_number(name: str, kind: str) -> Column:
+    """Tools without nullable integers write 6037 as 6037.0 in a column that has gaps."""
+    text = F.col(quoted(name))
+    number = parse_as(F.regexp_replace(text, r"\.0*\z", ""), kind)
+    misfit = F.raise_error(F.concat(F.lit(f"{name} holds no whole number: "), text))
+    return F.when(text.isNotNull(), F.coalesce(number, misfit))

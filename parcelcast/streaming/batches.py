@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelcast.sources.appends import AppendTable
-
 
 def start_batches(
     stream: DataFrame,
@@ -31,10 +29,3 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
-
-
-def append_stateful_batch(rows: DataFrame, number: int, path: str) -> None:
-    """Append a batch of a stateful query to a table, unless an earlier attempt already did."""
-    if not AppendTable(rows.sparkSession, path).append(rows, number):
-        # Spark commits the query's state as the batch is read, so a repeat must be read as well.
-        rows.write.format("noop").mode("append").save()

@@ -12,25 +12,31 @@ from parcelcast.session import cached
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
-from parcelcast.streaming.batches import append_stateful_batch, start_batches
+from parcelcast.streaming.batches import start_batches
 
 
-def start_month_effects(sales: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_month_effects(
+    sales: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Store all effects anew after each batch, as every sale moves the overall mean.
 
     The state is one row per month.
     """
 
     def store(totals: DataFrame, number: int) -> None:
+        effects = AppendTable(totals.sparkSession, f"{folder}/effects")
         with cached(totals):
-            append_stateful_batch(with_effects(totals), number, f"{folder}/effects")
+            if not effects.append(with_effects(totals), number):
+                # Spark commits the state as the batch is read, so a repeat must be read as well.
+                totals.count()
 
     return start_batches(monthly_totals(sales), store, folder, mode="complete", interval=interval)
 
 
 def current_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The effects as of the last batch."""
-    return AppendTable(spark, f"{folder}/effects").read_last_load()
+    effects = AppendTable(spark, f"{folder}/effects")
+    return effects.read_load(effects.loads()[-1])
 
 
 def stream_month_effects(
@@ -40,7 +46,7 @@ def stream_month_effects(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in both years' sales delivered so far, and return each month's mean, spread and effect."""
+    """Take in the sales delivered so far, and return each month's mean, spread and effect."""
     tables = Tables(spark, data_dir)
     folder = f"{output or fresh_folder(spark, 'stream')}/month_effects"
     sales = stack(tables.stream(f"transactions_{year}", files_per_batch) for year in YEARS)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelcast.session import cached
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.run_log import RUN, last_assignment
 from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
-from parcelcast.streaming.batches import append_stateful_batch, start_batches
+from parcelcast.streaming.batches import start_batches
 
 FOLLOWED_SETTINGS = ("model", "funcsused", "paramsused", "cvacc")
+COUNTERS = ("n_entries", "last_seq")
 
 
 def start_run_upserts(
@@ -23,26 +25,32 @@ def start_run_upserts(
     settings: Sequence[str] = FOLLOWED_SETTINGS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, store the new row of every run that the batch changed, and no other."""
-    runs = (
-        entries.dropDuplicates([RUN, "seq"])
-        .groupBy(RUN)
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.max("seq").alias("last_seq"),
-            *(last_assignment(name).setting_value.alias(name) for name in settings),
-        )
-    )
+    """After each batch, store the new row of every run that the batch changed, and no other.
+
+    A copy may come at any later time, so entries are recognised against a stored table and not
+    in the query's state, which would grow without end.
+    """
 
-    def store(changed: DataFrame, number: int) -> None:
-        append_stateful_batch(changed, number, f"{folder}/runs")
+    def store(batch: DataFrame, number: int) -> None:
+        seen = AppendTable(batch.sparkSession, f"{folder}/entries")
+        runs = AppendTable(batch.sparkSession, f"{folder}/runs")
+        followed = F.when(F.col("setting").isin(*settings), F.col("setting_value"))
+        with cached(batch.withColumn("setting_value", followed).distinct()) as arrived:
+            seen.append_new(arrived, [RUN, "seq"], number)
+        changed = _summarize(seen.read_load(number), settings)
+        if runs.loads():
+            known = runs.read_current(RUN).join(changed, RUN, "left_semi")
+            changed = _merge(changed.unionByName(known), settings)
+        runs.append(changed, number)
 
-    return start_batches(runs, store, folder, mode="update", interval=interval)
+    return start_batches(entries, store, folder, interval=interval)
 
 
 def current_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored row of each run."""
-    return AppendTable(spark, f"{folder}/runs").read_current(RUN)
+    runs = AppendTable(spark, f"{folder}/runs").read_current(RUN)
+    settings = [name for name in runs.columns if name not in (RUN, *COUNTERS)]
+    return runs.withColumns({name: F.col(name).setting_value for name in settings})
 
 
 def stream_run_log_upsert(
@@ -57,3 +65,17 @@ def stream_run_log_upsert(
     entries = Tables(spark, data_dir).stream("run_entries", files_per_batch)
     start_run_upserts(entries, folder).awaitTermination()
     return current_runs(spark, folder)
+
+
+def _summarize(entries: DataFrame, settings: Sequence[str]) -> DataFrame:
+    """One row per run. Each setting keeps its ``seq``, so that a late entry cannot replace it."""
+    return entries.groupBy(RUN).agg(
+        F.count("*").alias("n_entries"),
+        F.max("seq").alias("last_seq"),
+        *(last_assignment(name).alias(name) for name in settings),
+    )
+
+
+def _merge(summaries: DataFrame, settings: Sequence[str]) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("last_seq", *settings))
+    return summaries.groupBy(RUN).agg(F.sum("n_entries").alias("n_entries"), *latest)

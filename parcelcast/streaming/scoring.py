@@ -24,7 +24,11 @@ def scored_sales(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def start_scoring(
-    sales: DataFrame, parcels: DataFrame, model: StageModel, folder: str, interval: str | None = None
+    sales: DataFrame,
+    parcels: DataFrame,
+    model: StageModel,
+    folder: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Score each sale from its row in the static table ``parcels``, and append it."""
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from parcelcast.schema import SNAPSHOT_TYPES
+from parcelcast.schema import FINISHED_AREA, SNAPSHOT_TYPES
 from tests.support import read_table, write_variant
 
 HUGE_ID = 2**62 + 1
@@ -24,7 +24,7 @@ ODD_TEXTS = ["#14", "-1", "nan", "True", "true", "", " ", "\uffff", "𠮷", "é"
 PARCELS = [
     {"parcelid": HUGE_ID},
     {"parcelid": -1, "finishedsquarefeet12": -1.0, "taxvaluedollarcnt": -5.0, "taxamount": 0.0},
-    {"parcelid": -2, "calculatedfinishedsquarefeet": nan, "taxvaluedollarcnt": nan, "yearbuilt": nan},
+    {"parcelid": -2, FINISHED_AREA: nan, "taxvaluedollarcnt": nan, "yearbuilt": nan},
     {"parcelid": -3, "garagecarcnt": nan, "pooltypeid10": 1, "airconditioningtypeid": -1},
     {"parcelid": -4, "regionidzip": 2**40, "regionidcity": 0, "taxdelinquencyflag": " YES "},
     *({"parcelid": -10 - n, "propertyzoningdesc": text} for n, text in enumerate(ODD_TEXTS)),
@@ -99,10 +99,8 @@ RECORDS = [
     {"run_id": -3, "grid_start": 100.9, "grid_end": 100.4, "fit_start": -0.5, "fit_end": 89_999.5},
     # This start is 02:30 UTC on a day on which that hour is skipped in the tests' time zone.
     {"run_id": -4, "fit_start": 1_520_735_400.0, "fit_end": nan, "mae": nan},
-    {
-        "run_id": -5,
-        "params": [("a b", "1"), ("a", "2"), ("a", None), (None, "x"), None, ("𠮷", ""), ("\uffff", "")],
-    },
+    {"run_id": -5, "params": [("a b", "1"), ("a", "2"), ("a", None), (None, "x"), None]},
+    {"run_id": -6, "params": [("𠮷", ""), ("￿", "")]},
 ]
 LOGGED_RUNS = [
     {"run_id": -7, "cvacc": nan, "model": "linear"},
@@ -117,7 +115,8 @@ SCORES = [
 def write_odd_tables(source: str, target: Path) -> str:
     """The tables with the rows above added, one measure empty and another constant."""
     flat = "* REPLACE (NULL AS shedsqft, if(decksqft IS NULL, NULL, 0.1) AS decksqft)"
-    folder = write_variant(source, target, {"properties_2016": f"SELECT {flat} FROM properties_2016"})
+    flattened = {"properties_2016": f"SELECT {flat} FROM properties_2016"}
+    folder = write_variant(source, target, flattened)
     added = {
         "properties_2016": PARCELS,
         "properties_2017": PARCELS[2:],

@@ -10,7 +10,7 @@ from parcelcast.ml.stage import load_stage
 
 @pytest.fixture
 def run(spark, small, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def run_command(*arguments):
         cli.main([*arguments, "--input", small, "--output", str(tmp_path)])

@@ -98,7 +98,7 @@ def test_cells_match_a_reading_by_hand(apply):
 @pytest.mark.parametrize("decimals", [4, 5])
 def test_fixed_decimals_match_python(apply, decimals):
     draw = random.Random(2)
-    values = [draw.gauss(0, 10 ** draw.randint(-7, 5)) for _ in range(2000)] + [0.0, 2.0**40]
+    values = [draw.gauss(0, 10 ** draw.randint(-7, 5)) for _ in range(2000)] + [0.0, -0.0, 2.0**40]
     found = apply(lambda x: text.fixed_decimals(x, decimals), [*values, math.nan, math.inf, None])
     assert found == [f"{value:.{decimals}f}" for value in values] + [None] * 3
 

@@ -11,7 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelcast.features.holdouts import is_late, split_by_position
-from parcelcast.jobs import blended, early_stopped, linear_models, searches, tree_models, tuned, two_years
+from parcelcast.jobs import (
+    blended,
+    early_stopped,
+    linear_models,
+    searches,
+    tree_models,
+    tuned,
+    two_years,
+)
 from parcelcast.jobs.common import hand_in
 from parcelcast.schema import ATTRIBUTES, PERIOD_COLUMNS, TAX_COLUMNS
 from parcelcast.sources.run_log import RunLog
@@ -53,11 +61,13 @@ def checked_forecast(result, folder, decimals):
 
 def with_labels_changed(tables, folder, chosen):
     label = F.when(chosen, F.col("logerror") + 0.01).otherwise(F.col("logerror"))
-    return Tables(tables.spark, folder, {"transactions_2016": tables.sales(2016).withColumn("logerror", label)})
+    sales = tables.sales(2016).withColumn("logerror", label)
+    return Tables(tables.spark, folder, {"transactions_2016": sales})
 
 
 def test_random_forest(spark, medium, relative_error):
-    sales, labels = frame(tree_models.fit_random_forest(spark, medium)), labelled_frame(medium, 2016).logerror
+    sales = frame(tree_models.fit_random_forest(spark, medium))
+    labels = labelled_frame(medium, 2016).logerror
     assert len(sales) == len(labelled_frame(medium, 2017))
     assert sales.prediction.between(labels.min(), labels.max()).all()
     assert relative_error(sales) < 1
@@ -69,15 +79,15 @@ def test_binned_model(spark, medium, relative_error):
 
 def test_depthwise_models(tables, relative_error):
     sales = frame(tree_models.run_fit_boosted_depthwise(tables, depth5=SHORT, depth6=SHORT).table)
-    np.testing.assert_allclose(sales.prediction, 0.8083 * sales.prediction_1 + 0.1917 * sales.prediction_2)
+    pair = 0.8083 * sales.prediction_1 + 0.1917 * sales.prediction_2
+    np.testing.assert_allclose(sales.prediction, pair)
     assert max(relative_error(sales, column) for column in sales.columns[2:]) < 0.8
 
 
 def test_learning_curve(tables, medium):
     changed = with_labels_changed(tables, medium, is_late(2016))
-    curve, other = (
-        frame(tree_models.run_learning_curve(one, boosting=SHORT).table) for one in (tables, changed)
-    )
+    curve = frame(tree_models.run_learning_curve(tables, boosting=SHORT).table)
+    other = frame(tree_models.run_learning_curve(changed, boosting=SHORT).table)
     assert list(curve.round_no) == list(range(13))
     assert list(curve.index[curve.is_best]) == [curve.valid_mae.idxmin()]
     assert curve.train_mae[12] < 0.85 * curve.train_mae[0]
@@ -86,7 +96,8 @@ def test_learning_curve(tables, medium):
 
 
 def test_blended_forecast(spark, tables, medium, relative_error, tmp_path):
-    result = blended.run_blended_forecast(tables, str(tmp_path), binned=SHORT, depth5=SHORT, depth6=SHORT)
+    short = dict.fromkeys(["binned", "depth5", "depth6"], SHORT)
+    result = blended.run_blended_forecast(tables, str(tmp_path), **short)
     forecast = checked_forecast(result, medium, 4)
     linear = frame(linear_models.linear_forecast(spark, medium), "parcelid")
     np.testing.assert_allclose(
@@ -141,7 +152,8 @@ def test_early_stopped_calibrated_fit(tables, medium, relative_error):
     assert first.factor == factors[np.argmin(losses)]
 
     refitted = result.models["refitted"].stages["boost"]
-    assert (len(refitted.ensemble), len(refitted["input_cols"])) == (first.refit_rounds, 44 - 4 + 12)
+    assert len(refitted.ensemble) == first.refit_rounds
+    assert len(refitted["input_cols"]) == 44 - 4 + 12
     scored = refitted.transform(result.side_tables["scoring_rows_2017"])
     assert scored.where("transactiondate = '2017-10-31' AND prediction IS NOT NULL").count() == (
         tables.snapshot(2017).count()
@@ -150,7 +162,11 @@ def test_early_stopped_calibrated_fit(tables, medium, relative_error):
 
 def test_early_stopping_options(spark, odd):
     result = early_stopped.run_early_stopped_calibrated_fit(
-        Tables(spark, odd), boosting={"rounds": 3}, seasonal=False, calibration=False, validation_only=True
+        Tables(spark, odd),
+        boosting={"rounds": 3},
+        seasonal=False,
+        calibration=False,
+        validation_only=True,
     )
     [model] = result.models.values()
     assert "cos_season" not in model.stages["boost"]["input_cols"]
@@ -164,7 +180,9 @@ def test_refit_second_year(tables, medium, relative_error):
     assert relative_error(later_sales(parcels, medium)) < 0.85
 
 
-def test_tuned_forecast_is_logged_only_when_it_is_done(tables, medium, relative_error, tmp_path, monkeypatch):
+def test_tuned_forecast_is_logged_only_when_it_is_done(
+    tables, medium, relative_error, tmp_path, monkeypatch
+):
     grid = {"rate": (0.001, 0.1), "rounds": (10,), "depth": (4,)}
     result = tuned.run_tuned_boost_forecast(tables, str(tmp_path), grid=grid, rounds=20)
     forecast = checked_forecast(result, medium, 4)
@@ -173,9 +191,11 @@ def test_tuned_forecast_is_logged_only_when_it_is_done(tables, medium, relative_
 
     log = RunLog(tables.spark, result.paths["run_log"])
     [run], before = log.read().where("is_new").collect(), tuples(log.read())
-    assert (run.paramsused, run.cvacc) == ("depth = 4, rate = 0.1, rounds = 10", forecast.valid_mae[0])
+    assert run.paramsused == "depth = 4, rate = 0.1, rounds = 10"
+    assert run.cvacc == forecast.valid_mae[0]
     assert (run.grid_search, run.traintestmonths, run.testmonths) == (True, 0.5, "10, 11, 12")
-    assert len(before) == len({row[0] for row in before}) == read_table(medium, "run_log").num_rows + 1
+    assert len(before) == read_table(medium, "run_log").num_rows + 1
+    assert len({row[0] for row in before}) == len(before)
 
     def stop(*_, **__):
         raise InterruptedError
@@ -224,13 +244,15 @@ def test_searches_validate_their_best_candidate(tables, job, settings, bound):
     assert candidates.valid_mae.notna().equals(candidates.is_best)
     assert candidates.valid_mae.max() < bound * (valid - train.mean()).abs().mean()
     if job is searches.run_tax_feature_search:
-        assert candidates.selected[0] == ",".join(TAX_COLUMNS) and candidates.selected[1] in TAX_COLUMNS
+        assert candidates.selected[0] == ",".join(TAX_COLUMNS)
+        assert candidates.selected[1] in TAX_COLUMNS
     with pytest.raises(ValueError, match="names no stage"):
         job(tables, grid={"imputer__strategy": ("mean",)})
 
 
 def test_forest_search_forecast(tables, medium, relative_error, tmp_path):
-    result = searches.run_forest_search_forecast(tables, str(tmp_path), grid={"select__k": (10, 25)})
+    grid = {"select__k": (10, 25)}
+    result = searches.run_forest_search_forecast(tables, str(tmp_path), grid=grid)
     forecast = checked_forecast(result, medium, 4)
     assert (forecast[list(PERIOD_COLUMNS)].nunique(axis=1) == 1).all()
     assert set(forecast.k) == {result.metrics["best_settings"]["select__k"]}

@@ -46,7 +46,8 @@ def test_unknown_columns_are_errors(spark):
 
 
 def test_tables_are_stacked_and_aligned_by_name(spark):
-    first, second = small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(3,)], "b int")
+    first = small_table(spark, [(1, 2)], "a int, b int")
+    second = small_table(spark, [(3,)], "b int")
     stacked = columns.stack([second, first, first])
     assert tuples(columns.align_columns(stacked, first)) == [(None, 3), (1, 2), (1, 2)]
 
@@ -73,7 +74,8 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark):
     with session_settings(spark, settings):
         joined = lookup(rows, table, "key")
         expected = F.when(F.col("key") < 200_000, F.col("key") * 2)
-        assert joined.where(F.col("double").eqNullSafe(expected)).count() == joined.count() == 300_000
+        assert joined.count() == 300_000
+        assert joined.where(~F.col("double").eqNullSafe(expected)).isEmpty()
         assert largest_task_share(joined) < 0.25
         assert "Broadcast" not in physical_plan(joined)
 
@@ -100,7 +102,7 @@ def test_medians_are_exact_for_awkward_columns(spark):
         "extreme": [-math.inf, *[sys.float_info.max] * 3, math.inf],
         "interpolated": [1.0, 2.0, 3.0, 4.0],
     }
-    rows = pd.DataFrame({name: pd.Series(values) for name, values in data.items()}).assign(none=np.nan)
+    rows = pd.DataFrame({name: pd.Series(data[name]) for name in data}).assign(none=np.nan)
     expected = {name: statistics.median(values) for name, values in data.items()} | {"none": None}
     with cached(spark.createDataFrame(rows).repartition(5)) as table:
         assert column_medians(table, table.columns) == expected
@@ -125,7 +127,8 @@ def test_positions_have_no_gaps_and_need_no_single_task(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_fills_cross_the_ranges_of_a_hot_group_but_no_groups(spark):
     draw = np.random.default_rng(4)
-    data = pd.DataFrame({"run": np.maximum(draw.integers(-300, 300, 3_000), 0), "seq": range(3_000)})
+    runs = np.maximum(draw.integers(-300, 300, 3_000), 0)
+    data = pd.DataFrame({"run": runs, "seq": range(3_000)})
     data["value"] = data.seq.astype(str).where(draw.random(3_000) < 0.01, None)
     rows = spark.createDataFrame(pd.concat([data, data[::7]]))
     found = frame(fill_both_ways(rows, "run", "seq", ["value"]), "seq")
@@ -154,7 +157,8 @@ def test_column_medians_keep_their_rank_error(spark, medium):
 
 
 def test_an_empty_column_has_no_median(spark, empty):
-    assert set(tuples(approx_column_medians(spark, empty)["n_values", "median_value"])) == {(0, None)}
+    found = approx_column_medians(spark, empty).select("n_values", "median_value")
+    assert set(tuples(found)) == {(0, None)}
 
 
 def test_region_medians_keep_their_rank_error(spark, medium):

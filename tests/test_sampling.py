@@ -71,7 +71,8 @@ def test_full_shares_leave_nothing_to_validate(spark, odd):
 
 
 def test_a_sale_keeps_its_side_as_the_table_grows(spark, medium, tmp_path):
-    fewer = write_variant(medium, tmp_path, {"transactions_2016": "FROM transactions_2016 LIMIT 900"})
+    first_sales = {"transactions_2016": "FROM transactions_2016 LIMIT 900"}
+    fewer = write_variant(medium, tmp_path, first_sales)
     before, after = (frame(splits.approx_stratified_split(spark, one)) for one in (fewer, medium))
     assert len(before.merge(after, on=["txn_id", "split_name"])) == 900
     for flag, share in [(1, 0.5), (0, 0.8)]:
@@ -100,8 +101,9 @@ def test_rebalanced_tables_keep_their_columns(spark):
     rows, favoured = spark.range(100), F.when(F.col("id") < 40, True)
     enlarged = sampling.oversample(rows, "id", favoured, 0.1)
     thinned = sampling.undersample(rows, "id", favoured, 0.5)
-    assert (enlarged.columns, enlarged.count(), enlarged.where(favoured).count()) == (["id"], 104, 44)
-    assert (thinned.columns, thinned.count(), thinned.where(favoured).count()) == (["id"], 70, 40)
+    assert enlarged.columns == thinned.columns == ["id"]
+    assert (enlarged.count(), enlarged.where(favoured).count()) == (104, 44)
+    assert (thinned.count(), thinned.where(favoured).count()) == (70, 40)
 
 
 def test_splits_by_key_limits_agree_with_positions(spark, odd):

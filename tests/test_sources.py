@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from parcelcast.operators.columns import MissingColumnError
 from parcelcast.plans import ingest, ingest_sql, runs, runs_sql
 from parcelcast.schema import DELIVERED_SALE_TYPES, SNAPSHOT_TYPES, TEMPLATE_CSV_HEADER
-from parcelcast.session import small_table
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.deliveries import DeliveryStore
 from parcelcast.sources.exports import export, export_csv, export_forecast
 from parcelcast.sources.run_log import RunLog, column_for_setting
-from parcelcast.sources.storage import Location, materialize, materialized
+from parcelcast.sources.storage import Location, checkpointed, materialize
 from parcelcast.sources.tables import Tables, read_csv
 from tests.support import assert_same_rows, read_table, run_sql, tuples
 
@@ -30,9 +29,10 @@ def test_csv_inputs_equal_their_tables(spark, small, tmp_path):
 
 def test_csv_sales_are_numbered_and_the_template_renamed(spark, tmp_path):
     (tmp_path / "transactions_2016.csv").write_text(
-        "parcelid,logerror,transactiondate\n9,0.5,2016-01-01\n8,NaN,\n"
+        "parcelid,logerror,transactiondate\n9,0.5,2016-01-01\n8.0,NaN,\n"
     )
-    (tmp_path / "scoring_template.csv").write_text(",".join(TEMPLATE_CSV_HEADER) + "\n7,0,0,0,0,0,0\n")
+    header = ",".join(TEMPLATE_CSV_HEADER)
+    (tmp_path / "scoring_template.csv").write_text(f"{header}\n7,0,0,0,0,0,0\n")
     tables = Tables(spark, str(tmp_path))
     assert tuples(tables.sales(2016)) == [(0, 9, 0.5, "2016-01-01"), (1, 8, None, None)]
     assert tuples(tables.wanted_parcels()) == [(7,)]
@@ -44,6 +44,12 @@ def test_undeclared_csv_columns_are_inferred(spark, tmp_path):
     assert tuples(rows) == [("007", 1.5)]
 
 
+def test_a_csv_value_of_the_wrong_type_stops_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code\n7.5\n")
+    with pytest.raises(Exception, match="code holds no whole number: 7.5"):
+        read_csv(spark, str(tmp_path / "a.csv"), {"code": "bigint"}).collect()
+
+
 def test_a_missing_column_or_table_stops_the_read(spark, small, tmp_path):
     (tmp_path / "transactions_2016.csv").write_text("parcelid,transactiondate\n1,2016-01-01\n")
     lacking = Tables(spark, small).snapshot(2016).drop("yearbuilt")
@@ -59,13 +65,14 @@ def test_a_missing_column_or_table_stops_the_read(spark, small, tmp_path):
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3), "test").inputFiles())
-    with materialized(spark.range(3), "short-lived") as rows:
-        assert rows.count() == 3
-    assert not list(Path(shared).glob("short-lived*"))
+    with checkpointed(spark.range(3)) as rows:
+        assert rows.count() == 3 and list(Path(shared).glob("*/rdd-*/part-*"))
+    assert not list(Path(shared).glob("*/rdd-*"))
 
 
 def test_a_repeated_export_leaves_the_earlier_one(spark, small, tmp_path):
-    forecast = Tables(spark, small).read("scoring_template").withColumnRenamed("parcel_id", "parcelid")
+    template = Tables(spark, small).read("scoring_template")
+    forecast = template.withColumnRenamed("parcel_id", "parcelid")
     paths = {export_forecast(forecast, str(tmp_path), score=0.05) for _ in range(3)}
     assert len(paths) == 3
     for path in map(Path, paths):

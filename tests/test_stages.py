@@ -73,7 +73,8 @@ def test_unknown_names_are_rejected(gappy):
 
 def test_an_unseen_text_gets_no_code(spark, gappy):
     codes = LabelEncoder(input_cols=["text"]).fit(gappy.where("id < 4"))
-    assert [row.text for row in codes.transform(gappy).orderBy("id").collect()] == [2, 0, 1, 1, None]
+    coded = codes.transform(gappy).orderBy("id")
+    assert [row.text for row in coded.collect()] == [2, 0, 1, 1, None]
 
 
 def test_constant_and_empty_columns_have_no_edges(gappy):
@@ -179,7 +180,7 @@ def test_components_and_projections_match_numpy(spark, odd):
     np.testing.assert_allclose(found.groupby("component").variance_share.first(), shares, atol=1e-9)
 
     parcels = read_table(odd, "properties_2017").sort_by("parcelid").select(MEASURES).to_pandas()
-    projected = frame(measures.principal_projection(spark, odd), "parcelid").drop(columns="parcelid")
+    projected = frame(measures.principal_projection(spark, odd), "parcelid").iloc[:, 1:]
     np.testing.assert_allclose(projected, standardized(parcels, training) @ vectors.T, atol=1e-8)
 
 
@@ -217,6 +218,7 @@ def test_the_training_matrix_comes_as_vectors_too(spark, small):
 def test_parcels_get_the_sentinel_features_of_their_sales(spark, small):
     sales = Tables(spark, small).sales(2016).select("txn_id", "parcelid")
     parcels = datasets.prepare_sentinel_parcels(spark, small)
-    sold = datasets.prepare_sentinel_encoded(spark, small).join(sales, "txn_id").dropna(subset="fips")
+    matched = datasets.prepare_sentinel_encoded(spark, small).dropna(subset="fips")
+    sold = matched.join(sales, "txn_id")
     assert sold.count() > 300
     assert sold.select(parcels.columns).subtract(parcels).isEmpty()

@@ -56,20 +56,23 @@ def test_arrays_predict_what_sparks_own_model_does(rows):
     np.testing.assert_allclose(both.total / 12, both.prediction)
 
 
-def test_batches_of_one_are_textbook_boosting_even_if_caches_are_lost(spark, data, rows, monkeypatch):
+def test_batches_of_one_are_textbook_boosting_even_if_caches_are_lost(
+    spark, data, rows, monkeypatch
+):
     def lose_caches(*arguments):
-        spark.catalog.clearCache()
+        for rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            rdd.unpersist(True)
         return batch_step(*arguments)
 
     monkeypatch.setattr(boosting, "batch_step", lose_caches)
-    monkeypatch.setattr(boosting, "BATCHES_PER_CHECKPOINT", 2)
     model = BoostedTrees(input_cols=FEATURES, rounds=6, rate=0.3, depth=1, batch=1).fit(rows)
     np.testing.assert_allclose(predictions(model, rows), boost_stumps_by_hand(data, 6, 0.3))
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("residuals*"))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
 
 def test_default_batches_end_close_to_textbook_boosting(data, rows):
-    model = BoostedTrees(input_cols=FEATURES, rounds=400, rate=0.02, depth=1, row_share=0.8).fit(rows)
+    booster = BoostedTrees(input_cols=FEATURES, rounds=400, rate=0.02, depth=1, row_share=0.8)
+    model = booster.fit(rows)
     errors = [
         np.abs(data.logerror - predicted).mean()
         for predicted in (predictions(model, rows), boost_stumps_by_hand(data, 400, 0.02))
