@@ -77,14 +77,20 @@ def _median_filled(keys: str, rows: str) -> str:
 PREPARE_MEDIAN_FILLED = _median_filled("txn_id, logerror", "training")
 PREPARE_SCORING_MATRIX = _median_filled("parcelid", wanted_with("parcels"))
 
-PREPARE_SENTINEL_ENCODED = f"""
+_CODED_PARCELS_AND_KEPT_SALES = f"""
 WITH parcels AS (
     SELECT parcelid, {each("coalesce({0}, -1) AS {0}", NUMERIC_ATTRIBUTES)},
         {", ".join(map(text_rank, CATEGORICAL_ATTRIBUTES))}
     FROM {snapshot(2016)}),
 kept AS MATERIALIZED (
     SELECT * FROM {sales(2016)} LEFT JOIN parcels USING (parcelid)
-    WHERE logerror > -0.4 AND logerror < 0.419)
+    WHERE logerror > -0.4 AND logerror < 0.419)"""
+
+PREPARE_SENTINEL_PARCELS = f"""{_CODED_PARCELS_AND_KEPT_SALES}
+SELECT parcelid, {_ATTRIBUTES}, {AREA_TAX} FROM {with_area_tax("parcels", "kept")}
+"""
+
+PREPARE_SENTINEL_ENCODED = f"""{_CODED_PARCELS_AND_KEPT_SALES}
 SELECT txn_id, logerror, {_ATTRIBUTES}, {AREA_TAX}, (SELECT avg(logerror) FROM kept) AS y_mean
 FROM {with_area_tax("kept", "kept")}
 """

@@ -20,6 +20,12 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return LabelEncoder(input_cols=CATEGORICAL_ATTRIBUTES).fit(parcels).transform(parcels)
 
 
+def label_code_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code books behind :func:`label_encode`: each text with its code and its parcel count."""
+    parcels = Tables(spark, data_dir).snapshot(2016, CATEGORICAL_ATTRIBUTES)
+    return LabelEncoder(input_cols=CATEGORICAL_ATTRIBUTES).fit(parcels).book
+
+
 def encode_with_shared_book(tables: Tables) -> tuple[CodeBook, dict[str, DataFrame]]:
     """One code book for all sales and both years' parcels to score, and these three coded."""
     columns = CATEGORICAL_ATTRIBUTES

@@ -13,25 +13,33 @@ from parcelcast.plans.common_sql import (
 )
 from parcelcast.schema import CATEGORICAL_ATTRIBUTES
 
+
+def _book(null_text: str, counts: str) -> str:
+    texts = " UNION ALL ".join(
+        f"SELECT *, '{name}' AS column_name, {as_text(name, null_text)} AS text_value FROM inputs"
+        for name in CATEGORICAL_ATTRIBUTES
+    )
+    return f"""
+    SELECT column_name, text_value,
+        (row_number() OVER (PARTITION BY column_name ORDER BY text_value) - 1)::INT AS code,
+        {counts}
+    FROM ({texts}) GROUP BY column_name, text_value"""
+
+
 LABEL_ENCODE = f"""
 SELECT parcelid, {", ".join(map(text_rank, CATEGORICAL_ATTRIBUTES))} FROM properties_2016
 """
 
-_TEXTS = " UNION ALL ".join(
-    f"SELECT source, '{name}' AS column_name, {as_text(name, 'nan')} AS text_value FROM inputs"
-    for name in CATEGORICAL_ATTRIBUTES
-)
+LABEL_CODE_BOOKS = f"WITH inputs AS (FROM properties_2016) {_book('-1', 'count(*) AS n_rows')}"
+
+_COUNTS = each("count(*) FILTER (source = '{0}') AS n_{0}", ["train", "score_2016", "score_2017"])
 LABEL_ENCODE_SHARED = f"""
 WITH inputs AS (
     SELECT 'train' AS source, * FROM {joined_sales(2016)}
     UNION ALL BY NAME SELECT 'train' AS source, * FROM {joined_sales(2017)}
     UNION ALL BY NAME SELECT 'score_2016' AS source, * FROM {wanted_with(snapshot(2016))}
     UNION ALL BY NAME SELECT 'score_2017' AS source, * FROM {wanted_with(snapshot(2017))})
-SELECT column_name, text_value,
-    (row_number() OVER (PARTITION BY column_name ORDER BY text_value) - 1)::INT AS code,
-    {each("count(*) FILTER (source = '{0}') AS n_{0}", ["train", "score_2016", "score_2017"])}
-FROM ({_TEXTS})
-GROUP BY column_name, text_value
+{_book("nan", _COUNTS)}
 """
 
 TAX_BIN_DUMMIES = f"""

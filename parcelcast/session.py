@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,14 +25,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods, which projections of forty columns reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 CONCURRENT_JOBS = 8
 
+_caching = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,7 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    _persist_adaptively(rows)
     try:
         yield rows
     finally:
@@ -87,3 +90,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _persist_adaptively(rows: DataFrame) -> None:
+    """By default Spark neither merges small partitions nor splits skewed ones for a cache."""
+    conf = rows.sparkSession.conf
+    with _caching, ExitStack() as restore:
+        if conf.get(ADAPTIVE_CACHING, None) is None:
+            conf.set(ADAPTIVE_CACHING, "true")
+            restore.callback(conf.unset, ADAPTIVE_CACHING)
+        rows.persist()
