@@ -34,16 +34,26 @@ from parcelcast.schema import (
     ATTRIBUTES,
     DOUBLE_ATTRIBUTES,
     FLAGS,
+    LABEL,
+    MEASURES,
     NUMERIC_ATTRIBUTES,
     PARCEL,
+    SALE,
     TEXT_CODES,
 )
+from parcelcast.sources.tables import Tables
 
 SENTINEL = -1
 CALENDAR_INPUTS = ("transactiondate_quarter", "transactiondate_year", "transactiondate_month")
 UNUSED_BY_BINNED_MODEL = ("fireplacecnt", "fireplaceflag", *TEXT_CODES)
 
 
+def labelled_measures(tables: Tables, year: int = 2016) -> DataFrame:
+    """A year's labelled sales with their parcel's measures of that year."""
+    sales = tables.with_attributes(tables.labelled_sales(year), year, MEASURES)
+    return sales.select(SALE, LABEL, *MEASURES)
+
+
 def attributes_with_role(snapshot: DataFrame, *roles: str) -> list[str]:
     """A snapshot's attributes that have any of the roles. The text codes have none."""
     candidates = [name for name in snapshot.columns if name not in (PARCEL, *TEXT_CODES)]

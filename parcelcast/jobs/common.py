@@ -14,8 +14,8 @@ from parcelcast.ml.search import evaluate
 from parcelcast.ml.stage import StageModel
 from parcelcast.operators.compare import compare_with_template
 from parcelcast.sources.exports import export_forecast
-from parcelcast.sources.storage import materialize
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from parcelcast.ml.stage import Setting, StageEstimator, StageModel
 from parcelcast.operators.columns import numeric_columns, require_columns, select_columns, stack
 from parcelcast.operators.joins import lookup
 from parcelcast.operators.ordering import with_running_weight
-from parcelcast.sources.storage import materialize
+from parcelcast.storage import materialize
 
 # What a code and its place in a broadcast hash table take, besides the text.
 BYTES_PER_CODE = 64

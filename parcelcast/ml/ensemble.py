@@ -2,7 +2,7 @@
 
 PySpark's models can be neither joined nor cut short, and they score a row by chasing pointers
 through every tree. Here each tree takes a whole Arrow batch at once, which for thousands of trees
-is about twenty times faster. An ensemble's size follows from its settings, not from the data.
+is over ten times faster. An ensemble's size follows from its settings, not from the data.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from parcelcast.functions.literals import double_array, quoted
 from parcelcast.ml.ensemble import Tree, grow_trees, load_trees, save_trees, scaled, sum_of_trees
 from parcelcast.ml.stage import RegressionModel, Regressor, Setting
 from parcelcast.ml.vectors import as_vector
-from parcelcast.sources.storage import checkpointed
+from parcelcast.storage import checkpointed
 
 # Spark's trees have no branch for gaps. Below every real value, one split sets them apart.
 MISSING = -1e300

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from parcelcast.operators.partitioning import (
     shuffle_partitions,
 )
 
-# More salts than partitions, so that a hot key's pieces land evenly.
+ROWS_PER_SALT = 1_000
+# The hottest keys get more salts than there are partitions, so that their pieces land evenly.
 SALTS_PER_PARTITION = 4
 
 
@@ -47,14 +50,20 @@ def lookup(
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, spread_by: str
+    rows: DataFrame, table: DataFrame, key: str, hot: Mapping[Any, int], spread_by: str
 ) -> DataFrame:
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    row_salt = F.pmod(F.xxhash64(quoted(spread_by)), F.lit(salts)).cast("int")
-    rows = rows.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), row_salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    """Cut each hot key into pieces by its size, and give every piece a copy of its table row."""
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    known = [value for value in hot if value is not None]
+    sizes = [min(most_salts, math.ceil(hot[value] / ROWS_PER_SALT)) for value in known]
+    salts = F.lit(1)
+    if known:
+        place = F.array_position(F.lit(known), F.col(key)).cast("int")
+        salts = F.when(F.col(key).isin(known), F.element_at(F.lit(sizes), place)).otherwise(salts)
+    # A null key matches nothing, so its rows need no copies to go anywhere.
+    row_salts = F.when(F.col(key).isNull(), most_salts).otherwise(salts)
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(quoted(spread_by)), row_salts).cast("int"))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.join(table, [key, "_salt"], "left")
 
 

@@ -63,7 +63,7 @@ def fill_both_ways(
     order are taken to be copies. Only hot groups are cut into ranges.
     """
     hot = hot_keys(rows, group_by)
-    is_hot = F.col(group_by).isin(hot)
+    is_hot = F.col(group_by).isin(list(hot))
     cuts = range_cuts(rows.where(is_hot), order_by) if hot else []
     ranged = (
         rows.select(group_by, order_by, *columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that have enough rows to be worth splitting."""
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The values of ``key``, null included, that are worth splitting, with rough row counts."""
     probed = rows.select(key).sample(fraction=PROBE_SHARE, seed=0).groupBy(key).count()
-    hot = probed.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
-    return [row[0] for row in hot.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
+    hot = probed.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count"))
+    return {value: round(count / PROBE_SHARE) for value, count in hot.head(MAX_HOT_KEYS)}
 
 
 def range_cuts(rows: DataFrame, column: str) -> list[Scalar]:

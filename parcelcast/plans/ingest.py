@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from parcelcast.operators.columns import stack
 from parcelcast.schema import DELIVERED_SALE_TYPES, PARCEL, SNAPSHOT_TYPES
 from parcelcast.sources.deliveries import LINE_KEY, OK, DeliveryStore, infer_types
-from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import fresh_folder
 
 
 def ingest_transactions_csv(

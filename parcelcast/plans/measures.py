@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.features.preparation import expansion
+from parcelcast.features.preparation import expansion, labelled_measures
 from parcelcast.ml.expand import PrincipalComponents
 from parcelcast.ml.impute import Imputer, Standardizer, StandardizerModel
 from parcelcast.ml.pipeline import SEPARATOR, FeaturePipeline, FeaturePipelineModel, fit_stages
@@ -16,12 +16,6 @@ from parcelcast.session import cached, small_table
 from parcelcast.sources.tables import Tables
 
 
-def labelled_measures(tables: Tables, year: int = 2016) -> DataFrame:
-    """A year's labelled sales with their parcel's measures of that year."""
-    sales = tables.with_attributes(tables.labelled_sales(year), year, MEASURES)
-    return sales.select(SALE, LABEL, *MEASURES)
-
-
 def fit_standardizer(tables: Tables) -> StandardizerModel:
     """The training means and deviations of the measures."""
     return Standardizer(input_cols=MEASURES).fit(labelled_measures(tables))

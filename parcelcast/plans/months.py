@@ -6,48 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.features.holdouts import is_late, without_outliers
-from parcelcast.features.two_years import LAST_KNOWN_MONTH
+from parcelcast.features.months import fit_month_effects, monthly_totals, with_effects
 from parcelcast.functions.dates import day_literal, month_index, sale_day
-from parcelcast.functions.numeric import mean_absolute_error, sample_std
-from parcelcast.ml.groups import GroupSummary, PeriodEffectLookup, PeriodEffects
+from parcelcast.functions.numeric import mean_absolute_error
+from parcelcast.ml.groups import GroupSummary, PeriodEffects
 from parcelcast.schema import CITY, LABEL, PARCEL, PERIODS, ZIP
 from parcelcast.sources.tables import Tables, labelled
 
 
-def monthly_totals(sales: DataFrame) -> DataFrame:
-    """Count, mean and spread of the labels per running month; undated sales form a null month.
-
-    ``sales`` may be a stream.
-    """
-    return (
-        labelled(sales)
-        .groupBy(month_index(sale_day()).alias("month_index"))
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.avg(LABEL).alias("mean_logerror"),
-            sample_std(F.col(LABEL)).alias("label_std"),
-        )
-    )
-
-
-def with_effects(totals: DataFrame) -> DataFrame:
-    """The dated months, each with the ``effect`` by which its mean exceeds that of all sales."""
-    overall = totals.selectExpr("sum(n_sales * mean_logerror) / sum(n_sales)").scalar()
-    dated = totals.dropna(subset="month_index")
-    return dated.withColumn("effect", F.col("mean_logerror") - overall)
-
-
 def month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's mean valuation error, and its distance from the mean of both years."""
     return with_effects(monthly_totals(Tables(spark, data_dir).all_sales()).drop("label_std"))
 
 
-def fit_month_effects(tables: Tables) -> PeriodEffectLookup:
-    """The effects of both years' months, with the last known one carried into the future."""
-    sales = tables.all_sales().withColumn("month_index", month_index(sale_day()))
-    return PeriodEffects().fit(sales).with_settings(last_period=LAST_KNOWN_MONTH)
-
-
 def month_effect_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline forecast: the mean error in the parcel's zip, plus the effect of the month."""
     tables = Tables(spark, data_dir)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from parcelcast.operators.ordering import fill_both_ways
 from parcelcast.schema import RUN_LOG_TYPES
 from parcelcast.sources.run_log import RUN, RunLog, last_assignment, rendered_fields
-from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import fresh_folder
 
 # The settings that the log has always had, in its column order, and those of newer runs.
 LOGGED_SETTINGS = tuple(name for name in RUN_LOG_TYPES if name != RUN)

@@ -32,8 +32,8 @@ from parcelcast.schema import (
 from parcelcast.session import cached, map_concurrently, small_table
 from parcelcast.sources.deliveries import parse_lines
 from parcelcast.sources.exports import export_forecast
-from parcelcast.sources.storage import fresh_folder, materialize
 from parcelcast.sources.tables import Tables, labelled
+from parcelcast.storage import fresh_folder, materialize
 
 
 def blend_ensemble(

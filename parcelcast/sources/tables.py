@@ -14,7 +14,7 @@ from parcelcast.operators.columns import nan_to_null, require_columns, select_co
 from parcelcast.operators.joins import lookup
 from parcelcast.operators.partitioning import use_all_cores
 from parcelcast.schema import LABEL, PARCEL, SALE, YEARS
-from parcelcast.sources.storage import Location, materialize
+from parcelcast.storage import Location, materialize
 
 DECLARED_TYPES = {
     **{f"transactions_{year}": schema.SALE_TYPES for year in YEARS},

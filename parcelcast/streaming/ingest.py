@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelcast.operators.columns import stack
 from parcelcast.schema import DATE, DELIVERED_SALE_TYPES, LABEL
 from parcelcast.sources.deliveries import DeliveryStore
-from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import fresh_folder
 from parcelcast.streaming.batches import start_batches
 
 

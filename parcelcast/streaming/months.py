@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelcast.features.months import monthly_totals, with_effects
 from parcelcast.operators.columns import stack
-from parcelcast.plans.months import monthly_totals, with_effects
 from parcelcast.schema import YEARS
 from parcelcast.session import cached
 from parcelcast.sources.appends import AppendTable
-from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import fresh_folder
 from parcelcast.streaming.batches import start_batches
 
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelcast.session import cached
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.run_log import RUN, last_assignment
-from parcelcast.sources.storage import fresh_folder
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import fresh_folder
 from parcelcast.streaming.batches import start_batches
 
 FOLLOWED_SETTINGS = ("model", "funcsused", "paramsused", "cvacc")

@@ -13,8 +13,8 @@ from parcelcast.ml.stage import StageModel, load_stage
 from parcelcast.operators.joins import lookup
 from parcelcast.schema import CITY, LABEL, MEASURES, PARCEL, PREDICTION, SALE, SALE_TYPES
 from parcelcast.sources.appends import AppendTable
-from parcelcast.sources.storage import Location, fresh_folder
 from parcelcast.sources.tables import Tables
+from parcelcast.storage import Location, fresh_folder
 from parcelcast.streaming.batches import start_batches
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcelcast.operators import groups, partitioning
+from parcelcast.operators import groups, joins, partitioning
 from parcelcast.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import TABLE_NAMES, data_folder, session_settings, write_variant
@@ -49,6 +49,7 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and hot keys from 15 rows."""
     monkeypatch.setattr(partitioning, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 15)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(groups, "IN_MEMORY_GROUP_ROWS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -13,8 +13,8 @@ from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.deliveries import DeliveryStore
 from parcelcast.sources.exports import export, export_csv, export_forecast
 from parcelcast.sources.run_log import RunLog, column_for_setting
-from parcelcast.sources.storage import Location, checkpointed, materialize
 from parcelcast.sources.tables import Tables, read_csv
+from parcelcast.storage import Location, checkpointed, materialize
 from tests.support import assert_same_rows, read_table, run_sql, tuples
 
 
