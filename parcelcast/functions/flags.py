@@ -26,9 +26,9 @@ def strict_flag(value: Column) -> Column:
     return (F.typeof(value) == "boolean") & value.try_cast("boolean").eqNullSafe(True)
 
 
-def lenient_flag(value: Column) -> Column:
+def lenient_flag(value: Column, if_null: bool = False) -> Column:
     """True for the boolean true and for y, yes, t, true or 1, ignoring case and outer spaces."""
-    return F.coalesce(value.cast("string").rlike(TRUE_TEXT), F.lit(False))
+    return F.coalesce(value.cast("string").rlike(TRUE_TEXT), F.lit(if_null))
 
 
 def amenity_flag() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
@@ -192,7 +193,10 @@ class Dummies(StageModel):
     @property
     def output_cols(self) -> list[str]:
         own = [f"{name}_{text}" for name, texts in self["levels"].items() for text in texts]
-        return own + [f"other_{name}" for name in self["pooled"]]
+        names = own + [f"other_{name}" for name in self["pooled"]]
+        # Column names ignore case, so levels such as Y and y are told apart by their place.
+        uses = Counter(name.lower() for name in names)
+        return [name if uses[name.lower()] == 1 else f"{name}_{n}" for n, name in enumerate(names)]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         levels = self["levels"]

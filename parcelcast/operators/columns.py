@@ -86,16 +86,6 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in merged.items()))
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    The optimizer copies a projected expression into every filter that mentions it, but never
-    looks through a generator.
-    """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def by_series(rows: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
     """One row per cell of the columns: ``series``, the column's number, and its double ``value``.
 

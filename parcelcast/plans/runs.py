@@ -39,7 +39,7 @@ def run_log_append(spark: SparkSession, data_dir: str, *, output: str | None = N
     output = output or fresh_folder(spark, "run-log")
     log = RunLog(spark, f"{output}/run_log")
     log.start_from(tables.read("run_log"))
-    log.append_entries(tables.read("run_entries"))
+    log.append_entries(tables.read("run_entries"), SETTINGS)
     log.export(output)
     stored = log.read()
     unnoted = {name: F.lit(None).cast("string") for name in SETTINGS if name not in stored.columns}

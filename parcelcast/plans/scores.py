@@ -79,10 +79,11 @@ def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MAE and bias of the stored linear forecast per period, on all sales known by now."""
     tables = Tables(spark, data_dir)
     reported = tables.all_sales().select(SALE, PARCEL, LABEL, sale_day().alias(DATE))
+    parsed = parse_lines(tables.read("transaction_lines"), DELIVERED_SALE_TYPES)
+    delivered = materialize(parsed.select("line_no", PARCEL, LABEL, DATE), "delivered-sales")
     # A rejected line has no values, so it drops out with the unlabelled sales.
-    delivered = parse_lines(tables.read("transaction_lines"), DELIVERED_SALE_TYPES)
     sales = (
-        labelled(reported.union(delivered.select("line_no", PARCEL, LABEL, DATE)))
+        labelled(reported.union(delivered))
         .withColumn(PERIOD, (F.year(DATE) * 100 + F.month(DATE)).cast("string"))
         .where(F.col(PERIOD).isin(*PERIODS))
     )
@@ -90,9 +91,8 @@ def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.when(F.col(PERIOD) == period, F.col(score)) for period, score in LINEAR_SCORES.items())
     )
     forecast = tables.read("prior_scores").select(PARCEL, *LINEAR_SCORES.values())
-    # Stored first, so that the search for hot parcels does not parse the lines a second time.
     grades = (
-        lookup(materialize(sales, "graded-sales"), forecast, PARCEL)
+        lookup(sales, forecast, PARCEL)
         .groupBy(PERIOD)
         .agg(
             F.count(prediction).alias("n_scored"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.literals import array_literal, quoted
 from parcelcast.functions.text import csv_cells, parse_as, without_carriage_return
-from parcelcast.operators.columns import with_columns_once
+from parcelcast.operators.columns import with_expressions
 from parcelcast.operators.joins import lookup
 from parcelcast.session import cached, map_concurrently
 from parcelcast.sources.appends import AppendTable
@@ -42,6 +42,8 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     The status is the first that applies of ``bad_header`` (absent, or not naming each column
     once), ``bad_shape`` (an unclosed quote, or another number of cells than the header has),
     ``bad_value`` (a non-empty cell that does not fit its type) and ``ok``.
+
+    Cache or store the result before filtering it, or each filter parses the lines again.
     """
     return _judge(_with_layout(body_lines(lines), header_lines(lines), types), types)
 
@@ -61,7 +63,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     empty = F.col("cell") == ""
     column = ["file_name", "width", "place"]
-    split = with_columns_once(body_lines(lines), {"cells": csv_cells(F.col("line"))})
+    # Behind a generator, the optimizer does not copy the splitting into the filters it infers.
+    split = body_lines(lines).withColumn("cells", F.explode(F.array(csv_cells(F.col("line")))))
     # Lines are summed up per width before they meet their header, so only summaries are joined.
     evidence = (
         spread(split, "cells", "cell")
@@ -160,54 +163,31 @@ class DeliveryStore:
             map_concurrently(self._spark, lambda to: to[0].append_new(to[1], LINE_KEY), appends)
 
 
-def _names_by_type(types: Mapping[str, str]) -> dict[str, list[str]]:
-    names: dict[str, list[str]] = {}
-    for name, kind in types.items():
-        names.setdefault(kind, []).append(name)
-    return names
-
-
 def _with_layout(body: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Tell each line if its header is usable, how wide it is, and where each column stands."""
     header, declared = F.col("header"), array_literal(types)
     known = F.filter(header, lambda cell: F.array_contains(declared, cell))
+    places = F.transform(declared, lambda name: F.array_position(header, name).cast("int") - 1)
     layouts = headers.select(
         "file_name",
         F.sort_array(known).eqNullSafe(F.sort_array(declared)).alias("header_ok"),
-        F.size(header).alias("width"),
-        *(
-            F.transform(
-                array_literal(names), lambda name: F.array_position(header, name).cast("int") - 1
-            ).alias(f"{kind}_places")
-            for kind, names in _names_by_type(types).items()
-        ),
+        F.array_size(header).alias("width"),
+        places.alias("places"),
     )
     return lookup(body, layouts, "file_name", spread_by="line_no")
 
 
 def _judge(placed: DataFrame, types: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
-    """Parse the cells one type at a time, which keeps the plan small for wide tables."""
-    names_by_type = _names_by_type(types)
-
-    def filled_cell(place: Column) -> Column:
-        cell = F.get("cells", place)
-        return F.when(cell != "", cell)
-
-    def parsed(kind: str) -> Column:
-        return F.transform(f"{kind}_cells", lambda cell: parse_as(cell, kind))
-
-    rows = with_columns_once(placed, {"cells": csv_cells(F.col("line"))})
-    picked = {f"{kind}_cells": F.transform(f"{kind}_places", filled_cell) for kind in names_by_type}
-    rows = with_columns_once(rows, picked)
-    rows = with_columns_once(rows, {f"{kind}_values": parsed(kind) for kind in names_by_type})
-
-    values = {
-        name: f"{kind}_values[{names_by_type[kind].index(name)}]" for name, kind in types.items()
-    }
-    misfits = [
-        f"size(array_compact({kind}_values)) < size(array_compact({kind}_cells))"
-        for kind in names_by_type
-    ]
+    texts = {name: f"_text_{number}" for number, name in enumerate(types)}
+    values = {name: f"_value_{number}" for number, name in enumerate(types)}
+    rows = with_expressions(
+        placed.withColumn("cells", csv_cells(F.col("line"))),
+        {text: f"nullif(get(cells, places[{n}]), '')" for n, text in enumerate(texts.values())},
+    )
+    rows = rows.withColumns(
+        {values[name]: parse_as(F.col(texts[name]), kind) for name, kind in types.items()}
+    )
+    misfits = [f"{texts[name]} IS NOT NULL AND {values[name]} IS NULL" for name in types]
     gaps = [f"{values[name]} IS NULL" for name in required]
     status = (
         F.when(~F.col("header_ok").eqNullSafe(True), BAD_HEADER)
@@ -215,7 +195,7 @@ def _judge(placed: DataFrame, types: Mapping[str, str], required: Sequence[str]
         .when(F.expr(" OR ".join(misfits + gaps)), BAD_VALUE)
         .otherwise(OK)
     )
-    return with_columns_once(rows, {"status": status}).selectExpr(
+    return rows.withColumn("status", status).selectExpr(
         *LINE_KEY,
         "line",
         "status",

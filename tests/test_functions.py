@@ -67,6 +67,7 @@ def test_flags_are_never_null(apply):
     assert apply(flags.strict_flag, texts, "string") == [False] * 8
     for read in (flags.strict_flag, flags.lenient_flag):
         assert apply(read, [True, False, None], "boolean") == [True, False, False]
+    assert apply(lambda x: flags.lenient_flag(x, True), [False, None], "boolean") == [False, True]
 
 
 def split_by_hand(line):

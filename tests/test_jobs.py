@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.features.holdouts import is_late, split_by_position
+from parcelcast.features.holdouts import is_late, split_by_month, split_by_position
 from parcelcast.jobs import (
     blended,
     early_stopped,
@@ -206,6 +206,20 @@ def test_tuned_forecast_is_logged_only_when_it_is_done(
     assert tuples(log.read()) == before
 
 
+def test_neither_validation_labels_nor_row_order_change_the_tuned_forecast(spark, small, tmp_path):
+    tables = Tables(spark, small)
+    validating = frame(split_by_month(tables.labelled_sales(2016))[1]).txn_id.tolist()
+    changed = with_labels_changed(tables, small, F.col("txn_id").isin(validating))
+    reordered = changed.sales(2016).repartition(3, "parcelid")
+    changed = Tables(spark, small, {"transactions_2016": reordered})
+    settings = {"grid": {"rounds": (5,), "row_share": (0.25, 0.75)}, "rounds": 10}
+    first = tuned.run_tuned_boost_forecast(tables, str(tmp_path), **settings)
+    second = tuned.run_tuned_boost_forecast(changed, str(tmp_path), **settings)
+    assert tuples(first.table.drop("valid_mae")) == tuples(second.table.drop("valid_mae"))
+    assert first.metrics["valid_mae"] != second.metrics["valid_mae"]
+    assert RunLog(spark, second.paths["run_log"]).read().where("is_new").count() == 2
+
+
 def test_boosted_grid_search_scores_every_combination(tables):
     grid = {"rate": (0.1,), "rounds": (3, 10), "depth": (10, 4), "leaves": (20, 30)}
     scores = frame(tuned.run_boosted_grid_search(tables, grid=grid).table)

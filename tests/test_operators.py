@@ -17,7 +17,9 @@ from parcelcast.operators.forecasts import Blend, expand_periods, widen_periods
 from parcelcast.operators.groups import summarize_groups
 from parcelcast.operators.joins import lookup, split_by_keys
 from parcelcast.operators.ordering import fill_both_ways, with_position
+from parcelcast.operators.partitioning import range_index
 from parcelcast.operators.quantiles import column_medians, values_at_ranks
+from parcelcast.operators.statistics import approx_median
 from parcelcast.plans.cleaning import approx_column_medians
 from parcelcast.plans.regions import approx_region_medians, region_counts
 from parcelcast.schema import NUMERIC_ATTRIBUTES, REGION_LEVELS
@@ -175,6 +177,16 @@ def test_region_medians_keep_their_rank_error(spark, medium):
             assert_near_middle(row.med_long, members.longitude, 0.01)
 
 
+def test_a_median_sketch_keeps_its_rank_error_over_many_tasks(spark):
+    rows = spark.range(0, 300_000, numPartitions=97)
+    assert abs(rows.agg(approx_median(F.col("id"), 0.01)).first()[0] - 150_000) <= 3_000
+
+
+def test_ranges_are_found_among_many_cuts(spark):
+    index = range_index(F.col("id"), list(range(0, 60_000, 3)))
+    assert spark.range(60_000).where(index != F.ceil(F.col("id") / 3)).isEmpty()
+
+
 def test_calibration_of_useful_useless_and_contrary_predictions(spark):
     data = [(1.0, 1.0, 0.0, -1.0), (2.0, 1.0, 0.0, -1.0), (12.0, 4.0, math.nan, None), (None,) * 4]
     rows = small_table(spark, data, "y double, useful double, zero double, contrary double")

@@ -136,3 +136,12 @@ def test_the_run_log_widens_once_and_is_exported(spark, odd, tmp_path):
     newest = max(tmp_path.glob("run_log_*.csv"))
     exported = spark.read.csv(str(newest), stored.schema, header=True, escape='"', multiLine=True)
     assert_same_rows(exported.toArrow(), stored.replace("", None).toArrow())
+
+
+def test_settings_beyond_the_width_of_a_table_are_kept_as_rows(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("parcelcast.sources.run_log.MAX_COLUMNS", 23)
+    appended = runs.run_log_append(spark, odd, output=str(tmp_path))
+    assert_same_rows(appended.toArrow(), run_sql(runs_sql.RUN_LOG_APPEND, odd))
+    log = RunLog(spark, f"{tmp_path}/run_log")
+    assert column_for_setting("Model") in log.read().columns
+    assert tuples(log.further_settings()) == [(-2, "a b.`c`", "odd name"), (-2, "run_id", "3")]

@@ -93,6 +93,11 @@ def test_dummies_pool_rare_levels_only_on_request(gappy):
         encoder.with_settings(max_levels=2).fit(gappy)
 
 
+def test_levels_that_differ_in_case_get_an_indicator_each(spark):
+    rows = small_table(spark, [(1, "Y"), (2, "y")], "id int, flag string")
+    assert fit_transform(DummyEncoder(input_cols=["flag"]), rows) == [(1, 0), (0, 1)]
+
+
 def test_one_hot_vectors_and_the_strict_option(spark, odd):
     vector = encoding.one_hot_vectors(spark, odd).where("parcelid = -3").first().features
     assert list(vector) == [0, 1, 0, 0, 0] + [0] * 5 + [1, 0, 0, 0, 0]

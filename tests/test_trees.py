@@ -103,6 +103,12 @@ def test_early_stopping_keeps_the_best_trees_and_no_validation_label(rows):
     np.testing.assert_allclose(predictions(stopped, rows), predictions(shortened, rows))
 
 
+def test_without_validation_rows_all_trees_are_grown(rows, caplog):
+    booster = BoostedTrees(input_cols=FEATURES, rounds=3, depth=1, validation_col="no", patience=1)
+    assert booster.fit(rows.selectExpr("*", "false AS no"))["rounds"] == 3
+    assert "cannot stop early" in caplog.text
+
+
 def test_the_curve_starts_at_the_mean_and_a_saved_model_scores_alike(spark, data, rows, tmp_path):
     model = BoostedTrees(input_cols=FEATURES, rounds=30, rate=0.03, leaves=7).fit(rows)
     curve, predicted = model.error_curve(rows), predictions(model, rows)
@@ -114,8 +120,9 @@ def test_the_curve_starts_at_the_mean_and_a_saved_model_scores_alike(spark, data
     assert list(predictions(load_stage(spark, str(tmp_path / "model")), rows)) == list(predicted)
 
 
-def test_too_few_rows_give_a_constant(data, rows):
-    model = BoostedTrees(input_cols=FEATURES, rounds=3, depth=3, leaf_size=500).fit(rows)
+@pytest.mark.parametrize("settings", [{"rounds": 3, "leaf_size": 500}, {"rounds": 0}])
+def test_too_few_rows_or_no_trees_give_a_constant(data, rows, settings):
+    model = BoostedTrees(input_cols=FEATURES, depth=3, **settings).fit(rows)
     np.testing.assert_allclose(predictions(model, rows), data.logerror.mean())
 
 
