@@ -65,16 +65,33 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new folder inside the shared one, which is removed when the application ends."""
+    folder = Location(spark, fresh_folder(spark, purpose))
+    file_system, path = folder._resolve()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """Give a new folder inside the shared one, which is removed at the end of the block."""
+    folder = Location(spark, fresh_folder(spark, purpose))
+    try:
+        yield folder
+    finally:
+        _discard(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there.
 
     The result has no lineage, survives the loss of any executor, and has a size that the
     planner knows. Its files are removed when the application ends.
     """
-    folder = Location(rows.sparkSession, fresh_folder(rows.sparkSession, purpose))
+    folder = session_folder(rows.sparkSession, purpose) / "rows"
     rows.write.parquet(folder.path)
-    file_system, path = folder._resolve()
-    file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
