@@ -40,11 +40,15 @@ def array_literal(values: Iterable[Scalar]) -> Column:
     return F.expr(f"array({', '.join(map(literal, values))})")
 
 
+def double_value(name: str, missing: float | None = None) -> str:
+    """A column as a double, with ``missing`` in place of null and NaN."""
+    gap = f"double({literal(missing)})"
+    return f"coalesce(nanvl(double({quoted(name)}), {gap}), {gap})"
+
+
 def double_array(columns: Iterable[str], missing: float | None = None) -> Column:
     """The columns as one array of doubles, with ``missing`` in place of null and NaN."""
-    gap = f"double({literal(missing)})"
-    items = (f"coalesce(nanvl(double({quoted(name)}), {gap}), {gap})" for name in columns)
-    return F.expr(f"array({', '.join(items)})")
+    return F.expr(f"array({', '.join(double_value(name, missing) for name in columns)})")
 
 
 def weighted_sum(weights: Mapping[str, float], constant: float) -> str:

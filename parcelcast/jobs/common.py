@@ -49,8 +49,8 @@ PRESETS: dict[str, dict[str, Any]] = {
         "row_share": 0.6,
         "feature_share": 0.5,
     },
-    # The last stage of the pipelines that are compared with each other, and so fitted many times.
-    "light": {"rounds": 30, "rate": 0.1, "batch": 10, "depth": 4, "row_share": 0.8},
+    # The last stage of the pipelines that impute, expand and select features.
+    "standard": {"rounds": 100, "rate": 0.1, "leaves": 31},
 }
 
 

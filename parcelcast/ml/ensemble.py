@@ -1,131 +1,65 @@
-"""Regression trees that Spark has grown, kept as arrays so that they can be added up and scored.
+"""Regression trees that Spark grows, scores, evaluates and saves.
 
-PySpark's models can be neither joined nor cut short, and they score a row by chasing pointers
-through every tree. Here each tree takes a whole Arrow batch at once, which for thousands of trees
-is over ten times faster. An ensemble's size follows from its settings, not from the data.
+PySpark can neither join tree models nor cut them short. Spark's own ``GBTRegressionModel`` can be
+built from any trees, so this module calls its public JVM interface.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.session import small_table
+Tree = JavaObject
 
-# How Spark describes a split and a leaf. It lists a tree's nodes depth first, left before right.
-NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-STORED_SCHEMA = (
-    "tree_no int, depth int, feature array<bigint>, threshold array<double>, "
-    "left array<bigint>, value array<double>"
-)
 
+class TreeLearner:
+    """Spark's ``RandomForestRegressor`` with these parameters, set once for many fits."""
 
-class Tree(NamedTuple):
-    """One entry per node, the root first. A right child follows its ``left`` sibling.
+    def __init__(self, spark: SparkSession, **parameters: Any) -> None:
+        self._learner = _spark_class(spark, "RandomForestRegressor")()
+        for name, value in parameters.items():
+            self._learner.set(self._learner.getParam(name), value)
 
-    A leaf is its own left child under an infinite threshold, so rows that reach it stay there.
-    """
+    def grow(self, rows: DataFrame, seed: int) -> list[Tree]:
+        """The trees for rows with ``features`` and a ``label``."""
+        return list(self._learner.setSeed(seed).fit(rows._jdf).trees())
 
-    depth: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
 
+class TreeSum:
+    """The sum of one or more trees, times a weight."""
 
-def grow_trees(learner: RandomForestRegressor, rows: DataFrame) -> list[Tree]:
-    """Fit the learner on rows with ``features`` and ``label``, and return its trees."""
-    # ``fit`` would wrap every tree in a Python object, which takes longer than growing it.
-    description = learner._fit_java(rows).toDebugString()
-    trees = [_read_tree(text) for text in description.split(" Tree ")[1:]]
-    if len(trees) != learner.getNumTrees():
-        raise RuntimeError("Spark described its trees in an unknown form")
-    return trees
+    def __init__(self, spark: SparkSession, trees: Sequence[Tree], weight: float) -> None:
+        gateway = spark.sparkContext._gateway
+        members = gateway.new_array(_spark_class(spark, "DecisionTreeRegressionModel"), len(trees))
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        for place, tree in enumerate(trees):
+            members[place], weights[place] = tree, float(weight)
+        self._spark = spark
+        self._model = _spark_class(spark, "GBTRegressionModel")("tree_sum", members, weights)
 
+    def transform(self, rows: DataFrame, features: str, output: str) -> DataFrame:
+        """Add the sum for each vector in column ``features``."""
+        model = self._model.setFeaturesCol(features).setPredictionCol(output)
+        return DataFrame(model.transform(rows._jdf), rows.sparkSession)
 
-def scaled(trees: Sequence[Tree], factor: float) -> list[Tree]:
-    """The trees with all predictions multiplied."""
-    return [tree._replace(value=tree.value * factor) for tree in trees]
+    def staged_errors(self, rows: DataFrame, features: str) -> list[float]:
+        """The MAE against ``label`` of the first tree, the first two and so on."""
+        model = self._model.setFeaturesCol(features)
+        return list(model.evaluateEachIteration(rows._jdf, "absolute"))
 
+    def save(self, path: str) -> None:
+        """Write the trees as a ``GBTRegressionModel``."""
+        self._model.write().session(self._spark._jsparkSession).save(path)
 
-def sum_of_trees(trees: Sequence[Tree], values: Column) -> Column:
-    """The trees' summed prediction for an array of feature values without gaps."""
-    predictions = _predictor(trees)
 
-    @F.arrow_udf("double")
-    def predict(batch: pa.Array) -> pa.Array:
-        return pa.array(sum(predictions(batch), np.zeros(len(batch))))
-
-    return predict(values)
-
-
-def staged_errors(trees: Sequence[Tree], rows: DataFrame) -> list[float | None]:
-    """The MAE of no tree, the first, the first two and so on, for ``values`` and a ``label``."""
-    predictions, stages = _predictor(trees), len(trees) + 1
-
-    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows, totals = 0, np.zeros(stages)
-        for batch in batches:
-            residuals = batch["label"].to_numpy()
-            n_rows += len(residuals)
-            totals[0] += np.abs(residuals).sum()
-            for stage, prediction in enumerate(predictions(batch["values"]), start=1):
-                residuals = residuals - prediction
-                totals[stage] += np.abs(residuals).sum()
-        yield pa.record_batch({"stage": range(stages), "total": totals, "n": [n_rows] * stages})
-
-    sums = rows.select("label", "values").mapInArrow(sum_errors, "stage long, total double, n long")
-    errors = dict(sums.groupBy("stage").agg(F.try_divide(F.sum("total"), F.sum("n"))).collect())
-    return [errors.get(stage) for stage in range(stages)]
-
-
-def save_trees(spark: SparkSession, trees: Sequence[Tree], path: str) -> None:
-    """Write a Parquet table with one row per tree."""
-    numbered = [(number, *tree) for number, tree in enumerate(trees)]
-    small_table(spark, numbered, STORED_SCHEMA).write.parquet(path)
+def load_trees(spark: SparkSession, path: str) -> list[Tree]:
+    """The trees of a saved :class:`TreeSum`."""
+    reader = _spark_class(spark, "GBTRegressionModel").read().session(spark._jsparkSession)
+    return list(reader.load(path).trees())
 
 
-def load_trees(spark: SparkSession, path: str) -> list[Tree]:
-    """Read what :func:`save_trees` wrote."""
-    stored = sorted(spark.read.schema(STORED_SCHEMA).parquet(path).collect())
-    return [Tree(depth, *map(np.array, nodes)) for _, depth, *nodes in stored]
-
-
-def _read_tree(text: str) -> Tree:
-    nodes, pending, deepest = [None], [(0, 0)], 0
-    for feature, threshold, value in NODE.findall(text):
-        slot, depth = pending.pop()
-        if value:
-            nodes[slot], deepest = (0, math.inf, slot, float(value)), max(deepest, depth)
-        else:
-            left = len(nodes)
-            nodes[slot] = (int(feature), float(threshold), left, 0.0)
-            nodes += [None, None]
-            pending += [(left + 1, depth + 1), (left, depth + 1)]
-    return Tree(deepest, *map(np.array, zip(*nodes, strict=True)))
-
-
-def _predictor(trees: Sequence[Tree]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-    """A closure over plain tuples, so that executors can run it without this package."""
-    plain = [tuple(tree) for tree in trees]
-
-    def predictions(values: pa.Array) -> Iterator[np.ndarray]:
-        n_rows = len(values)
-        by_feature = values.flatten().to_numpy().reshape(n_rows, -1).T.ravel()
-        row = np.arange(n_rows)
-        for depth, feature, threshold, left, value in plain:
-            start, node = feature * n_rows, 0
-            for _ in range(depth):
-                goes_right = by_feature.take(start.take(node) + row) > threshold.take(node)
-                node = left.take(node) + goes_right
-            yield value.take(node)
-
-    return predictions
+def _spark_class(spark: SparkSession, name: str) -> JavaClass:
+    return JavaClass(f"org.apache.spark.ml.regression.{name}", spark._jvm._gateway_client)

@@ -3,110 +3,175 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.functions.literals import double_array, quoted
-from parcelcast.ml.ensemble import Tree, grow_trees, load_trees, save_trees, scaled, sum_of_trees
+from parcelcast.functions.literals import double_value, quoted
+from parcelcast.ml.ensemble import Tree, TreeLearner, TreeSum, load_trees
 from parcelcast.ml.stage import RegressionModel, Regressor, Setting
-from parcelcast.ml.vectors import as_vector
-from parcelcast.storage import checkpointed
+from parcelcast.ml.vectors import FEATURES, as_vector
+from parcelcast.storage import Location, checkpointed
 
 # Spark's trees have no branch for gaps. Below every real value, one split sets them apart.
 MISSING = -1e300
+# The deepest trees that Spark grows.
+MAX_DEPTH = 30
 
-# The rows per task: at least, from where a task per core pays in any case, and at most.
-FEW_TASK_ROWS = 1_000
-AMPLE_TASK_ROWS = 25_000
+# A fit gets a task per FEW_TASK_ROWS up to FEW_TASKS, and beyond that one per MAX_TASK_ROWS.
+FEW_TASK_ROWS = 10_000
+FEW_TASKS = 32
 MAX_TASK_ROWS = 500_000
 
+Edges = list[list[float]]
+
 
 class TreeRegressor(Regressor):
-    """A stage that grows regression trees. Features may have gaps."""
+    """A stage that grows regression trees on binned features, which may have gaps."""
 
     depth = Setting(None, "the most splits from root to leaf")
     leaf_size = Setting(20, "the fewest training rows in a leaf")
-    bins = Setting(32, "the most bins per feature")
+    bins = Setting(255, "the most bins per feature")
+    bin_sample = Setting(20_000, "the most training rows from which the bin edges are taken")
     feature_share = Setting(1.0, "the share of the features that is open to each split")
     seed = Setting(42, "the seed of all random draws")
     key_col = Setting(None, "a column that tells rows apart; by default the first")
+    tasks = Setting(None, "the partitions of a fit; by default they follow the number of rows")
 
-    def _arranged(self, rows: DataFrame, validates: Column, learners: int = 1) -> DataFrame:
-        """The labelled rows as ``key``, ``label``, ``validates`` and an array of ``values``.
+    @contextmanager
+    def _arranged(self, rows: DataFrame, validates: Column) -> Iterator[tuple[DataFrame, Edges]]:
+        """Give the labelled rows as ``label``, ``validates`` and binned ``features``, and the edges.
 
         Spark draws row samples by position, so rows are spread by their key and then sorted. A fit
-        then does not depend on how the input was stored, and a repeated task draws the same rows.
-        Sorting by value also sends neighbouring rows to the same nodes, which is faster.
+        then depends neither on how the input was stored nor on the cluster, and a repeated task
+        draws the same rows.
         """
         label, features = self["label_col"], self._inputs(rows)
-        labelled = rows.dropna(subset=label)
-        n_rows = labelled.agg(F.count_if(~validates)).first()[0]
-        if n_rows == 0:
-            raise ValueError("there are no training rows")
-        tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism, learners)
-        packed = labelled.select(
+        values = _value_names(len(features))
+        labelled = rows.dropna(subset=label).select(
             F.xxhash64(quoted(self["key_col"] or rows.columns[0])).alias("key"),
             F.col(label).cast("double").alias("label"),
             validates.alias("validates"),
-            double_array(features, MISSING).alias("values"),
+            *map(F.expr, _values(features)),
         )
-        return packed.repartition(tasks, "key").sortWithinPartitions("values", "key", "label")
-
-    def _grow_trees(self, arranged: DataFrame, **learner_params: Any) -> list[Tree]:
-        """Have Spark grow trees on all the rows, in the same passes."""
+        with checkpointed(labelled) as labelled:
+            training = labelled.where(~F.col("validates"))
+            if (n_rows := training.count()) == 0:
+                raise ValueError("there are no training rows")
+            sample = training.orderBy("key", F.array(*values)).limit(self["bin_sample"]).toArrow()
+            edges = [bin_edges(sample[name].to_numpy(), self["bins"]) for name in values]
+            spread = labelled.repartition(self["tasks"] or _task_count(n_rows), "key")
+            ordered = spread.sortWithinPartitions(F.array(*values), "key", "label")
+            with checkpointed(_with_bins(ordered, edges, FEATURES).drop("key")) as arranged:
+                yield arranged, edges
+
+    def _learner(self, spark: SparkSession, **parameters: Any) -> TreeLearner:
         share = self["feature_share"]
-        learner = RandomForestRegressor(
+        return TreeLearner(
+            spark,
             maxBins=self["bins"],
             minInstancesPerNode=self["leaf_size"],
             featureSubsetStrategy="all" if share == 1 else str(float(share)),
-            **learner_params,
+            **parameters,
         )
-        features = as_vector(F.col("values"), len(self["input_cols"]))
-        return grow_trees(learner, arranged.select("label", features))
 
 
 class TreeModel(RegressionModel):
-    """Predicts ``base`` plus the sum of its trees."""
+    """Predicts ``base`` plus ``weight`` times the sum of its trees."""
 
     base = Setting(0.0, "the constant to which the trees are added")
+    weight = Setting(1.0, "the factor of every tree")
+    edges = Setting(None, "the inner bin edges of each feature")
     ensemble: Sequence[Tree] = ()
 
     def _trees(self) -> Sequence[Tree]:
         return self.ensemble
 
+    def _with_features(self, rows: DataFrame, name: str) -> DataFrame:
+        return _with_bins(rows.selectExpr("*", *_values(self._inputs(rows))), self["edges"], name)
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        total = sum_of_trees(self._trees(), double_array(self._inputs(rows), MISSING))
-        return rows.withColumn(self["prediction_col"], self["base"] + total)
+        prediction, bins, total = self["prediction_col"], "_tree_bins", "_tree_sum"
+        if not self._trees():
+            return rows.withColumn(prediction, F.lit(self["base"]))
+        trees = TreeSum(rows.sparkSession, self._trees(), self["weight"])
+        scored = trees.transform(self._with_features(rows, bins), bins, total)
+        return scored.withColumn(prediction, self["base"] + F.col(total)).drop(bins, total)
 
     def _save_data(self, spark: SparkSession, path: str) -> None:
-        save_trees(spark, self._trees(), path)
+        if self._trees():
+            TreeSum(spark, self._trees(), self["weight"]).save(path)
 
     def _load_data(self, spark: SparkSession, path: str) -> None:
-        self.ensemble = load_trees(spark, path)
+        if Location(spark, path).exists():
+            self.ensemble = load_trees(spark, path)
 
 
 class RandomForest(TreeRegressor):
-    """Averages regression trees that are each grown on a bootstrap sample of all rows."""
+    """Averages regression trees that are each grown on a bootstrap sample of all rows.
+
+    Unpruned trees grow with the data, so give large tables a ``leaf_size`` or a ``depth``.
+    """
 
     trees = Setting(10, "the number of trees")
-    depth = Setting(16, "the most splits from root to leaf")
-    leaf_size = Setting(5, "the fewest training rows in a leaf")
+    depth = Setting(MAX_DEPTH, "the most splits from root to leaf")
+    leaf_size = Setting(1, "the fewest training rows in a leaf")
+    bins = Setting(64, "the most bins per feature; every node of every tree pays for each")
 
     def _fit(self, rows: DataFrame) -> TreeModel:
-        count, depth, seed = self["trees"], self["depth"], self["seed"]
-        with checkpointed(self._arranged(rows, F.lit(False))) as arranged:
-            trees = self._grow_trees(arranged, numTrees=count, maxDepth=depth, seed=seed)
-        model = TreeModel(input_cols=self._inputs(rows), prediction_col=self["prediction_col"])
-        model.ensemble = scaled(trees, 1 / count)
+        learner = self._learner(rows.sparkSession, numTrees=self["trees"], maxDepth=self["depth"])
+        with self._arranged(rows, F.lit(False)) as (arranged, edges):
+            trees = learner.grow(arranged, self["seed"])
+        model = TreeModel(
+            input_cols=self._inputs(rows),
+            prediction_col=self["prediction_col"],
+            weight=1 / len(trees),
+            edges=edges,
+        )
+        model.ensemble = trees
         return model
 
 
-def _task_count(n_rows: int, cores: int, learners: int) -> int:
-    """Every task ships a histogram per tree node, so learners of few rows share out the cores."""
-    to_fill_cores = min(cores // learners, math.ceil(n_rows / FEW_TASK_ROWS))
-    worth_a_core = min(cores, n_rows // AMPLE_TASK_ROWS)
-    return max(to_fill_cores, worth_a_core, math.ceil(n_rows / MAX_TASK_ROWS))
+def bin_edges(values: np.ndarray, bins: int) -> list[float]:
+    """Edges halfway between values, for up to ``bins`` bins that are about equally full.
+
+    A frequent value counts as one full bin, which leaves all the other bins to the rest.
+    """
+    distinct, counts = np.unique_counts(values)
+    edges = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) > bins:
+        largest = np.sort(counts)[::-1][:bins]
+        shares_of_rest = (len(values) - largest.cumsum() + largest) / np.arange(bins, 0, -1)
+        through = np.minimum(counts, shares_of_rest.min()).cumsum()
+        cuts = through.searchsorted(through[-1] * (np.arange(1, bins) - 1e-9) / bins)
+        edges = edges[cuts.clip(max=len(edges) - 1)]
+    return np.unique(edges[np.isfinite(edges)]).tolist()
+
+
+def _value_names(count: int) -> list[str]:
+    return [f"_tree_value_{place}" for place in range(count)]
+
+
+def _values(features: Sequence[str]) -> list[str]:
+    named = zip(features, _value_names(len(features)), strict=True)
+    return [f"{double_value(feature, MISSING)} AS {name}" for feature, name in named]
+
+
+def _with_bins(rows: DataFrame, edges: Edges, name: str) -> DataFrame:
+    """Replace the value columns by one vector of their bins."""
+    values = _value_names(len(edges))
+    bins = [f"{value}_bin" for value in values]
+    # A Bucketizer needs an inner edge also for a constant feature.
+    splits = [[-math.inf, *(inner or [0.0]), math.inf] for inner in edges]
+    binned = Bucketizer(splitsArray=splits, inputCols=values, outputCols=bins).transform(rows)
+    return binned.select("*", as_vector(F.array(*bins), len(bins), name)).drop(*values, *bins)
+
+
+def _task_count(n_rows: int) -> int:
+    """Every task ships a histogram per tree node, so few rows get few tasks."""
+    return max(min(math.ceil(n_rows / FEW_TASK_ROWS), FEW_TASKS), math.ceil(n_rows / MAX_TASK_ROWS))

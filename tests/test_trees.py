@@ -5,16 +5,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import SparkContext
 
-from parcelcast.functions.literals import double_array
-from parcelcast.ml import boosting
-from parcelcast.ml.boosting import BoostedTrees, batch_step, best_round
-from parcelcast.ml.ensemble import grow_trees, sum_of_trees
-from parcelcast.ml.forest import RandomForest
+from parcelcast.ml.boosting import BoostedTrees, best_round
+from parcelcast.ml.ensemble import TreeLearner
+from parcelcast.ml.forest import RandomForest, bin_edges
 from parcelcast.ml.stage import load_stage
-from parcelcast.ml.vectors import assemble
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 FEATURES = ["a", "b"]
 
@@ -35,57 +32,66 @@ def predictions(model, rows):
     return frame(model.transform(rows), "index").prediction.to_numpy()
 
 
-def boost_stumps_by_hand(data, rounds, rate):
-    predicted = pd.Series(data.logerror.mean(), data.index)
+def tree_by_hand(x, residuals, depth, leaf_size=20):
+    fitted = np.full(len(x), residuals.mean())
+    splits = [column <= edge for column in x.T for edge in np.unique(column)]
+    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= leaf_size]
+    if depth and splits:
+        best = min(splits, key=lambda left: sum(residuals[s].var() * s.sum() for s in (left, ~left)))
+        for side in (best, ~best):
+            fitted[side] = tree_by_hand(x[side], residuals[side], depth - 1)
+    return fitted
+
+
+def boost_by_hand(data, rounds, rate, depth):
+    """The predictions after no round, one round and so on."""
+    x, y = data[FEATURES].to_numpy(), data.logerror.to_numpy()
+    stages = [np.full(len(y), y.mean())]
     for _ in range(rounds):
-        residuals = data.logerror - predicted
-        stumps = [
-            residuals.groupby(data[name] <= edge).transform("mean")
-            for name in FEATURES
-            for edge in range(-4, 3)
-        ]
-        predicted += rate * min(stumps, key=lambda stump: ((residuals - stump) ** 2).sum())
-    return predicted.to_numpy()
-
-
-def test_arrays_predict_what_sparks_own_model_does(rows):
-    vectors = assemble(rows.withColumnRenamed("logerror", "label"), FEATURES, ["label", *FEATURES])
-    learner = RandomForestRegressor(numTrees=12, maxDepth=7, seed=1)
-    total = sum_of_trees(grow_trees(learner, vectors), double_array(FEATURES))
-    both = frame(learner.fit(vectors).transform(vectors).select("prediction", total.alias("total")))
-    np.testing.assert_allclose(both.total / 12, both.prediction)
-
-
-def test_batches_of_one_are_textbook_boosting_even_if_caches_are_lost(
-    spark, data, rows, monkeypatch
-):
-    def lose_caches(*arguments):
+        stages.append(stages[-1] + rate * tree_by_hand(x, y - stages[-1], depth))
+    return np.array(stages)
+
+
+def test_every_round_matches_boosting_by_hand(data, rows):
+    model = BoostedTrees(input_cols=FEATURES, rounds=24, depth=2).fit(rows)
+    stages = boost_by_hand(data, 24, 0.1, 2)
+    np.testing.assert_allclose(predictions(model, rows), stages[-1])
+    errors = np.abs(stages - data.logerror.to_numpy()).mean(axis=1)
+    np.testing.assert_allclose(model.error_curve(rows), errors)
+
+
+def test_a_fit_survives_the_loss_of_all_caches(spark, data, rows, monkeypatch):
+    def lose_caches_and_grow(*arguments, grow=TreeLearner.grow):
         for rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             rdd.unpersist(True)
-        return batch_step(*arguments)
+        return grow(*arguments)
 
-    monkeypatch.setattr(boosting, "batch_step", lose_caches)
-    model = BoostedTrees(input_cols=FEATURES, rounds=6, rate=0.3, depth=1, batch=1).fit(rows)
-    np.testing.assert_allclose(predictions(model, rows), boost_stumps_by_hand(data, 6, 0.3))
+    monkeypatch.setattr(TreeLearner, "grow", lose_caches_and_grow)
+    booster = BoostedTrees(input_cols=FEATURES, rounds=6, rate=0.3, depth=1, checkpoint_rounds=2)
+    model = booster.fit(rows)
+    np.testing.assert_allclose(predictions(model, rows), boost_by_hand(data, 6, 0.3, 1)[-1])
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
 
-def test_default_batches_end_close_to_textbook_boosting(data, rows):
-    booster = BoostedTrees(input_cols=FEATURES, rounds=400, rate=0.02, depth=1, row_share=0.8)
-    model = booster.fit(rows)
-    errors = [
-        np.abs(data.logerror - predicted).mean()
-        for predicted in (predictions(model, rows), boost_stumps_by_hand(data, 400, 0.02))
-    ]
-    assert len(model.ensemble) == 400
-    assert errors[0] == pytest.approx(errors[1], rel=0.03)
+def test_a_short_fit_is_the_start_of_a_longer_one_on_any_number_of_cores(rows, monkeypatch):
+    booster = BoostedTrees(input_cols=FEATURES, depth=2, row_share=0.6, feature_share=0.5, tasks=3)
+    longer = booster.with_settings(rounds=6).fit(rows).with_settings(rounds=3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    short = booster.with_settings(rounds=3).fit(rows.repartition(5))
+    assert list(predictions(short, rows)) == list(predictions(longer, rows))
+
+
+def test_a_forest_is_unpruned_and_scored_without_python(spark):
+    rows = spark.range(60).selectExpr("id AS index", "double(id) AS a", "sin(id * 7) AS logerror")
+    model = RandomForest(input_cols=["a"], trees=1).fit(rows)
+    assert np.isclose(predictions(model, rows), np.sin(np.arange(60) * 7)).mean() > 0.5
+    assert "Python" not in physical_plan(model.transform(rows))
 
 
-def test_the_step_of_a_batch():
-    assert batch_step(0.1, 1, 0.5) == 0.1
-    assert batch_step(0.1, 10, 1.0) == pytest.approx(1 - 0.9**10)
-    assert batch_step(0.1, 10, 0.0) == pytest.approx(1.0)
-    assert batch_step(1.0, 50, 0.25) <= 1 / 0.25
+def test_a_frequent_value_takes_one_bin():
+    assert bin_edges(np.array([0.0] * 900 + [*range(1, 101)]), 5) == [0.5, 25.5, 50.5, 75.5]
+    assert bin_edges(np.array([3.0, 1.0, 3.0]), 5) == [2.0]
+    assert bin_edges(np.ones(4), 5) == []
 
 
 def test_patience_ends_the_search_for_a_lower_error():
@@ -95,9 +101,9 @@ def test_patience_ends_the_search_for_a_lower_error():
 
 def test_early_stopping_keeps_the_best_trees_and_no_validation_label(rows):
     marked = rows.selectExpr("*", "index >= 100 AS late")
-    booster = BoostedTrees(input_cols=FEATURES, rounds=16, rate=0.5, depth=6, leaf_size=1, batch=4)
+    booster = BoostedTrees(input_cols=FEATURES, rounds=16, rate=0.5, depth=6, leaf_size=1)
     whole = booster.fit(marked.where("NOT late"))
-    stopped = booster.with_settings(validation_col="late", patience=2).fit(marked)
+    stopped = booster.with_settings(validation_col="late", patience=2, checkpoint_rounds=4).fit(marked)
     assert stopped["rounds"] == best_round(whole.error_curve(marked.where("late"))[1:], 2) < 16
     shortened = whole.with_settings(rounds=stopped["rounds"])
     np.testing.assert_allclose(predictions(stopped, rows), predictions(shortened, rows))
@@ -115,7 +121,7 @@ def test_the_curve_starts_at_the_mean_and_a_saved_model_scores_alike(spark, data
     assert curve[0] == pytest.approx((data.logerror - data.logerror.mean()).abs().mean())
     assert curve[30] == pytest.approx(np.abs(data.logerror - predicted).mean())
     assert model.error_curve(rows.where("index < 0")) == [None] * 31
-    assert max(np.isinf(tree.threshold).sum() for tree in model.ensemble) <= 7
+    assert max((tree.numNodes() + 1) // 2 for tree in model.ensemble) <= 7
     model.save(str(tmp_path / "model"))
     assert list(predictions(load_stage(spark, str(tmp_path / "model")), rows)) == list(predicted)
 
