@@ -25,7 +25,7 @@ from parcelcast.llm.words import Words, split_words
 OTHER = 1
 MAX_TERMS = (1 << SYMBOL_BITS) - OTHER - 1
 MAX_NGRAMS = 1_000_000
-# A term is a word, or its first letters and a hyphen. A word takes its longest known term.
+# A term is a word, or its first letters and a hyphen. A word takes its most telling term.
 STEM_LETTERS = (6, 5, 4, 3)
 STEM_MARK = "-"
 # A term must be this many times as frequent in toxic text, by this many standard deviations.
@@ -133,7 +133,7 @@ def _ngrams(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, offsets, vocabulary = _words(texts)
     stems = (pc.utf8_slice_codeunits(vocabulary, 0, letters) for letters in STEM_LETTERS)
     forms = [vocabulary, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
-    places = pc.coalesce(*(pc.index_in(form, terms) for form in forms)).fill_null(-1)
+    places = pc.min_element_wise(*(pc.index_in(form, terms) for form in forms)).fill_null(-1)
     symbols = places.to_numpy().astype(np.int64) + OTHER + 1
     return ngrams_of(symbols.take(codes), offsets), offsets
 
@@ -163,7 +163,7 @@ def _added_up(counts: DataFrame) -> DataFrame:
 
 
 def _telling_terms(words: DataFrame) -> pa.Array:
-    """The terms whose toxic share is high even at the low end of its Wilson interval."""
+    """The terms whose toxic share is high even at the low end of its Wilson interval, best first."""
     all_toxic, all_ordinary = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not all_toxic:
         return pa.array([], pa.string())
@@ -173,9 +173,10 @@ def _telling_terms(words: DataFrame) -> pa.Array:
         for n in STEM_LETTERS
     ]
     terms = words.withColumn("key", F.explode(F.array("key", *stems))).dropna()
-    n = F.col("toxic") + F.col("ordinary")
-    excess = F.try_divide(F.col("toxic") - n * needed, F.sqrt(n * needed * (1 - needed)))
-    telling = _added_up(terms).where(excess >= SIGNIFICANCE).orderBy(excess.desc(), "key")
+    toxic, ordinary, z = F.col("toxic").cast("double"), F.col("ordinary"), SIGNIFICANCE
+    spread = z * F.sqrt(F.try_divide(toxic * ordinary, toxic + ordinary) + z * z / 4)
+    least_share = (toxic + z * z / 2 - spread) / (toxic + ordinary + z * z)
+    telling = _added_up(terms).where(least_share >= needed).orderBy(least_share.desc(), "key")
     return pa.array([row.key for row in telling.limit(MAX_TERMS).collect()], pa.string())
 
 
