@@ -98,15 +98,11 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text one stays, and which one is open.
     """
-    keys = {private_name(name): value for name, value in identity().items()}
+    key = private_name("document")
     classes = near_duplicate_classes(documents, shingle_words, threshold)
-    firsts = classes.where("is_first").groupBy(*IDENTITY).count()
-    firsts = firsts.toDF(*(f"first_{name}" for name in keys), n_rows := private_name("n_rows"))
-    matches = [F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in keys]
-    kept = documents.withColumns(keys).join(firsts, matches)
-    if not firsts.where(F.col(n_rows) > 1).isEmpty():
-        kept = kept.dropDuplicates(list(keys))
-    return kept.drop(*keys, *firsts.columns)
+    firsts = classes.where("is_first").select(F.concat_ws("/", *IDENTITY).alias(key))
+    keyed = documents.withColumn(key, F.concat_ws("/", *identity().values()))
+    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
 def _shingle_sets(block: pa.Table, width: int) -> _Shingles:
