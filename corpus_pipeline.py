@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before kept. All but the last return the columns of the documents.
+Run it as ``python corpus_pipeline.py INPUT OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from parcelcast.llm.personal_data import mask_personal_data
 from parcelcast.llm.queries import MIX, SEQUENCES, read_table, training_labels
 from parcelcast.llm.storing import stored
 from parcelcast.llm.toxicity import drop_toxic, fit_toxicity
+from parcelcast.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write; it must not exist")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
