@@ -37,17 +37,18 @@ def embedding_classes(
     tile_size: int = 512,
     seed: int = 42,
 ) -> DataFrame:
-    """Link rows (``vec_id``, ``embedding``) whose cosine, in double precision, reaches ``threshold``.
-
-    No pair below it is linked. The codes are learned from at most ``sample_size`` vectors, and all
-    are indexed, in enough tables to find about ``recall`` of the pairs right at the threshold and
-    more of the closer ones. ``tile_size`` bounds the memory and changes no result.
-
-    Returns one row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the least
-    id reachable by links, and ``kept``, whether that is its own. Repeated rows link with each other.
-    A null id links like any other but names no component. Vectors link with nothing if they are
-    null, empty, zero, or hold a null or a non-finite value, and never with one of another length.
-    An empty table gives no rows, and other columns are left out.
+    """Link rows of ``vec_id`` and ``embedding`` whose cosine reaches ``threshold``.
+
+    Cosines have double precision, and no pair below the threshold is linked. The codes are learned
+    from at most ``sample_size`` vectors, and all are indexed, in enough tables to find about
+    ``recall`` of the pairs right at the threshold and more of the closer ones. ``tile_size`` bounds
+    the memory and changes no result.
+
+    Returns one row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the
+    least id reachable by links, and ``kept``, whether that is its own. Repeated rows link with each
+    other. A null id links like any other but names no component. Vectors link with nothing if they
+    are null, empty, zero, or hold a null or a non-finite value, and never with one of another
+    length. An empty table gives no rows, and other columns are left out.
     """
     if not 0 < threshold <= 1 or not 0 < recall <= 1 or min(sample_size, tile_size) < 1:
         raise ValueError("threshold and recall must be above 0 and up to 1, and sizes positive")
@@ -106,7 +107,9 @@ def _learn_index(
     return fit_index(_matrix(sample["embedding"]), key_bits, threshold, recall, seed)
 
 
-def _table_entries(nodes: DataFrame, index: HammingIndex, tile_size: int, store: Store) -> DataFrame:
+def _table_entries(
+    nodes: DataFrame, index: HammingIndex, tile_size: int, store: Store
+) -> DataFrame:
     """One row per vector, table and tile. ``side`` is -1 or 1 in a tile of two chunks, else 0."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

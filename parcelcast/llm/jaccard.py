@@ -150,7 +150,8 @@ def _profiles(
 def _connect(sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
     """Edges from each linked set to the least one of its class."""
     leaders = sets.groupBy("group_key").agg(F.min("node").alias("leader"))
-    members = store(lookup(sets.select("node", "group_key"), leaders, "group_key").drop("group_key"))
+    led = lookup(sets.select("node", "group_key"), leaders, "group_key")
+    members = store(led.select("node", "leader"))
     groups = sets.join(members.where(F.col("node") == F.col("leader")), "node")
     postings = store(_postings(groups, similarity))
 

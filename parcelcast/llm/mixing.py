@@ -51,7 +51,8 @@ def plan_mix(
     half of one document, however long. Rows equal in id, text and source are rounded as one.
     Null texts and others without words get no copies, and an empty table gives no rows.
     """
-    return attach(documents, _plan(documents, weights, total_share, max_copies, seed, fan_in), _keys())
+    plan = _plan(documents, weights, total_share, max_copies, seed, fan_in)
+    return attach(documents, plan, _keys())
 
 
 def mix_sources(
@@ -67,7 +68,8 @@ def mix_sources(
     keys, copies = _keys(), private_name("copies")
     plan = _plan(documents, weights, total_share, max_copies, seed, fan_in)
     planned = attach(documents, plan.select(*keys, F.col("copies").alias(copies)), keys)
-    return planned.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
+    once_per_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
+    return planned.withColumn(copies, once_per_copy).drop(copies)
 
 
 def pivot(

@@ -78,12 +78,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -114,7 +115,8 @@ def _with_rank(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
 
     There is at most one part per length and ``SALTS_PER_PARTITION`` more per partition.
     """
-    part_size = max(1, demand.sum() / (SALTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)))
+    n_parts = SALTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
+    part_size = max(1, demand.sum() / n_parts)
     salts = array_literal(max(1, math.ceil(n / part_size)) for n in demand)
     draw = F.xxhash64(*IDENTITY, "piece")
     salted = pieces.withColumn("salt", F.pmod(draw, salts[F.col("length")]))

@@ -55,6 +55,9 @@ KIND_OF_BYTE = np.array(
 SYMBOL = list(BYTE_KINDS).index("symbol")
 N_FEATURES = 12
 
+EXAMPLE_SCHEMA = (
+    "label boolean, text_hash long, number long, chars long, line string, features array<double>"
+)
 MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -95,16 +98,16 @@ def fit_line_labeller(
             for some in text_slices(batch["text"]):
                 lines = _read_lines(batch["text"][some])
                 rows = batch[some].drop_columns("text").take(owners(lines.offsets))
-                features = list_column(lines.features.ravel(), np.arange(len(rows) + 1) * N_FEATURES)
+                cuts = np.arange(len(rows) + 1) * N_FEATURES
+                features = list_column(lines.features.ravel(), cuts)
                 added = [lines.numbers, lines.counts["word_chars"], lines.texts, features]
                 names = [*rows.column_names, "number", "chars", "line", "features"]
                 yield pa.record_batch([*rows.columns, *added], names)
 
-    schema = "label boolean, text_hash long, number long, chars long, line string, features array<double>"
     sample = (
         labelled_texts(documents, labels, label_col, max_examples)
         .withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(describe, schema)
+        .mapInArrow(describe, EXAMPLE_SCHEMA)
         .withColumn("line", F.xxhash64("line"))
         .orderBy("text_hash", "number")
         .limit(max_lines)
@@ -131,7 +134,7 @@ def assess_quality(
     - ``n_symbols``: the characters among ``#*$%&|<>``.
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words in runs of five that the text has twice or more.
-    - ``boilerplate_lines``, numbered from 0, and ``content_share``, the others' share of word_chars.
+    - ``boilerplate_lines``, numbered from 0, and ``content_share``, the others' share of the text.
     - ``base_failed``: there are fewer than ``min_words`` or too many of them repeat.
     - ``kept``: the base rules pass, and the content share is at least ``min_content_share``.
 

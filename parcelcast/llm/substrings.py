@@ -46,6 +46,9 @@ CACHED_WINDOWS = 1 << 14
 
 SEGMENT_SCHEMA = "lane long, n_sharing long, block int, start long, bytes binary"
 FIND_SCHEMA = "block int, start long, end long, digest binary"
+CUT_SCHEMA = (
+    "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept_bytes binary"
+)
 
 
 class _Segments(NamedTuple):
@@ -99,8 +102,7 @@ def remove_repeated_substrings(
     in_several_lanes = reported.groupBy("digest").count().where(F.col("count") > 1)
     across_lanes = reported.dropna(subset="block").join(in_several_lanes, "digest", "left_semi")
     spans = finds.where(F.col("digest").isNull()).unionByName(across_lanes).drop("digest")
-    schema = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept_bytes binary"
-    cut = blocks.map_with(spans, _cut_spans, schema)
+    cut = blocks.map_with(spans, _cut_spans, CUT_SCHEMA)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 

@@ -70,7 +70,8 @@ class _Groups:
         before a run of group members is their previous smaller suffix.
         """
         n = len(self.size)
-        previous, following = np.arange(-1, n - 1, dtype=np.int32), np.arange(1, n + 1, dtype=np.int32)
+        previous = np.arange(-1, n - 1, dtype=np.int32)
+        following = previous + 2
         groups = self._offsets[1:]
         while len(ends := groups[~self._is_separator.take(groups - 1)]):
             groups = self._ending_at.take(ends)

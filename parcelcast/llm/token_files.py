@@ -150,7 +150,8 @@ def _encoded(plain: DataFrame, code: HuffmanCode) -> DataFrame:
             for row, ids in enumerate(batch["ids"]):
                 bits, checkpoints = code.encode(np.frombuffer(ids.as_buffer(), ID_TYPE))
                 block = batch.drop_columns("ids").slice(row, 1)
-                yield block.append_column("checkpoints", [checkpoints]).append_column("bits", [bits])
+                block = block.append_column("checkpoints", [checkpoints])
+                yield block.append_column("bits", [bits])
 
     return plain.mapInArrow(encode, BLOCK_SCHEMA)
 

@@ -25,7 +25,7 @@ SPACE = ord(" ")
 # The first bytes of all white space characters that take two and three bytes in UTF-8.
 TWO_BYTE_SPACE_LEAD = 0xC2
 THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
-PROBE = "It's one  of the 1,024 words.\n\n In\tÉté      a - (b) 漢字 ΟΔΟΣ e ́ the end. \n"
+PROBE = "It's one  of the 1,024.\n\n In\tÉté  \xa0 \u2003 a - (b) 漢字 ΟΔΟΣ e \u0301 the end. \n"
 
 
 class WordEncoder:
@@ -49,7 +49,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and their offsets."""
         data, offsets = flat_bytes(texts)
-        cuts = np.sort(np.concatenate([offsets, _word_starts(data)])) if self._cuts_words else offsets
+        cuts = np.sort(np.append(offsets, _word_starts(data))) if self._cuts_words else offsets
         words = binary_column(data, cuts).dictionary_encode()
         encoded = self._ids_of(words.dictionary).take(words.indices)
         ends = offsets_of(encoded.value_lengths().to_numpy())[cuts.searchsorted(offsets)]

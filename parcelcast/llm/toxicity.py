@@ -103,8 +103,8 @@ def fit_toxicity(
                 codes = encoded.indices.to_numpy()
                 yield _class_counts(encoded.dictionary, codes, is_toxic[owners(offsets)])
 
-        counted = _added_up(examples.mapInArrow(count_ngrams, "key long, toxic long, ordinary long"))
-        frequent = counted.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "key")
+        counted = examples.mapInArrow(count_ngrams, "key long, toxic long, ordinary long")
+        frequent = _added_up(counted).orderBy((F.col("toxic") + F.col("ordinary")).desc(), "key")
         ngrams, *counts = (column.to_numpy() for column in frequent.limit(MAX_NGRAMS).toArrow())
         model = ToxicityModel(terms, *fit_class_models(ngrams, counts, len(terms) + 1, discount))
         return _calibrated(model, examples)
@@ -163,7 +163,7 @@ def _added_up(counts: DataFrame) -> DataFrame:
 
 
 def _telling_terms(words: DataFrame) -> pa.Array:
-    """The terms whose toxic share is high even at the low end of its Wilson interval, best first."""
+    """The terms with a high toxic share even at the low end of its Wilson interval, best first."""
     all_toxic, all_ordinary = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not all_toxic:
         return pa.array([], pa.string())

@@ -32,7 +32,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     encoded = pieces.flatten().dictionary_encode()
     codes, offsets = encoded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy())
     blanks = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    return Words(np.delete(codes, blanks), offsets - blanks.searchsorted(offsets), encoded.dictionary)
+    offsets -= blanks.searchsorted(offsets)
+    return Words(np.delete(codes, blanks), offsets, encoded.dictionary)
 
 
 def words_left(offsets: np.ndarray) -> np.ndarray:
