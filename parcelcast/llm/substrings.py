@@ -109,24 +109,30 @@ def remove_repeated_substrings(
 def _find_segments(block: pa.Table, width: int) -> _Segments:
     data, offsets = flat_bytes(block["text"])
     n_windows = max(len(data) - width + 1, 0)
-    anchors = np.empty(n_windows, np.uint64)
+    anchors, leading = np.empty(n_windows, np.uint64), np.empty(n_windows, bool)
     for start in range(0, n_windows, CACHED_WINDOWS):
-        stop = start + CACHED_WINDOWS
-        anchors[start:stop] = _anchors(data[start : stop + width - 1], width)
-
-    forced = [np.arange(0, n_windows, MAX_SEGMENT_WINDOWS), offsets, offsets - width + 1]
-    runs = run_offsets(anchors)
-    in_long_run = np.diff(runs)[runs.searchsorted(forced[0], "right") - 1] > MAX_SEGMENT_WINDOWS
-    cuts = np.unique(np.concatenate([runs, forced[0][in_long_run], *forced[1:]]).clip(0, n_windows))
+        some = slice(start, start + CACHED_WINDOWS)
+        anchors[some], leading[some] = _anchors(data[start : some.stop + width - 1], width)
+    cuts = np.concatenate([run_offsets(anchors), offsets, offsets - width + 1])
+    cuts = np.unique(cuts.clip(0, n_windows))
+
+    # If an anchor stays after it has led a window, it occurs again, and the run may repeat itself.
+    # A cut there makes that anchor a shared one, and more cuts bound the length of periodic runs.
+    again = np.flatnonzero(leading[:-1] & (anchors[1:] == anchors[:-1]))
+    stretch = cuts.searchsorted(again, "right") + again // MAX_SEGMENT_WINDOWS
+    cuts = np.union1d(cuts, again[run_offsets(stretch)[:-1]] + 1)
     starts, lengths = cuts[:-1], np.diff(cuts) + width - 1
     inside = starts + width <= offsets[offsets.searchsorted(starts, "right")]
     return _Segments(stirred(anchors[starts[inside]]), starts[inside], lengths[inside], data)
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
+def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's anchor, and whether the window starts with it."""
     anchor_bytes = max(width // 3, 1)
     hashes = _slide(data.astype(np.uint64), anchor_bytes, lambda left, right: stirred(left) + right)
-    return _slide(stirred(hashes), width - anchor_bytes + 1, np.minimum)
+    hashes = stirred(hashes)
+    anchors = _slide(hashes, width - anchor_bytes + 1, np.minimum)
+    return anchors, hashes[: len(anchors)] == anchors
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

@@ -62,6 +62,13 @@ def test_dense_matches_across_split_lanes(spark, width):
     assert Counter(cut(spark, rows, width, lane_segments=3)) == Counter(cut_by_hand(rows, width))
 
 
+def test_texts_that_only_overlap_themselves(spark):
+    draw = random.Random(2)
+    units = (draw.randbytes(20).hex()[: draw.randint(3, 40)] for _ in range(200))
+    rows = numbered(f"<{(unit * 30)[: 30 + len(unit) + draw.randint(-2, 2)]}>" for unit in units)
+    assert Counter(cut(spark, rows, 30)) == Counter(cut_by_hand(rows, 30))
+
+
 def test_the_length_is_exact_and_no_match_crosses_documents(spark):
     texts = ["<0123456789>", "(0123456789)", "[abcdefghi]", "{abcdefghi}", "KLMNO", "PQRST"]
     found = {row[0]: row[3] for row in cut(spark, numbered([*texts, "KLMNOPQRST"]), 10)}
