@@ -15,6 +15,8 @@ from parcelcast.llm.arrays import ranges
 ORDER = 3
 SYMBOL_BITS = 16
 START = 0
+# Stands for all words without a symbol of their own.
+OTHER = 1
 
 
 class _Level(NamedTuple):
@@ -60,8 +62,9 @@ def fit_class_models(
 ) -> list[KneserNey]:
     """One model per array of counts for these distinct trigrams.
 
-    Lower orders count the distinct symbols that an n-gram follows. Below each class's unigrams
-    lie those of all classes together, so what is rare in one class borrows from the others.
+    Lower orders count the distinct words that an n-gram follows, taking every ``OTHER`` for a new
+    one. Below each class's unigrams lie those of all classes together, so what is rare in one
+    class borrows from the others.
     """
     shared = _levels(ngrams, sum(counts_by_class), discount)[0]
     return [
@@ -79,7 +82,9 @@ def _levels(ngrams: np.ndarray, counts: np.ndarray, discount: float) -> list[_Le
         totals = np.bincount(context_of, counts)
         shares = (counts - discount) / totals[context_of]
         levels.append(_Level(order, ngrams, shares, contexts, discount * n_kinds / totals))
-        ngrams, counts = np.unique_counts(_last_symbols(ngrams, order - 1))
+        continuations = np.where(ngrams >> ((order - 1) * SYMBOL_BITS) == OTHER, counts, 1)
+        ngrams, shortened = np.unique_inverse(_last_symbols(ngrams, order - 1))
+        counts = np.bincount(shortened, continuations)
     return levels[::-1]
 
 

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from parcelcast.llm.arrays import binary_column, flat_bytes, owners, run_offsets, text_slices
 from parcelcast.llm.documents import labelled_texts, text_or_empty
-from parcelcast.llm.kneser_ney import SYMBOL_BITS, KneserNey, fit_class_models, ngrams_of
+from parcelcast.llm.kneser_ney import OTHER, SYMBOL_BITS, KneserNey, fit_class_models, ngrams_of
 from parcelcast.llm.storing import scratch_tables
 from parcelcast.llm.words import Words, split_words
 
-OTHER = 1
 MAX_TERMS = (1 << SYMBOL_BITS) - OTHER - 1
 MAX_NGRAMS = 1_000_000
 # A term is a word, or its first letters and a hyphen. A word takes its most telling term.

@@ -51,12 +51,12 @@ def test_every_context_gives_a_distribution():
 
 
 def test_probabilities_by_hand_with_a_symbol_that_only_the_other_class_has():
-    ngrams = np.array([trigram(1, 1, 2), trigram(2, 1, 2), trigram(1, 1, 3)])
-    first, _ = fit_class_models(ngrams, [np.array([4, 1, 0]), np.array([0, 0, 9])], 4, 0.5)
-    shared = {2: 0.25 + 0.5 / 4, 3: 0.25 + 0.5 / 4, 4: 0.5 / 4}
-    after_1 = 1.5 / 2 + 0.5 / 2 * (0.5 + 0.5 * shared[2])
-    expected = [3.5 / 4 + 0.5 / 4 * after_1, *(0.5 / 4 * 0.5 / 2 * 0.5 * shared[n] for n in (3, 4))]
-    asked = np.array([trigram(1, 1, symbol) for symbol in shared])
+    ngrams = np.array([trigram(5, 5, 2), trigram(2, 5, 2), trigram(5, 5, 3)])
+    first, _ = fit_class_models(ngrams, [np.array([4, 1, 0]), np.array([0, 0, 9])], 5, 0.5)
+    shared = {2: 0.25 + 0.5 / 5, 3: 0.25 + 0.5 / 5, 4: 0.5 / 5}
+    after_5 = 1.5 / 2 + 0.5 / 2 * (0.5 + 0.5 * shared[2])
+    expected = [3.5 / 4 + 0.5 / 4 * after_5, *(0.5 / 4 * 0.5 / 2 * 0.5 * shared[n] for n in (3, 4))]
+    asked = np.array([trigram(5, 5, symbol) for symbol in shared])
     np.testing.assert_allclose(np.exp(first.log_probabilities(asked)), expected)
 
 
