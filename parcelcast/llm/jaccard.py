@@ -32,9 +32,10 @@ from parcelcast.llm.storing import Store, scratch_tables, stored
 from parcelcast.llm.words import shingle_hashes, split_words, words_left
 from parcelcast.operators.joins import lookup
 
+PARITY_WORDS = 4
 PROFILE_SCHEMA = (
     "doc_id long, text_hash long, size long, set_key string, group_key string, "
-    "prefix array<long>, shared array<long>, n_shared long"
+    "prefix array<long>, shared array<long>, n_shared long, parity array<long>"
 )
 
 
@@ -121,7 +122,8 @@ def _profiles(
     """Describe each set by its shingles that other documents have too.
 
     The others come first in the order and match nothing. A set whose prefix holds nothing else
-    cannot link, and gets no keys.
+    cannot link, and gets no keys. Each shared shingle flips one bit of ``parity``, so two sets
+    differ in at least as many shingles as their parities differ in bits.
     """
     sizes, n_shared = np.diff(sets.offsets), sums_between(counts > 1, sets.offsets)
     least_overlap = -(-sizes * similarity.numerator // similarity.denominator)
@@ -129,10 +131,12 @@ def _profiles(
     set_keys, group_keys = [None] * len(block), [None] * len(block)
     hashes = sets.keys.view(np.int64)
     prefixes, shared = [hashes[:0]], [hashes[:0]]
+    flips = np.zeros((len(block), 64 * PARITY_WORDS), bool)
     for row in np.flatnonzero(in_prefix):
         own = slice(sets.offsets[row], sets.offsets[row + 1])
         shared.append(hashes[own][counts[own].argsort(kind="stable")[-n_shared[row] :]])
         prefixes.append(shared[-1][: in_prefix[row]])
+        flips[row] = np.bincount(shared[-1] % flips.shape[1], minlength=flips.shape[1]) % 2
         set_keys[row] = xxhash.xxh3_128_hexdigest(hashes[own])
         group_keys[row] = xxhash.xxh3_128_hexdigest(prefixes[-1], seed=int(sizes[row]))
     columns = {
@@ -143,6 +147,7 @@ def _profiles(
         "prefix": list_column(np.concatenate(prefixes), offsets_of(in_prefix)),
         "shared": list_column(np.concatenate(shared), offsets_of(n_shared * (in_prefix > 0))),
         "n_shared": n_shared,
+        "parity": list(np.packbits(flips, axis=1).view(np.int64)),
     }
     return pa.table(columns)
 
@@ -150,33 +155,36 @@ def _profiles(
 def _connect(sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
     """Edges from each linked set to the least one of its class."""
     leaders = sets.groupBy("group_key").agg(F.min("node").alias("leader"))
-    led = lookup(sets.select("node", "group_key"), leaders, "group_key")
-    members = store(led.select("node", "leader"))
-    groups = sets.join(members.where(F.col("node") == F.col("leader")), "node")
+    led = lookup(sets.select("node", "group_key", "parity"), leaders, "group_key")
+    members, leads = store(led.drop("group_key")), F.col("node") == F.col("leader")
+    groups = sets.join(members.where(leads).select("node", "leader"), "node")
     postings = store(_postings(groups, similarity))
 
-    likely = members.where(F.col("node") != F.col("leader")).union(_best_group_pairs(postings))
+    likely = members.where(~leads).select("node", "leader").union(_best_group_pairs(postings))
     stars = spanning_stars(store(_verified(likely, sets, similarity)), store)
 
     rooted = store(with_root(members, stars))
-    remaining = store(_member_pairs(_open_group_pairs(postings, rooted, store), rooted))
+    entries = store(_contested_postings(postings, rooted, store))
+    remaining = store(_member_pairs(_open_group_pairs(entries, similarity), rooted))
     if remaining.isEmpty() or (links := store(_verified(remaining, sets, similarity))).isEmpty():
         return stars
     return spanning_stars(stars.union(links), store)
 
 
 def _postings(groups: DataFrame, similarity: Fraction) -> DataFrame:
-    """One row per group and prefix shingle.
+    """One row per group and prefix ``shingle``, with the one ``before`` it.
 
     If that shingle is the first that two sets share, their overlap is at most what follows it.
     ``reach`` is the largest size of a partner for which this would do.
     """
+    earlier = F.slice(F.array_prepend("prefix", F.lit(None).cast("long")), 1, F.size("prefix"))
+    in_turn = F.arrays_zip(F.col("prefix").alias("shingle"), earlier.alias("before"))
     exploded = groups.select(
-        "leader", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle")
+        "leader", "size", "n_shared", F.posexplode(in_turn).alias("position", "at")
     )
     both = similarity.numerator + similarity.denominator
     reach = F.expr(f"(n_shared - position) * {both} div {similarity.numerator} - size")
-    return exploded.select("leader", "shingle", "size", reach.alias("reach"))
+    return exploded.select("leader", "at.*", "size", "n_shared", reach.alias("reach"))
 
 
 def _in_reach(other: Column) -> Column:
@@ -198,10 +206,10 @@ def _best_group_pairs(postings: DataFrame) -> DataFrame:
     return pairs.select(F.greatest(*ends), F.least(*ends)).distinct()
 
 
-def _open_group_pairs(postings: DataFrame, rooted: DataFrame, store: Store) -> DataFrame:
-    """All pairs of groups that pass the filters and have members in different classes so far.
+def _contested_postings(postings: DataFrame, rooted: DataFrame, store: Store) -> DataFrame:
+    """The postings, per class of a group's members, that may still find a partner in another class.
 
-    The largest class of a shingle stands on one side of the join only, so it never meets itself.
+    ``always`` and ``ever`` are the parity bits that all and any of those members have.
     """
     classed = postings.join(rooted.select("leader", "root").distinct(), "leader")
     extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
@@ -213,17 +221,41 @@ def _open_group_pairs(postings: DataFrame, rooted: DataFrame, store: Store) -> D
         .where(F.col("classes") > 1)
         .select("shingle", F.struct("size", "reach", "top.root").alias("all"))
     )
-    entries = store(
+    words = [F.col("parity")[word] for word in range(PARITY_WORDS)]
+    parities = rooted.groupBy("leader", "root").agg(
+        F.array(*map(F.bit_and, words)).alias("always"),
+        F.array(*map(F.bit_or, words)).alias("ever"),
+    )
+    return (
         lookup(classed, store(contested), "shingle")
         .where(_in_reach(F.col("all")))
         .withColumn("in_largest", F.col("root") == F.col("all.root"))
         .drop("all")
+        .join(parities, ["leader", "root"])
+    )
+
+
+def _open_group_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
+    """All pairs of groups that pass the filters and have members in different classes so far.
+
+    The largest class of a shingle stands on one side of the join only, so it never meets itself.
+    Groups that also share the shingle before have met there.
+    """
+    other = F.col("other")
+    once = other["in_largest"] | (F.col("root") < other["root"])
+    met_before = (F.col("before") == other["before"]).eqNullSafe(True)
+    differing = sum(
+        F.bit_count(always[word].bitwiseAND(F.bitwise_not(ever[word])))
+        for always, ever in [(F.col("always"), other["ever"]), (other["always"], F.col("ever"))]
+        for word in range(PARITY_WORDS)
     )
+    most_overlap = F.shiftright(F.col("n_shared") + other["n_shared"] - differing, 1)
+    may_link = _suffices(most_overlap, F.col("size") + other["size"], similarity)
     others = entries.select("shingle", F.struct(*entries.columns).alias("other"))
-    once = F.col("other.in_largest") | (F.col("root") < F.col("other.root"))
-    pairs = entries.where(~F.col("in_largest")).join(others, "shingle")
     return (
-        pairs.where(once & _in_reach(F.col("other")))
+        entries.where(~F.col("in_largest"))
+        .join(others, "shingle")
+        .where(once & ~met_before & _in_reach(other) & may_link)
         .select("leader", "root", "other.leader", "other.root")
         .toDF("leader", "root", "other_leader", "other_root")
         .distinct()
@@ -241,7 +273,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     own = sets.select("node", "size", "shared")
     others = own.toDF("parent", "other_size", "other_shared")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    sizes = F.col("size") + F.col("other_size")
-    both = similarity.numerator + similarity.denominator
+    links = _suffices(overlap, F.col("size") + F.col("other_size"), similarity)
     joined = pairs.toDF("node", "parent").join(own, "node").join(others, "parent")
-    return joined.where(overlap * both >= sizes * similarity.numerator).select("node", "parent")
+    return joined.where(links).select("node", "parent")
+
+
+def _suffices(overlap: Column, both_sizes: Column, similarity: Fraction) -> Column:
+    return overlap * similarity.denominator >= (both_sizes - overlap) * similarity.numerator
