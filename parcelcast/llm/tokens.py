@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from parcelcast.llm.arrays import binary_column, flat_bytes, offsets_of, text_slices
+from parcelcast.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, text_slices
 
 # Columns of ids are binary, with each id as a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
@@ -71,18 +72,30 @@ class WordEncoder:
         wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        fresh = [self._tokenize(new[some]) for some in text_slices(new, CALL_BYTES)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *fresh])
+        new = np.flatnonzero(places < 0)
+        joins = _can_be_joined(words.take(new)) & self._cuts_words
+        new = np.append(new[joins], new[~joins])
+        places[new] = len(self._words) + np.arange(len(new))
+        fresh, n_joined = words.take(new), int(joins.sum())
+        calls = [(self._tokenize_joined, fresh[:n_joined]), (self._tokenize_each, fresh[n_joined:])]
+        ids = [call(own[some]) for call, own in calls for some in text_slices(own, CALL_BYTES)]
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids = pa.concat_arrays([self._ids, *ids])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        pieces = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+    def _tokenize_joined(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, which takes half as long, and part the ids by their offsets."""
+        text = flat_bytes(words)[0].tobytes().decode()
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        word_starts = offsets_of(pc.utf8_length(words.view(pa.string())).to_numpy())
+        return list_column(np.array(encoding.ids, np.uint32), starts.searchsorted(word_starts))
+
+    def _tokenize_each(self, words: pa.Array) -> pa.Array:
+        pieces = words.view(pa.string()).to_pylist()
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return list_column(np.array(encoding.ids, np.uint32), offsets)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
@@ -107,10 +120,20 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Wor
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data[3:] == SPACE) + 3
-    may_follow_space = (
-        (data[spaces - 1] <= SPACE)
-        | (data[spaces - 2] == TWO_BYTE_SPACE_LEAD)
-        | np.isin(data[spaces - 3], THREE_BYTE_SPACE_LEADS)
-    )
-    return spaces[~may_follow_space]
+    spaces = np.flatnonzero(data == SPACE)
+    return spaces[_follows_visible(data, spaces)]
+
+
+def _can_be_joined(words: pa.Array) -> np.ndarray:
+    """Whether a word would be cut from its neighbours again, wherever it stands."""
+    data, offsets = flat_bytes(words)
+    data = np.append(data, np.uint8(0))
+    starts_with_space = (data[offsets[:-1]] == SPACE) & (np.diff(offsets) > 0)
+    return starts_with_space & _follows_visible(data, offsets[1:])
+
+
+def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space."""
+    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    may_be_wide = (second_last == TWO_BYTE_SPACE_LEAD) | np.isin(third_last, THREE_BYTE_SPACE_LEADS)
+    return (last > SPACE) & ~may_be_wide
