@@ -21,6 +21,8 @@ from parcelcast.operators.partitioning import (
 ROWS_PER_SALT = 1_000
 # The hottest keys get more salts than there are partitions, so that their pieces land evenly.
 SALTS_PER_PARTITION = 4
+# What a whole number takes in a broadcast hash table.
+BYTES_PER_KEY = 32
 
 
 def lookup(
@@ -49,6 +51,17 @@ def lookup(
     return select_columns(joined, columns)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``table`` less the rows that a small batch cannot match, so that they are not shuffled.
+
+    If the batch has too many whole-number keys to be broadcast, the table stays whole.
+    """
+    keys = rows.select(key).distinct()
+    if keys.count() * BYTES_PER_KEY > broadcast_limit(rows.sparkSession):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, hot: Mapping[Any, int], spread_by: str
 ) -> DataFrame:

@@ -115,7 +115,7 @@ class DeliveryStore:
         self._types = types
         self._required = required
         self._accepted, self._quarantine, self._headers, self._early = (
-            AppendTable(spark, f"{folder}/{name}")
+            AppendTable(spark, f"{folder}/{name}", "file_name")
             for name in ("accepted", "quarantine", "headers", "early_lines")
         )
 
@@ -129,9 +129,10 @@ class DeliveryStore:
             new_headers, body = header_lines(lines), body_lines(lines)
             self._headers.append_new(new_headers, ["file_name"])
             if self._early.loads():
-                released = self._early_lines(new_headers).where("headed").select(*body.columns)
-                body = body.union(released).distinct()
-            with cached(_with_layout(body, self._headers.read(), self._types)) as placed:
+                early = _with_headed(self._early.read_matching(new_headers), new_headers)
+                body = body.union(early.where("headed").select(*body.columns)).distinct()
+            headers = self._headers.read_matching(lines)
+            with cached(_with_layout(body, headers, self._types)) as placed:
                 headed = F.col("header_ok").isNotNull()
                 self._store(placed.where(headed))
                 self._early.append_new(placed.where(~headed).select(*body.columns), LINE_KEY)
@@ -145,13 +146,9 @@ class DeliveryStore:
         rejected = self._quarantine.read()
         if not self._early.loads():
             return rejected
-        waiting = self._early_lines(self._headers.read()).where(F.isnull("headed"))
+        waiting = _with_headed(self._early.read(), self._headers.read()).where(F.isnull("headed"))
         return rejected.union(waiting.select(*LINE_KEY, "line", F.lit(BAD_HEADER)))
 
-    def _early_lines(self, headers: DataFrame) -> DataFrame:
-        files = headers.select("file_name", F.lit(True).alias("headed"))
-        return lookup(self._early.read(), files, "file_name", spread_by="line_no")
-
     def _store(self, placed: DataFrame) -> None:
         ok = F.col("status") == OK
         judged = _judge(placed, self._types, self._required)
@@ -163,6 +160,11 @@ class DeliveryStore:
             map_concurrently(self._spark, lambda to: to[0].append_new(to[1], LINE_KEY), appends)
 
 
+def _with_headed(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    files = headers.select("file_name", F.lit(True).alias("headed"))
+    return lookup(lines, files, "file_name", spread_by="line_no")
+
+
 def _with_layout(body: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Tell each line if its header is usable, how wide it is, and where each column stands."""
     header, declared = F.col("header"), array_literal(types)

@@ -32,14 +32,14 @@ def start_run_upserts(
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        seen = AppendTable(batch.sparkSession, f"{folder}/entries")
-        runs = AppendTable(batch.sparkSession, f"{folder}/runs")
+        seen = AppendTable(batch.sparkSession, f"{folder}/entries", RUN)
+        runs = AppendTable(batch.sparkSession, f"{folder}/runs", RUN)
         followed = F.when(F.col("setting").isin(*settings), F.col("setting_value"))
         with cached(batch.withColumn("setting_value", followed).distinct()) as arrived:
             seen.append_new(arrived, [RUN, "seq"], number)
         changed = _summarize(seen.read_load(number), settings)
         if runs.loads():
-            known = runs.read_current(RUN).join(changed, RUN, "left_semi")
+            known = runs.read_current(changed)
             changed = _merge(changed.unionByName(known), settings)
         runs.append(changed, number)
 
@@ -48,7 +48,7 @@ def start_run_upserts(
 
 def current_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored row of each run."""
-    runs = AppendTable(spark, f"{folder}/runs").read_current(RUN)
+    runs = AppendTable(spark, f"{folder}/runs", RUN).read_current()
     settings = [name for name in runs.columns if name not in (RUN, *COUNTERS)]
     return runs.withColumns({name: F.col(name).setting_value for name in settings})
 

@@ -10,7 +10,7 @@ from parcelcast.functions.dates import month_index, sale_day
 from parcelcast.functions.numeric import mean_absolute_error
 from parcelcast.jobs.linear_models import fit_measure_model
 from parcelcast.ml.stage import StageModel, load_stage
-from parcelcast.operators.joins import lookup
+from parcelcast.operators.joins import lookup, narrowed_to
 from parcelcast.schema import CITY, LABEL, MEASURES, PARCEL, PREDICTION, SALE, SALE_TYPES
 from parcelcast.sources.appends import AppendTable
 from parcelcast.sources.tables import Tables
@@ -33,7 +33,8 @@ def start_scoring(
     """Score each sale from its row in the static table ``parcels``, and append it."""
 
     def store(batch: DataFrame, number: int) -> None:
-        scored = model.transform(lookup(batch, parcels, PARCEL, spread_by=SALE))
+        sold = narrowed_to(parcels, batch, PARCEL)
+        scored = model.transform(lookup(batch, sold, PARCEL, spread_by=SALE))
         table = scored_sales(batch.sparkSession, folder)
         table.append(scored.select(*SALE_TYPES, CITY, PREDICTION), number)
 
