@@ -12,6 +12,7 @@ from parcelcast.functions.literals import quoted
 from parcelcast.functions.text import parse_as
 from parcelcast.operators.columns import nan_to_null, require_columns, select_columns, stack
 from parcelcast.operators.joins import lookup
+from parcelcast.operators.ordering import with_running_weight
 from parcelcast.operators.partitioning import use_all_cores
 from parcelcast.schema import LABEL, PARCEL, SALE, YEARS
 from parcelcast.storage import Location, materialize
@@ -135,9 +136,9 @@ class Tables:
     def _load_csv(self, name: str, path: str, declared: Mapping[str, str]) -> DataFrame:
         """Parse CSV input once, as jobs scan a table many times and for few of its columns."""
         rows = read_csv(self.spark, path, declared)
+        require_columns(rows, [column for column in declared if column != SALE], name)
         if SALE in declared and SALE not in rows.columns:
-            rows = rows.select(F.monotonically_increasing_id().alias(SALE), "*")
-        require_columns(rows, declared, name)
+            rows = _numbered(rows, SALE)
         return materialize(rows, name)
 
 
@@ -164,6 +165,18 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     return typed.toDF(*names.values())
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number scanned rows from 0 by file name and position, however the files are split."""
+    split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    columns = {"_split": split, "_row": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(columns), "csv-rows")
+    sizes = placed.groupBy("_split").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    splits = with_running_weight(materialize(sizes, "csv-splits"), [], "_split", F.col("_n"))
+    number = F.col("weight_before") + F.col("_row") - F.col("_first")
+    joined = lookup(placed, materialize(splits, "csv-starts"), "_split", spread_by="_row")
+    return select_columns(joined.withColumn(name, number), [name, *rows.columns])
+
+
 def _whole_number(name: str, kind: str) -> Column:
     """Tools without nullable integers write 6037 as 6037.0 in a column that has gaps."""
     text = F.col(quoted(name))

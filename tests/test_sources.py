@@ -15,7 +15,7 @@ from parcelcast.sources.exports import export, export_csv, export_forecast
 from parcelcast.sources.run_log import RunLog, column_for_setting
 from parcelcast.sources.tables import Tables, read_csv
 from parcelcast.storage import Location, checkpointed, materialize
-from tests.support import assert_same_rows, read_table, run_sql, tuples
+from tests.support import assert_same_rows, read_table, run_sql, session_settings, tuples
 
 
 def test_csv_inputs_equal_their_tables(spark, small, tmp_path):
@@ -38,6 +38,18 @@ def test_csv_sales_are_numbered_and_the_template_renamed(spark, tmp_path):
     assert tuples(tables.wanted_parcels()) == [(7,)]
 
 
+def test_csv_sales_are_numbered_by_file_and_position_under_any_split_size(spark, tmp_path):
+    folder = tmp_path / "transactions_2016.csv"
+    folder.mkdir()
+    for name, parcels in {"a": range(7), "b": range(7, 300), "c": range(300, 340)}.items():
+        lines = ["parcelid,logerror,transactiondate", *(f"{n},0.5,2016-01-01" for n in parcels)]
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    for split_size in ("1k", "128m"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            sales = Tables(spark, str(tmp_path)).sales(2016)
+        assert tuples(sales.select("txn_id", "parcelid")) == [(n, n) for n in range(340)]
+
+
 def test_undeclared_csv_columns_are_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,size\n007,1.5\n")
     rows = read_csv(spark, str(tmp_path / "a.csv"), {"code": "string"})
@@ -97,7 +109,7 @@ def test_a_stopped_write_publishes_and_replaces_nothing(spark, tmp_path):
 
 
 def test_repeated_appends_add_nothing(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
+    table = AppendTable(spark, str(tmp_path), "id")
     assert table.append(spark.range(2), 5) and not table.append(spark.range(9), 5)
     for _ in range(2):
         table.append_new(spark.range(1, 4), ["id"])
@@ -138,10 +150,13 @@ def test_the_run_log_widens_once_and_is_exported(spark, odd, tmp_path):
     assert_same_rows(exported.toArrow(), stored.replace("", None).toArrow())
 
 
-def test_settings_beyond_the_width_of_a_table_are_kept_as_rows(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr("parcelcast.sources.run_log.MAX_COLUMNS", 23)
-    appended = runs.run_log_append(spark, odd, output=str(tmp_path))
-    assert_same_rows(appended.toArrow(), run_sql(runs_sql.RUN_LOG_APPEND, odd))
+def test_every_new_setting_gets_a_column_in_the_log_and_its_export(spark, small, tmp_path):
     log = RunLog(spark, f"{tmp_path}/run_log")
-    assert column_for_setting("Model") in log.read().columns
-    assert tuples(log.further_settings()) == [(-2, "a b.`c`", "odd name"), (-2, "run_id", "3")]
+    log.start_from(Tables(spark, small).read("run_log"))
+    entries = spark.range(320).selectExpr(
+        "-1L AS run_id", "id AS seq", "concat('new_', id) AS setting", "string(id) AS setting_value"
+    )
+    log.append_entries(entries)
+    for rows in (log.read(), spark.read.csv(log.export(str(tmp_path)), header=True, escape='"')):
+        run = rows.where("run_id = -1").first()
+        assert [run[f"new_{number}"] for number in range(320)] == list(map(str, range(320)))
