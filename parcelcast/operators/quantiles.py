@@ -55,17 +55,9 @@ class _Bracket:
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's exact median: the mean of the two middle values, or None without values."""
-    middles = column_middles(rows, columns)
-    return {name: middles[name].midpoint if name in middles else None for name in columns}
-
-
-def column_middles(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
-) -> dict[str, Crossing]:
-    """The middle values of the columns that have any. A ``rank_error`` spares the last passes."""
     values = by_series(rows, columns).withColumn("weight", F.lit(1))
-    found = find_crossings(values, lambda _, total: total / 2, rank_error)
-    return {columns[series]: crossing for series, crossing in found.items()}
+    found = find_crossings(values, lambda _, total: total / 2)
+    return {name: found[n].midpoint if n in found else None for n, name in enumerate(columns)}
 
 
 def weighted_medians(
@@ -96,13 +88,12 @@ def values_at_ranks(
 
 
 def find_crossings(
-    values: DataFrame, target_of: Callable[[int, Number], Number], tolerance: float = 0.0
+    values: DataFrame, target_of: Callable[[int, Number], Number]
 ) -> dict[int, Crossing]:
     """Find where each series meets its target weight, ``target_of(series, total weight)``.
 
     ``values`` has a small integer ``series``, a long or double ``value`` and a ``weight``. A
-    series without weight, or with a target of 0, has no crossing. The target may be missed by
-    the share ``tolerance`` of the total weight.
+    series without weight, or with a target of 0, has no crossing.
     """
     values = values.where(F.col("value").isNotNull() & (F.col("weight") > 0))
     histograms = _histograms(values, F.lit(0))
@@ -111,7 +102,7 @@ def find_crossings(
     found: dict[int, Crossing] = {}
     while True:
         steps = {
-            series: _narrow(histograms[series], target, totals[series], tolerance)
+            series: _narrow(histograms[series], target, totals[series])
             for series, target in targets.items()
             if target > 0
         }
@@ -123,16 +114,14 @@ def find_crossings(
         histograms = _zoom(values, brackets)
 
 
-def _narrow(
-    histogram: Histogram, target: Number, total: Number, tolerance: float
-) -> Crossing | _Bracket:
+def _narrow(histogram: Histogram, target: Number, total: Number) -> Crossing | _Bracket:
     running = np.cumsum(histogram["weight"])
     last = len(running) - 1
     index = min(int(np.searchsorted(running, target)), last)
     low, high = histogram["low"][index].item(), histogram["high"][index].item()
     if running[index] <= target:
         return Crossing(high, histogram["low"][index + 1].item() if index < last else high, total)
-    if low == high or histogram["weight"][index] <= tolerance * total:
+    if low == high:
         return Crossing(low, low, total)
     return _Bracket(low, high, target - running[index - 1].item() if index else target)
 

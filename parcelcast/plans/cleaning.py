@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,8 @@ from parcelcast.operators.columns import (
     roles_of,
     stack,
 )
-from parcelcast.operators.quantiles import column_medians, column_middles
-from parcelcast.operators.statistics import column_modes, column_moments
+from parcelcast.operators.quantiles import column_medians
+from parcelcast.operators.statistics import approx_median, column_modes, column_moments
 from parcelcast.schema import (
     ATTRIBUTES,
     FLAGS,
@@ -132,13 +130,16 @@ def approx_column_medians(
     """An estimate of each numeric attribute's median in both snapshots, within a rank error."""
     tables = Tables(spark, data_dir)
 
-    def estimates(year: int) -> list[tuple]:
-        middles = column_middles(tables.snapshot(year), NUMERIC_ATTRIBUTES, rank_error)
-        found = {name: (middle.total_weight, middle.reaching) for name, middle in middles.items()}
-        return [(year, name, *found.get(name, (0, None))) for name in NUMERIC_ATTRIBUTES]
-
-    return small_table(
-        spark,
-        itertools.chain.from_iterable(map_concurrently(spark, estimates, YEARS)),
-        "snapshot_year int, column_name string, n_values bigint, median_value double",
-    )
+    def estimates(year: int) -> DataFrame:
+        summaries = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(name).alias("n_values"),
+                approx_median(F.col(name).cast("double"), rank_error).alias("median_value"),
+            )
+            for name in NUMERIC_ATTRIBUTES
+        ]
+        row = tables.snapshot(year).agg(F.array(*summaries).alias("summaries"))
+        return row.select(F.lit(year).alias("snapshot_year"), F.inline("summaries"))
+
+    return stack(map(estimates, YEARS))
