@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.dates import month_flag, on_or_after, sale_day
 from parcelcast.functions.numeric import strictly_between
-from parcelcast.operators.sampling import DEFAULT_SEED, Stratum, contiguous_part, split
+from parcelcast.operators.sampling import (
+    DEFAULT_SEED,
+    Stratum,
+    contiguous_part,
+    oversample,
+    split,
+    undersample,
+)
 from parcelcast.schema import FORECAST_MONTHS, LABEL, SALE
 
 # The labels that each outlier rule keeps lie strictly between these bounds.
 TRIM_RULES = {"range": (-0.4, 0.419), "absolute": (-0.4, 0.4)}
+OutlierRule = str | Sequence[float]
 # The first day of the first year's late holdout. Later years start theirs on the same day.
 FIRST_CUTOFF = date(2016, 9, 15)
 # The shares that train: of the sales in the forecast months, and of all others.
@@ -24,15 +32,15 @@ TRAIN_SHARES = (0.5, 0.8)
 LEADING_SHARE = Fraction(20_000, 90_275)
 
 
-def is_inlier(rule: str) -> Column:
-    """Whether the named outlier rule keeps a sale; null for an unlabelled one."""
-    if rule not in TRIM_RULES:
+def is_inlier(rule: OutlierRule) -> Column:
+    """Whether a named rule, or a lower and an upper bound, keeps a sale; null without a label."""
+    if isinstance(rule, str) and rule not in TRIM_RULES:
         raise ValueError(f"unknown outlier rule {rule!r}; choose from {list(TRIM_RULES)}")
-    return strictly_between(F.col(LABEL), TRIM_RULES[rule])
+    return strictly_between(F.col(LABEL), TRIM_RULES[rule] if isinstance(rule, str) else rule)
 
 
-def without_outliers(sales: DataFrame, rule: str = "range") -> DataFrame:
-    """The labelled sales that the named outlier rule keeps."""
+def without_outliers(sales: DataFrame, rule: OutlierRule = "range") -> DataFrame:
+    """The labelled sales that the outlier rule keeps."""
     return sales.where(is_inlier(rule))
 
 
@@ -59,6 +67,31 @@ def split_by_month(
     return split(sales, SALE, month_strata(months, shares), seed)
 
 
+def with_split_name(train: DataFrame, valid: DataFrame) -> DataFrame:
+    """Both parts in one table, told apart by ``split_name``."""
+    train, valid = (
+        part.withColumn("split_name", F.lit(name))
+        for name, part in (("train", train), ("valid", valid))
+    )
+    return train.unionByName(valid)
+
+
+def rebalance(
+    sales: DataFrame,
+    months: Sequence[int],
+    oversample_rate: float | None,
+    keep_share: float | None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Double a share of the sales in ``months``, and keep only a share of all others."""
+    in_months = month_flag(sale_day(), months) == 1
+    if keep_share is not None:
+        sales = undersample(sales, SALE, in_months, keep_share, seed)
+    if oversample_rate is not None:
+        sales = oversample(sales, SALE, in_months, oversample_rate, seed)
+    return sales
+
+
 def split_by_position(
     sales: DataFrame, leading_share: Fraction | float = LEADING_SHARE
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions.flags import indicator
@@ -17,6 +17,8 @@ from parcelcast.ml.stage import Setting, StageEstimator, StageModel
 from parcelcast.operators.columns import numeric_columns, require_columns, select_columns, stack
 from parcelcast.operators.joins import lookup
 from parcelcast.operators.ordering import with_running_weight
+from parcelcast.schema import LABEL
+from parcelcast.session import cached
 from parcelcast.storage import materialize
 
 # What a code and its place in a broadcast hash table take, besides the text.
@@ -161,50 +163,70 @@ class FixedOneHot(StageModel):
 class DummyEncoder(StageEstimator):
     """Learns the levels of categorical features, to give each level an indicator of its own."""
 
-    max_levels = Setting(100, "the most levels that a feature may have")
-    pool_rare = Setting(False, "pool the levels beyond the most frequent, instead of stopping")
+    max_levels = Setting(100, "a feature with more levels than this stops the fit")
 
     def _fit(self, rows: DataFrame) -> Dummies:
         columns, limit = self._inputs(rows), self["max_levels"]
-        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "text_value")
-        counts = _texts(rows, columns, None).dropna().groupBy("column_name", "text_value").count()
-        ranked = counts.withColumn("rank", F.row_number().over(by_frequency))
-        levels, pooled = {name: [] for name in columns}, []
-        for row in ranked.where(F.col("rank") <= limit + 1).collect():
-            if row.rank > limit:
-                pooled.append(row.column_name)
-            else:
-                levels[row.column_name].append(row.text_value)
-        if pooled and not self["pool_rare"]:
-            raise ValueError(f"{sorted(pooled)} have more than {limit} levels")
-        levels = {name: sorted(texts) for name, texts in levels.items()}
-        return Dummies(input_cols=columns, levels=levels, pooled=sorted(pooled))
+        distinct = _texts(rows, columns, None).dropna().distinct()
+        levels = _by_column(distinct.head(limit * len(columns) + 1), columns)
+        if wide := [name for name, texts in levels.items() if len(texts) > limit]:
+            raise ValueError(f"{wide} have more than {limit} levels")
+        return Dummies(input_cols=columns, levels=levels, n_levels=sum(map(len, levels.values())))
+
+
+class BestDummyEncoder(StageEstimator):
+    """Scores the indicator of every level, however rare, and builds only the ``k`` best.
+
+    An indicator's squared correlation with the label follows from its level's count and label sum.
+    Selecting up to ``k`` features afterwards gives what it would give with all indicators built.
+    """
+
+    k = Setting(10, "the number of indicators to build")
+    label_col = Setting(LABEL, "the column to follow")
+
+    def _fit(self, rows: DataFrame) -> Dummies:
+        columns, label = self._inputs(rows), self["label_col"]
+        labelled = rows.dropna(subset=label)
+        n_rows, mean = labelled.agg(F.count("*"), F.avg(label)).first()
+        n = F.count("*").cast("double")
+        score = F.try_divide(F.sum(F.col(label) - mean) ** 2, n * (n_rows - n)).alias("score")
+        key = ("column_name", "text_value")
+        levels = _texts(labelled, columns, None, label).dropna().groupBy(*key).agg(score)
+        with cached(levels):
+            n_levels = levels.count()
+            best = levels.orderBy(F.desc_nulls_last("score"), *key).select(*key).head(self["k"])
+        return Dummies(input_cols=columns, levels=_by_column(best, columns), n_levels=n_levels)
 
 
 class Dummies(StageModel):
-    """Replaces each feature by indicators ``<feature>_<level>``. A null gives all zeros.
+    """Replaces each feature by indicators ``<feature>_<level>``.
 
-    A pooled feature also gets ``other_<feature>``, for the levels without their own indicator.
+    A null, or a level without an indicator, gives all zeros.
     """
 
-    levels = Setting(None, "the levels of each feature, as text")
-    pooled = Setting((), "the features that have further levels")
+    levels = Setting(None, "the levels of each feature that have an indicator, as text")
+    n_levels = Setting(None, "the number of levels in the training rows")
+
+    @property
+    def indicated(self) -> list[tuple[str, str]]:
+        """The feature and the level of each output column."""
+        return [(name, text) for name, texts in self["levels"].items() for text in texts]
 
     @property
     def output_cols(self) -> list[str]:
-        own = [f"{name}_{text}" for name, texts in self["levels"].items() for text in texts]
-        names = own + [f"other_{name}" for name in self["pooled"]]
+        names = [f"{name}_{text}" for name, text in self.indicated]
         # Column names ignore case, so levels such as Y and y are told apart by their place.
         uses = Counter(name.lower() for name in names)
         return [name if uses[name.lower()] == 1 else f"{name}_{n}" for n, name in enumerate(names)]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        levels = self["levels"]
         texts = {name: _as_text(rows, name, None) for name in self._inputs(rows)}
-        conditions = [texts[name] == text for name in levels for text in levels[name]]
-        conditions += [~texts[name].isin(levels[name]) for name in self["pooled"]]
-        indicators = zip(self.output_cols, map(indicator, conditions), strict=True)
-        return rows.withColumns(dict(indicators))
+        indicators = (indicator(texts[name] == text) for name, text in self.indicated)
+        return rows.withColumns(dict(zip(self.output_cols, indicators, strict=True)))
+
+
+def _by_column(levels: Sequence[tuple[str, str]], columns: Sequence[str]) -> dict[str, list[str]]:
+    return {name: sorted(text for column, text in levels if column == name) for name in columns}
 
 
 def _as_text(rows: DataFrame, name: str, null_text: str | None) -> Column:
@@ -214,6 +236,8 @@ def _as_text(rows: DataFrame, name: str, null_text: str | None) -> Column:
     return F.coalesce(value.cast("string"), F.lit(null_text))
 
 
-def _texts(rows: DataFrame, columns: Sequence[str], null_text: str | None) -> DataFrame:
-    texts = rows.select(*(_as_text(rows, name, null_text).alias(name) for name in columns))
-    return texts.unpivot([], None, "column_name", "text_value")
+def _texts(
+    rows: DataFrame, columns: Sequence[str], null_text: str | None, *keep: str
+) -> DataFrame:
+    texts = rows.select(*keep, *(_as_text(rows, name, null_text).alias(name) for name in columns))
+    return texts.unpivot(list(keep), None, "column_name", "text_value")

@@ -45,9 +45,9 @@ class TreeSum:
         model = self._model.setFeaturesCol(features).setPredictionCol(output)
         return DataFrame(model.transform(rows._jdf), rows.sparkSession)
 
-    def staged_errors(self, rows: DataFrame, features: str) -> list[float]:
-        """The MAE against ``label`` of the first tree, the first two and so on."""
-        model = self._model.setFeaturesCol(features)
+    def staged_errors(self, rows: DataFrame) -> list[float]:
+        """The MAE of the first tree, the first two and so on, on ``features`` and a ``label``."""
+        model = self._model.setFeaturesCol("features")
         return list(model.evaluateEachIteration(rows._jdf, "absolute"))
 
     def save(self, path: str) -> None:

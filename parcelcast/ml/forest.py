@@ -45,7 +45,7 @@ class TreeRegressor(Regressor):
 
     @contextmanager
     def _arranged(self, rows: DataFrame, validates: Column) -> Iterator[tuple[DataFrame, Edges]]:
-        """Give the labelled rows as ``label``, ``validates`` and binned ``features``, and the edges.
+        """Give the labelled rows (``label``, ``validates``, binned ``features``) and the edges.
 
         Spark draws row samples by position, so rows are spread by their key and then sorted. A fit
         then depends neither on how the input was stored nor on the cluster, and a repeated task

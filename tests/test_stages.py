@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.features.regional import RegionalFeatures
 from parcelcast.features.steps import fit_feature_chain
-from parcelcast.ml.encode import DummyEncoder, EqualWidthBinner, LabelEncoder
+from parcelcast.ml.encode import BestDummyEncoder, DummyEncoder, EqualWidthBinner, LabelEncoder
 from parcelcast.ml.expand import PolynomialTerms, PrincipalComponents
 from parcelcast.ml.groups import GroupSummary
 from parcelcast.ml.impute import Imputer, Standardizer
@@ -84,15 +84,24 @@ def test_constant_and_empty_columns_have_no_edges(gappy):
         assert [row.bin for row in binned.collect()] == bins
 
 
-def test_dummies_pool_rare_levels_only_on_request(gappy):
+def test_dummies_stop_at_too_many_levels(gappy):
     encoder = DummyEncoder(input_cols=["text"])
     assert fit_transform(encoder, gappy) == [(0, 1, 0), (0, 0, 0), (1, 0, 0), (1, 0, 0), (0, 0, 1)]
-    pooled = fit_transform(encoder.with_settings(max_levels=1, pool_rare=True), gappy)
-    assert pooled == [(0, 1), (0, 0), (1, 0), (1, 0), (0, 1)]
     with pytest.raises(ValueError, match="more than 2 levels"):
         encoder.with_settings(max_levels=2).fit(gappy)
 
 
+def test_the_best_dummies_are_those_that_selection_among_all_would_keep(spark):
+    rows = spark.range(400).selectExpr(
+        "int(sqrt(id)) AS region", "id % 3 = 0 AS flag", "1 AS same", "sin(id * id) AS logerror"
+    )
+    columns = ["region", "flag", "same"]
+    among_all = FeaturePipeline([("all", DummyEncoder()), ("best", SelectKBest(k=4))])
+    best = BestDummyEncoder(input_cols=columns, k=4).fit(rows)
+    assert best.output_cols == among_all.with_settings(input_cols=columns).fit(rows).output_cols
+    assert best["n_levels"] == 20 + 2 + 1
+
+
 def test_levels_that_differ_in_case_get_an_indicator_each(spark):
     rows = small_table(spark, [(1, "Y"), (2, "y")], "id int, flag string")
     assert fit_transform(DummyEncoder(input_cols=["flag"]), rows) == [(1, 0), (0, 1)]

@@ -37,7 +37,8 @@ def tree_by_hand(x, residuals, depth, leaf_size=20):
     splits = [column <= edge for column in x.T for edge in np.unique(column)]
     splits = [left for left in splits if min(left.sum(), (~left).sum()) >= leaf_size]
     if depth and splits:
-        best = min(splits, key=lambda left: sum(residuals[s].var() * s.sum() for s in (left, ~left)))
+        losses = [sum(residuals[on].var() * on.sum() for on in (left, ~left)) for left in splits]
+        best = splits[np.argmin(losses)]
         for side in (best, ~best):
             fitted[side] = tree_by_hand(x[side], residuals[side], depth - 1)
     return fitted
@@ -103,7 +104,8 @@ def test_early_stopping_keeps_the_best_trees_and_no_validation_label(rows):
     marked = rows.selectExpr("*", "index >= 100 AS late")
     booster = BoostedTrees(input_cols=FEATURES, rounds=16, rate=0.5, depth=6, leaf_size=1)
     whole = booster.fit(marked.where("NOT late"))
-    stopped = booster.with_settings(validation_col="late", patience=2, checkpoint_rounds=4).fit(marked)
+    stopping = booster.with_settings(validation_col="late", patience=2, checkpoint_rounds=4)
+    stopped = stopping.fit(marked)
     assert stopped["rounds"] == best_round(whole.error_curve(marked.where("late"))[1:], 2) < 16
     shortened = whole.with_settings(rounds=stopped["rounds"])
     np.testing.assert_allclose(predictions(stopped, rows), predictions(shortened, rows))
