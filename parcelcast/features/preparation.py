@@ -30,6 +30,7 @@ from parcelcast.operators.columns import (
     map_columns,
     numeric_columns,
 )
+from parcelcast.operators.joins import lookup
 from parcelcast.schema import (
     ATTRIBUTES,
     DOUBLE_ATTRIBUTES,
@@ -46,6 +47,18 @@ from parcelcast.sources.tables import Tables
 SENTINEL = -1
 CALENDAR_INPUTS = ("transactiondate_quarter", "transactiondate_year", "transactiondate_month")
 UNUSED_BY_BINNED_MODEL = ("fireplacecnt", "fireplaceflag", *TEXT_CODES)
+BINNED_ATTRIBUTES = tuple(name for name in ATTRIBUTES if name not in UNUSED_BY_BINNED_MODEL)
+
+
+def with_match_flag(tables: Tables, sales: DataFrame) -> DataFrame:
+    """The sales with their parcel's first-year attributes, and ``matched`` if it is known."""
+    parcels = tables.snapshot(2016, ATTRIBUTES).withColumn("matched", F.lit(True))
+    return lookup(sales, parcels, PARCEL).fillna(False, "matched")
+
+
+def with_linear_inputs(tables: Tables, sales: DataFrame) -> DataFrame:
+    """The sales with those first-year attributes that the linear model reads."""
+    return tables.with_attributes(sales, 2016, linear_attributes(tables.snapshot(2016)))
 
 
 def labelled_measures(tables: Tables, year: int = 2016) -> DataFrame:
@@ -78,6 +91,11 @@ def add_calendar_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(CALENDAR_INPUTS, parts, strict=True)))
 
 
+def linear_attributes(snapshot: DataFrame) -> list[str]:
+    """A snapshot's attributes of a numeric type."""
+    return numeric_columns(snapshot, exclude=[PARCEL])
+
+
 def linear_preparation(snapshot: DataFrame) -> FeaturePipeline:
     """Every attribute of a numeric type and the calendar numbers, with -1 for gaps."""
     return FeaturePipeline(
@@ -85,15 +103,15 @@ def linear_preparation(snapshot: DataFrame) -> FeaturePipeline:
             ("calendar", FunctionStage(add_calendar_inputs, adds=CALENDAR_INPUTS)),
             ("fill", FunctionStage(fill_constant, value=SENTINEL)),
         ],
-        input_cols=numeric_columns(snapshot, exclude=[PARCEL]),
+        input_cols=linear_attributes(snapshot),
     )
 
 
-def median_preparation() -> FeaturePipeline:
+def median_preparation(derived: bool = True) -> FeaturePipeline:
     """32-bit features with training medians for gaps, for the binned boosted model.
 
     Once fitted, ``output_cols`` names the features, ``stages["fill"]`` holds the medians and
-    ``stages["derive"].stages["bin"]`` the bin edges.
+    ``stages["derive"].stages["bin"]`` the bin edges of the ``derived`` area and tax features.
     """
 
     def used(columns: Sequence[str]) -> list[str]:
@@ -104,7 +122,7 @@ def median_preparation() -> FeaturePipeline:
             ("narrow_inputs", FunctionStage(float32_columns, columns=used(DOUBLE_ATTRIBUTES))),
             ("fill", Imputer(strategy="median")),
             ("flags", FunctionStage(flags_as_numbers, columns=used(FLAGS), adds=used(FLAGS))),
-            ("derive", area_tax_step()),
+            *_derivation(derived),
             ("narrow_features", FunctionStage(float32_columns)),
         ],
         input_cols=used(NUMERIC_ATTRIBUTES),
@@ -121,7 +139,9 @@ def snapshot_codes(snapshot: DataFrame) -> CodeBook:
     return LabelEncoder(input_cols=ATTRIBUTES).fit(snapshot).with_settings(input_cols=None)
 
 
-def fit_sentinel_preparation(snapshot: DataFrame, sales: DataFrame) -> FeaturePipelineModel:
+def fit_sentinel_preparation(
+    snapshot: DataFrame, sales: DataFrame, derived: bool = True
+) -> FeaturePipelineModel:
     """Features with -1 for gaps and codes for texts, for the depth-limited boosted models.
 
     Codes are learned from the whole snapshot, and the tax bins from the parcels that were sold.
@@ -129,13 +149,25 @@ def fit_sentinel_preparation(snapshot: DataFrame, sales: DataFrame) -> FeaturePi
     sold = snapshot.join(sales.select(PARCEL).distinct(), PARCEL, "left_semi")
     stages = [
         ("fill", sentinel_fill()),
-        ("derive", area_tax_step()),
+        *_derivation(derived),
         ("codes", snapshot_codes(snapshot)),
     ]
     return FeaturePipeline(stages, input_cols=ATTRIBUTES).fit(sold)
 
 
+def sentinel_training_rows(
+    tables: Tables, sales: DataFrame, preparation: FeaturePipelineModel
+) -> DataFrame:
+    """The sales' features. Those of unknown parcels have nothing to fill or code, and stay null."""
+    masked = (f"if(matched, {name}, NULL) AS {name}" for name in preparation.output_cols)
+    return preparation.transform(with_match_flag(tables, sales)).selectExpr(SALE, LABEL, *masked)
+
+
 def expansion(component_counts: Sequence[int] = (5, 10)) -> FeatureUnion:
     """All terms up to degree two, beside the leading principal components."""
     projections = [(f"pca{n}", PrincipalComponents(components=n)) for n in component_counts]
     return FeatureUnion([("poly", PolynomialTerms()), *projections])
+
+
+def _derivation(wanted: bool) -> list[tuple[str, FeaturePipeline]]:
+    return [("derive", area_tax_step())] if wanted else []

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelcast.features.holdouts import is_inlier, without_outliers
 from parcelcast.features.preparation import (
+    BINNED_ATTRIBUTES,
     CALENDAR_INPUTS,
     fit_sentinel_preparation,
     linear_preparation,
     median_preparation,
+    sentinel_training_rows,
+    with_match_flag,
 )
 from parcelcast.features.steps import add_age_at_sale
 from parcelcast.features.two_years import two_year_sales
@@ -19,7 +22,7 @@ from parcelcast.ml.pipeline import FeaturePipelineModel
 from parcelcast.ml.vectors import assemble
 from parcelcast.operators.compare import report_shape
 from parcelcast.operators.forecasts import PERIOD, expand_periods
-from parcelcast.operators.joins import lookup, overlay
+from parcelcast.operators.joins import overlay
 from parcelcast.schema import ASSESSED_TAXES, ATTRIBUTES, DATE, LABEL, PARCEL, SALE, SALE_TYPES
 from parcelcast.sources.tables import Tables
 
@@ -27,7 +30,7 @@ from parcelcast.sources.tables import Tables
 def join_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first year's sales with their parcel's attributes; ``matched`` if the parcel is known."""
     tables = Tables(spark, data_dir)
-    return _with_match_flag(tables, tables.sales(2016)).select(*SALE_TYPES, "matched", *ATTRIBUTES)
+    return with_match_flag(tables, tables.sales(2016)).select(*SALE_TYPES, "matched", *ATTRIBUTES)
 
 
 def snapshot_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,7 @@ def linear_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_median_preparation(tables: Tables) -> tuple[FeaturePipelineModel, DataFrame]:
     """The learned feature names, medians and bin edges, and the sales they were learned from."""
-    sales = tables.stored_with_attributes(tables.labelled_sales(2016), 2016)
+    sales = tables.stored_with_attributes(tables.labelled_sales(2016), 2016, BINNED_ATTRIBUTES)
     return median_preparation().fit(sales), sales
 
 
@@ -91,9 +94,7 @@ def prepare_sentinel_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = tables.sales(2016)
     kept = without_outliers(sales)
     preparation = fit_sentinel_preparation(tables.snapshot(2016), kept)
-    prepared = preparation.transform(_with_match_flag(tables, kept)).selectExpr(
-        SALE, LABEL, *(f"if(matched, {name}, NULL) AS {name}" for name in preparation.output_cols)
-    )
+    prepared = sentinel_training_rows(tables, kept, preparation)
     kept_label = F.when(is_inlier("range"), F.col(LABEL))
     n_all, n_kept, mean = sales.agg(F.count("*"), F.count(kept_label), F.avg(kept_label)).first()
     report_shape(prepared, "before trimming", n_all)
@@ -109,11 +110,6 @@ def prepare_sentinel_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matrix(preparation, snapshot, [PARCEL], as_vectors=False)
 
 
-def _with_match_flag(tables: Tables, sales: DataFrame) -> DataFrame:
-    parcels = tables.snapshot(2016, ATTRIBUTES).withColumn("matched", F.lit(True))
-    return lookup(sales, parcels, PARCEL).fillna(False, "matched")
-
-
 def _matrix(
     preparation: FeaturePipelineModel, rows: DataFrame, keep: list[str], as_vectors: bool
 ) -> DataFrame:

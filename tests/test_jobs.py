@@ -6,6 +6,8 @@ suite quick. The error bounds are those that the full settings have to meet.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -20,13 +22,17 @@ from parcelcast.jobs import (
     tuned,
     two_years,
 )
-from parcelcast.jobs.common import hand_in
-from parcelcast.schema import ATTRIBUTES, PERIOD_COLUMNS, TAX_COLUMNS
+from parcelcast.jobs.common import PRESETS, boosted, hand_in
+from parcelcast.ml.boosting import BoostedTrees
+from parcelcast.ml.search import combinations_of
+from parcelcast.plans.datasets import prepare_sentinel_encoded
+from parcelcast.schema import ASSESSED_TAXES, ATTRIBUTES, MEASURES, PERIOD_COLUMNS, TAX_COLUMNS
 from parcelcast.sources.run_log import RunLog
 from parcelcast.sources.tables import Tables
 from tests.support import frame, labelled_frame, read_forecast, read_table, tuples
 
 SHORT = {"rounds": 12, "rate": 0.25}
+BRIEF = {"rounds": 2, "rate": 0.5, "depth": 3, "leaf_size": 20}
 
 
 @pytest.fixture
@@ -59,10 +65,66 @@ def checked_forecast(result, folder, decimals):
     return forecast
 
 
-def with_labels_changed(tables, folder, chosen):
-    label = F.when(chosen, F.col("logerror") + 0.01).otherwise(F.col("logerror"))
-    sales = tables.sales(2016).withColumn("logerror", label)
-    return Tables(tables.spark, folder, {"transactions_2016": sales})
+def with_labels_changed(tables, folder, chosen, year=2016, by=0.01):
+    label = F.when(chosen, F.col("logerror") + by).otherwise(F.col("logerror"))
+    sales = tables.sales(year).withColumn("logerror", label)
+    return Tables(tables.spark, folder, {f"transactions_{year}": sales})
+
+
+@pytest.mark.parametrize(
+    ("preset", "rounds", "rate", "depth", "row_share"),
+    [
+        ("binned", 430, 0.0021, 9, 0.85),
+        ("depth5", 500, 0.037, 5, 0.8),
+        ("depth6", 300, 0.033, 6, 0.8),
+        ("two_year", 2930, 0.0025, 5, 0.95),
+        ("early_stopped", 2857, 0.007, 7, 0.6),
+        ("standard", 100, 0.1, 4, 1.0),
+    ],
+)
+def test_each_preset_reaches_the_learner(spark, small, preset, rounds, rate, depth, row_share):
+    tables = Tables(spark, small)
+    booster = boosted(preset, {"rounds": 1}, input_cols=MEASURES)
+    model = booster.fit(tables.with_attributes(tables.sales(2016), 2016, MEASURES))
+    [tree] = model.ensemble
+    assert (PRESETS[preset]["rounds"], model["weight"]) == (rounds, rate)
+    assert tree.depth() <= booster.depth_in_effect == depth
+    assert booster["row_share"] == row_share
+
+
+@pytest.mark.parametrize(
+    ("job", "settings"),
+    [
+        (tree_models.run_fit_random_forest, {"forest": {"depth": 3}}),
+        (tree_models.run_fit_boosted_binned, {"boosting": BRIEF}),
+        (tree_models.run_fit_boosted_depthwise, {"depth5": BRIEF, "depth6": BRIEF}),
+    ],
+)
+def test_later_labels_change_no_prediction(spark, small, job, settings):
+    tables = Tables(spark, small)
+    changed = with_labels_changed(tables, small, F.col("txn_id") % 2 == 0, year=2017, by=0.2)
+    first, second = (frame(job(one, **settings).table, "txn_id") for one in (tables, changed))
+    assert first.prediction.nunique() > 1 and first.prediction.equals(second.prediction)
+    assert not first.logerror.equals(second.logerror)
+
+
+def test_the_depthwise_models_train_on_the_sentinel_encoded_rows(spark, odd, monkeypatch):
+    seen = []
+
+    def note_and_fit(booster, rows, fit=BoostedTrees._fit):
+        seen.append(tuples(rows.select("txn_id", "logerror", *booster["input_cols"])))
+        return fit(booster, rows)
+
+    monkeypatch.setattr(BoostedTrees, "_fit", note_and_fit)
+    none, tables = dict.fromkeys(["depth5", "depth6"], {"rounds": 0}), Tables(spark, odd)
+    tree_models.run_fit_boosted_depthwise(tables, **none)
+    expected = tuples(prepare_sentinel_encoded(spark, odd).drop("y_mean"))
+    assert seen == [expected, expected] and any(set(row[2:]) == {None} for row in expected)
+
+    sales = tables.sales(2016)
+    tree_models.fit_depthwise_models(tables, sales, **none, derived=False, outliers=(0.0, 0.05))
+    assert {len(row) for row in seen[-1]} == {2 + len(ATTRIBUTES)}
+    assert [row[0] for row in seen[-1]] == [row[0] for row in expected if 0 < row[1] < 0.05]
 
 
 def test_random_forest(spark, medium, relative_error):
@@ -108,9 +170,9 @@ def test_blended_forecast(spark, tables, medium, relative_error, tmp_path):
 
 
 def test_blended_forecast_with_all_options_on_odd_rows(spark, odd, tmp_path):
-    one_batch = dict.fromkeys(["binned", "depth5", "depth6"], {"rounds": 3})
+    few = dict.fromkeys(["binned", "depth5", "depth6"], {"rounds": 3})
     options = {"lasso": True, "train_shares": (0.5, 0.8), "oversample_rate": 0.1, "keep_share": 0.8}
-    result = blended.run_blended_forecast(Tables(spark, odd), str(tmp_path), **one_batch, **options)
+    result = blended.run_blended_forecast(Tables(spark, odd), str(tmp_path), **few, **options)
     parcels = read_table(odd, "properties_2016").to_pandas()
     forecast = checked_forecast(result, odd, 4).merge(parcels, "left", "parcelid")
     blank = forecast[forecast[list(ATTRIBUTES)].isna().all(axis=1)]
@@ -118,6 +180,35 @@ def test_blended_forecast_with_all_options_on_odd_rows(spark, odd, tmp_path):
     assert result.metrics["valid_mae"] > 0
 
 
+def test_blend_holdout_error(tables, medium, relative_error):
+    short = dict.fromkeys(["binned", "depth5", "depth6"], {"rounds": 5, "rate": 0.4})
+    result = blended.run_blend_holdout_error(tables, **short)
+    table, errors = frame(result.table), frame(result.side_tables["errors"])
+    assert len(table) == 2 * len(labelled_frame(medium, 2016)) and table.notna().all().all()
+    copies = table.groupby(["rebalanced", "split_name"]).copies.agg(set)
+    assert list(copies) == [{1}, {0}, {0, 1, 2}, {0}]
+    for options in errors.itertuples():
+        valid = table[(table.rebalanced == options.rebalanced) & (table.split_name == "valid")]
+        mae = (valid.logerror - valid[f"blend_{options.linear_model}"]).abs().mean()
+        np.testing.assert_allclose([options.mae, *valid[f"mae_{options.linear_model}"]], mae)
+        assert relative_error(valid, f"blend_{options.linear_model}") < 0.8
+    assert len(errors) == 4 and list(errors.index[errors.is_best]) == [errors.mae.idxmin()]
+    for _, fit in table.groupby("rebalanced"):
+        residuals = fit.logerror - (fit.blend_ols - fit.tree_part) / 0.055
+        assert np.average(residuals, weights=fit.copies) == pytest.approx(0, abs=1e-8)
+
+
+def test_the_older_snapshot_reaches_the_two_year_forecast_only_by_its_taxes(spark, small, tmp_path):
+    tables = Tables(spark, small)
+    others = [name for name in ATTRIBUTES if name not in ASSESSED_TAXES]
+    blanked = tables.snapshot(2016).withColumns({name: F.nullif(name, name) for name in others})
+    first, second = (
+        tuples(two_years.run_two_year_forecast(one, str(tmp_path), boosting=BRIEF).table)
+        for one in (tables, Tables(spark, small, {"properties_2016": blanked}))
+    )
+    assert first == second and len({row[1] for row in first}) > 1
+
+
 def test_two_year_forecast(tables, medium, relative_error, tmp_path):
     settings = {"rounds": 200, "rate": 0.01, "leaves": 16}
     result = two_years.run_two_year_forecast(tables, str(tmp_path), boosting=settings)
@@ -202,7 +293,7 @@ def test_tuned_forecast_is_logged_only_when_it_is_done(
 
     monkeypatch.setattr(tuned, "hand_in", stop)
     with pytest.raises(InterruptedError):
-        tuned.run_tuned_boost_forecast(tables, str(tmp_path), grid={"rounds": (1,)}, rounds=1)
+        tuned.run_tuned_boost_forecast(tables, str(tmp_path), grid=None, rounds=1)
     assert tuples(log.read()) == before
 
 
@@ -212,7 +303,7 @@ def test_neither_validation_labels_nor_row_order_change_the_tuned_forecast(spark
     changed = with_labels_changed(tables, small, F.col("txn_id").isin(validating))
     reordered = changed.sales(2016).repartition(3, "parcelid")
     changed = Tables(spark, small, {"transactions_2016": reordered})
-    settings = {"grid": {"rounds": (5,), "row_share": (0.25, 0.75)}, "rounds": 10}
+    settings = {"grid": {"rounds": (5,), "depth": (4,), "row_share": (0.25, 0.75)}, "rounds": 10}
     first = tuned.run_tuned_boost_forecast(tables, str(tmp_path), **settings)
     second = tuned.run_tuned_boost_forecast(changed, str(tmp_path), **settings)
     assert tuples(first.table.drop("valid_mae")) == tuples(second.table.drop("valid_mae"))
@@ -220,11 +311,28 @@ def test_neither_validation_labels_nor_row_order_change_the_tuned_forecast(spark
     assert RunLog(spark, second.paths["run_log"]).read().where("is_new").count() == 2
 
 
-def test_boosted_grid_search_scores_every_combination(tables):
-    grid = {"rate": (0.1,), "rounds": (3, 10), "depth": (10, 4), "leaves": (20, 30)}
+def test_a_run_without_a_search_logs_no_search_times(spark, small, tmp_path):
+    result = tuned.run_tuned_boost_forecast(
+        Tables(spark, small), str(tmp_path), grid=None, boosting={"depth": 10}, rounds=2
+    )
+    run = RunLog(spark, result.paths["run_log"]).read().where("is_new").first()
+    assert (run.grid_search, run.starttimegrid, run.timeelapsedgrid) == (False, None, None)
+    assert run.paramsused == "depth = 4" and run.starttime
+
+
+def test_the_routine_grid_pairs_all_values_of_any_two_settings():
+    candidates = combinations_of(tuned.ROUTINE_GRID)
+    for first, second in itertools.combinations(tuned.FULL_GRID, 2):
+        assert len({(one[first], one[second]) for one in candidates}) == 9
+
+
+def test_boosted_grid_search_scores_each_candidate_as_its_own_fit_would(spark, small):
+    tables, grid = Tables(spark, small), {"rounds": (1, 3), "depth": (10, 4), "leaf_size": (5,)}
     scores = frame(tuned.run_boosted_grid_search(tables, grid=grid).table)
-    assert len(scores) == 8 and list(scores.groupby("rounds").cv_r2.nunique()) == [1, 1]
-    assert list(scores.index[scores.is_best]) == [scores.cv_r2.idxmax()] == [4]
+    assert scores.cv_r2.nunique() == 4 and list(scores.depth_in_effect) == [10, 4, 10, 4]
+    assert list(scores.index[scores.is_best]) == [scores.cv_r2.idxmax()]
+    alone = tuned.run_boosted_grid_search(tables, grid=grid | {"rounds": (1,)})
+    np.testing.assert_allclose(frame(alone.table).cv_r2, scores.cv_r2[:2])
 
 
 def test_impute_select_boost(spark, tables, medium, relative_error):
@@ -235,11 +343,26 @@ def test_impute_select_boost(spark, tables, medium, relative_error):
     assert again.prediction.equals(sales.prediction) and not again.logerror.equals(sales.logerror)
 
 
-def test_three_branch_boost(tables, relative_error):
+def test_three_branch_boost(tables, medium, relative_error):
     result = searches.run_three_branch_boost(tables)
     offered = result.models["boosted"].stages["select"]["input_cols"]
     assert {name.split("__")[0] for name in offered} == {"measures", "ids", "taxes"}
-    assert relative_error(frame(result.table)) < 0.9
+    sales = frame(result.table)
+    assert len(sales) == len(labelled_frame(medium, 2016))
+    assert len(set(sales.selected[0].split(","))) == 10
+    assert relative_error(sales[sales.split_name == "valid"]) < 0.85
+
+
+def test_a_rare_region_with_a_planted_effect_is_selected(tables, medium):
+    sales = labelled_frame(medium, 2016)
+    train = sales[sales.txn_id.isin(frame(split_by_month(tables.labelled_sales(2016))[0]).txn_id)]
+    rare = train.regionidzip.value_counts().idxmin()
+    planted = F.col("txn_id").isin(train.txn_id[train.regionidzip == rare].tolist())
+    changed = with_labels_changed(tables, medium, planted, by=5.0)
+    row = searches.run_three_branch_boost(changed, boosting={"rounds": 0}).table.first()
+    assert f"regionidzip={int(rare)}" in row.selected.split(",")
+    ids = [name for name, kind in tables.snapshot(2016).dtypes[1:] if kind == "bigint"]
+    assert row.n_indicators == train[ids].fillna(0).nunique().sum() + 3 * 2
 
 
 @pytest.mark.parametrize(
