@@ -18,7 +18,7 @@ from parcelcast.llm.arrays import binary_column, flat_bytes, list_column, offset
 # Columns of ids are binary, with each id as a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 CALL_BYTES = 4 << 10
 MEMO_BYTES = 64 << 20
 
@@ -64,6 +64,8 @@ class WordEncoder:
         for batch in batches:
             for some in text_slices(batch["text"], BATCH_BYTES):
                 yield batch[some], *self.encode(batch["text"][some], end_id)
+                # Arrow would hold on to the memory of every earlier copy of the growing memo.
+                pa.default_memory_pool().release_unused()
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
