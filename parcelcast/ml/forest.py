@@ -36,7 +36,7 @@ class TreeRegressor(Regressor):
 
     depth = Setting(None, "the most splits from root to leaf")
     leaf_size = Setting(20, "the fewest training rows in a leaf")
-    bins = Setting(255, "the most bins per feature")
+    bins = Setting(100, "the most bins per feature; beyond 100, every tree takes a larger sample")
     bin_sample = Setting(20_000, "the most training rows from which the bin edges are taken")
     feature_share = Setting(1.0, "the share of the features that is open to each split")
     seed = Setting(42, "the seed of all random draws")

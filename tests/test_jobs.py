@@ -135,8 +135,9 @@ def test_random_forest(spark, medium, relative_error):
     assert relative_error(sales) < 1
 
 
-def test_binned_model(spark, medium, relative_error):
-    assert relative_error(frame(tree_models.fit_boosted_binned(spark, medium))) < 0.9
+def test_binned_model(tables, relative_error):
+    result = tree_models.run_fit_boosted_binned(tables, boosting={"rounds": 10, "rate": 0.09})
+    assert relative_error(frame(result.table)) < 0.9
 
 
 def test_depthwise_models(tables, relative_error):
@@ -209,13 +210,14 @@ def test_the_older_snapshot_reaches_the_two_year_forecast_only_by_its_taxes(spar
     assert first == second and len({row[1] for row in first}) > 1
 
 
-def test_two_year_forecast(tables, medium, relative_error, tmp_path):
-    settings = {"rounds": 200, "rate": 0.01, "leaves": 16}
+def test_two_year_forecast(tables, medium, relative_error, tmp_path, monkeypatch):
+    monkeypatch.setattr(two_years, "REPORT_EVERY", 5)
+    settings = {"rounds": 10, "rate": 0.2, "leaves": 16}
     result = two_years.run_two_year_forecast(tables, str(tmp_path), boosting=settings)
     forecast = checked_forecast(result, medium, 5)
     assert forecast.m201710.equals(forecast.m201711) and forecast.m201710.equals(forecast.m201712)
     assert relative_error(later_sales(forecast, medium), "m201710") < 0.8
-    assert list(result.metrics["train_mae_by_round"]) == [200]
+    assert list(result.metrics["train_mae_by_round"]) == [5, 10]
     assert len(result.models["two_year"].stages["boost"]["input_cols"]) == 44 + 9 + 1
 
 
@@ -335,11 +337,11 @@ def test_boosted_grid_search_scores_each_candidate_as_its_own_fit_would(spark, s
     np.testing.assert_allclose(frame(alone.table).cv_r2, scores.cv_r2[:2])
 
 
-def test_impute_select_boost(spark, tables, medium, relative_error):
-    sales = frame(searches.impute_select_boost(spark, medium), "txn_id")
+def test_impute_select_boost(tables, medium, relative_error):
+    sales = frame(searches.run_impute_select_boost(tables, boosting=SHORT).table, "txn_id")
     assert relative_error(sales) < 0.9 and len(sales.selected[0].split(",")) == 5
     changed = with_labels_changed(tables, medium, F.col("txn_id") <= int(sales.txn_id.max()))
-    again = frame(searches.run_impute_select_boost(changed).table, "txn_id")
+    again = frame(searches.run_impute_select_boost(changed, boosting=SHORT).table, "txn_id")
     assert again.prediction.equals(sales.prediction) and not again.logerror.equals(sales.logerror)
 
 
