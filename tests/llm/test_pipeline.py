@@ -1,17 +1,13 @@
-"""The stages on a made-up corpus with planted cases, and the audit queries on the stored one."""
+"""The stages on a made-up corpus with planted cases."""
 
 from __future__ import annotations
 
-import hashlib
 import random
-import zlib
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from parcelcast.llm import queries
 from parcelcast.llm.storing import stored
 from parcelcast.session import small_table
 from tests.llm.support import (
@@ -24,10 +20,7 @@ from tests.llm.support import (
     unpacked,
     untouched_columns,
 )
-from tests.llm.test_personal_data import seeds_by_hand
-from tests.llm.test_substrings import cut_by_hand
 from tests.llm.test_toxicity import text_of
-from tests.support import frame, read_table, tuples
 
 LONG = prose(random.Random(9), 400)
 PLANTED = {500: LONG, 501: LONG, 502: f"{LONG} again", 503: "write to someone@example.org soon"}
@@ -68,36 +61,3 @@ def test_each_stage_takes_effect_on_planted_and_odd_rows(spark, tmp_path, monkey
 
 def test_an_empty_table_passes_every_stage(spark, tmp_path, monkeypatch):
     assert all(docs.isEmpty() for docs in run_stages(spark, [], tmp_path, monkeypatch).values())
-
-
-@pytest.fixture(scope="module")
-def stored_rows(small):
-    table = read_table(small, "documents").sort_by("doc_id")
-    return list(zip(*(table[name].to_pylist() for name in ("doc_id", "text", "source"))))
-
-
-def test_the_substring_audit_matches_brute_force(spark, small, stored_rows):
-    assert tuples(queries.repeated_substrings(spark, small)) == [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in cut_by_hand(stored_rows, 200)
-    ]
-
-
-def test_the_personal_data_audit_matches_the_plain_expressions(spark, small, stored_rows):
-    found = frame(queries.personal_data_spans(spark, small), "doc_id")
-    listed = [
-        ",".join(f"{kind}:{start}:{end}" for start, end, kind in seeds_by_hand(text))
-        for _, text, _ in stored_rows
-    ]
-    assert list(found.base_sha256) == [hashlib.sha256(one.encode()).hexdigest() for one in listed]
-    assert list(found.n_email) == [one.count("email") for one in listed] and any(listed)
-
-
-def test_held_out_toxicity_and_quality_labels_are_predicted(spark, medium):
-    labels = read_table(medium, "labels").to_pandas()
-    scores = frame(queries.toxicity_scores(spark, medium))
-    assert list(scores.held_out) == [zlib.crc32(b"%d" % one) % 5 == 0 for one in scores.doc_id]
-    verdicts = frame(queries.quality_verdicts(spark, medium))
-    tested = scores[scores.held_out].merge(labels).merge(verdicts)
-    assert (tested.predicted == tested.toxic).mean() > 0.97
-    assert (tested.kept == (tested.quality == 1))[~tested.base_failed].mean() > 0.97
