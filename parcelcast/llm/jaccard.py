@@ -5,9 +5,9 @@ The join is the grouped prefix join of Bouros, Ge and Mamoulis ("Spatio-textual
 Sets with the same prefix and size form a group. Pairs of groups are filtered by their prefixes,
 sizes and positions, and only then expanded to their members and verified.
 
-A thousand near copies have half a million links, of which a thousand connect them. So each group
-is first tried against the most promising group of each of its shingles, and each member against
-its group's leader. The full join then only has to look at pairs that are not connected yet.
+A thousand near copies have half a million links, of which a thousand connect them. So each set is
+first tried against the leaders of its own group and of the most promising group at each of its
+prefix shingles. The full join then only has to look at pairs that are not connected yet.
 """
 
 from __future__ import annotations
@@ -160,7 +160,8 @@ def _connect(sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
     groups = sets.join(members.where(leads).select("node", "leader"), "node")
     postings = store(_postings(groups, similarity))
 
-    likely = members.where(~leads).select("node", "leader").union(_best_group_pairs(postings))
+    promising = members.join(_best_group_pairs(postings), "leader").select("node", "other_leader")
+    likely = promising.union(members.where(~leads).select("node", "leader"))
     stars = spanning_stars(store(_verified(likely, sets, similarity)), store)
 
     rooted = store(with_root(members, stars))
@@ -202,8 +203,7 @@ def _best_group_pairs(postings: DataFrame) -> DataFrame:
     pairs = lookup(postings, best, "shingle").where(
         (F.col("leader") != F.col("best.leader")) & _in_reach(F.col("best"))
     )
-    ends = ("leader", "best.leader")
-    return pairs.select(F.greatest(*ends), F.least(*ends)).distinct()
+    return pairs.select("leader", F.col("best.leader").alias("other_leader")).distinct()
 
 
 def _contested_postings(postings: DataFrame, rooted: DataFrame, store: Store) -> DataFrame:
@@ -244,39 +244,48 @@ def _open_group_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
     other = F.col("other")
     once = other["in_largest"] | (F.col("root") < other["root"])
     met_before = (F.col("before") == other["before"]).eqNullSafe(True)
-    differing = sum(
-        F.bit_count(always[word].bitwiseAND(F.bitwise_not(ever[word])))
-        for always, ever in [(F.col("always"), other["ever"]), (other["always"], F.col("ever"))]
-        for word in range(PARITY_WORDS)
-    )
-    most_overlap = F.shiftright(F.col("n_shared") + other["n_shared"] - differing, 1)
-    may_link = _suffices(most_overlap, F.col("size") + other["size"], similarity)
+    needed = _least_overlap("size + other.size", similarity)
     others = entries.select("shingle", F.struct(*entries.columns).alias("other"))
+    differing = _bits_only_in("always", "other.ever") + _bits_only_in("other.always", "ever")
     return (
         entries.where(~F.col("in_largest"))
         .join(others, "shingle")
-        .where(once & ~met_before & _in_reach(other) & may_link)
-        .select("leader", "root", "other.leader", "other.root")
-        .toDF("leader", "root", "other_leader", "other_root")
+        .withColumn("may_differ", F.col("n_shared") + other["n_shared"] - 2 * needed)
+        .where(once & ~met_before & _in_reach(other) & (differing <= F.col("may_differ")))
+        .select("leader", "root", "other.leader", "other.root", "may_differ")
+        .toDF("leader", "root", "other_leader", "other_root", "may_differ")
         .distinct()
     )
 
 
 def _member_pairs(group_pairs: DataFrame, rooted: DataFrame) -> DataFrame:
-    others = rooted.select("node", "leader", "root").toDF("parent", "other_leader", "other_root")
-    expanded = group_pairs.join(rooted, ["leader", "root"])
-    return expanded.join(others, ["other_leader", "other_root"]).select("node", "parent")
+    """The pairs of the groups' members whose own parities are close enough."""
+    own = rooted.select("node", "leader", "root", "parity")
+    others = own.toDF("parent", "other_leader", "other_root", "other_parity")
+    differing = _bits_only_in("parity", "other_parity") + _bits_only_in("other_parity", "parity")
+    return (
+        group_pairs.join(own, ["leader", "root"])
+        .join(others, ["other_leader", "other_root"])
+        .where(differing <= F.col("may_differ"))
+        .select("node", "parent")
+    )
+
+
+def _bits_only_in(bits: str, others: str) -> Column:
+    return sum(F.expr(f"bit_count({bits}[{at}] & ~{others}[{at}])") for at in range(PARITY_WORDS))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs of nodes whose sets are similar enough."""
     own = sets.select("node", "size", "shared")
     others = own.toDF("parent", "other_size", "other_shared")
-    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    links = _suffices(overlap, F.col("size") + F.col("other_size"), similarity)
+    overlap = F.size(F.array_intersect("shared", "other_shared"))
+    links = overlap >= _least_overlap("size + other_size", similarity)
     joined = pairs.toDF("node", "parent").join(own, "node").join(others, "parent")
     return joined.where(links).select("node", "parent")
 
 
-def _suffices(overlap: Column, both_sizes: Column, similarity: Fraction) -> Column:
-    return overlap * similarity.denominator >= (both_sizes - overlap) * similarity.numerator
+def _least_overlap(both_sizes: str, similarity: Fraction) -> Column:
+    """The fewest shared shingles with which two sets of this summed size are similar."""
+    both = similarity.numerator + similarity.denominator
+    return F.expr(f"(({both_sizes}) * {similarity.numerator} + {both - 1}) div {both}")
