@@ -42,11 +42,13 @@ def attach(
     ``keys`` maps the columns that make ``results`` unique to their expressions over a document.
     """
     keys = keys or identity()
-    names = {key: private_name(key) for key in keys}
+    own, theirs = ({key: private_name(key) for key in keys} for _ in range(2))
     replaced = [name for name in results.columns if name not in keys]
-    matches = [value.eqNullSafe(F.col(names[key])) for key, value in keys.items()]
-    joined = documents.drop(*replaced).join(results.withColumnsRenamed(names), matches, "left")
-    return joined.drop(*names.values())
+    # With the keys worked out before the join, a text that nobody selects is not shuffled.
+    keyed = documents.withColumns({own[key]: value for key, value in keys.items()}).drop(*replaced)
+    matches = [F.col(own[key]).eqNullSafe(F.col(theirs[key])) for key in keys]
+    joined = keyed.join(results.withColumnsRenamed(theirs), matches, "left")
+    return joined.drop(*own.values(), *theirs.values())
 
 
 def labelled_texts(
