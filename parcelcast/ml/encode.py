@@ -75,12 +75,12 @@ class CodeBook(StageModel):
         columns, sizes = rows.columns, self["book_bytes"]
         require_columns(rows, sizes)
         texts = {name: _as_text(rows, name, self["null_text"]) for name in sizes}
-        rows = rows.withColumns(texts)
+        rows = uncoded = rows.withColumns(texts)
         for name in texts:
             codes = self.book.where(F.col("column_name") == name).select(
                 F.col("text_value").alias(name), F.col("code").alias(f"_{name}")
             )
-            rows = lookup(rows, codes, name, table_bytes=sizes[name])
+            rows = lookup(rows, codes, name, table_bytes=sizes[name], probe=uncoded)
         coded = rows.withColumns({name: F.col(f"_{name}") for name in texts})
         return select_columns(coded, columns)
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions.literals import quoted
@@ -32,6 +32,7 @@ def lookup(
     *,
     spread_by: str | None = None,
     table_bytes: int | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Append to each row the columns of the ``table`` row with its key, or nulls if there is none.
 
@@ -39,12 +40,15 @@ def lookup(
     the caller has measured it. Otherwise both sides are shuffled, and the rows of hot keys and
     of the null key are spread over all tasks by a hash of ``spread_by``. That column should
     tell rows apart, and is the first one by default.
+
+    Hot keys are looked for in ``probe``, by default the rows themselves. In a chain of lookups,
+    pass the rows before the first, so that no probe runs the earlier joins.
     """
     columns = [*rows.columns, *(name for name in table.columns if name != key)]
     size = estimated_bytes(table) if table_bytes is None else table_bytes
     if size <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(table), key, "left")
-    elif hot := hot_keys(rows, key):
+    elif hot := hot_keys(rows if probe is None else probe, key):
         joined = _salted_join(rows, table, key, hot, spread_by or rows.columns[0])
     else:
         joined = rows.join(table, key, "left")
@@ -62,19 +66,28 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi")
 
 
+def salt_count(spark: SparkSession, key: str, hot: Mapping[Any, int]) -> Column:
+    """The number of pieces for each row's key, given the rows of the hot ones; 1 for any other."""
+    known = [value for value in hot if value is not None]
+    if not known:
+        return F.lit(1)
+    most = _most_salts(spark)
+    sizes = [min(most, math.ceil(hot[value] / ROWS_PER_SALT)) for value in known]
+    place = F.array_position(F.lit(known), F.col(key)).cast("int")
+    return F.when(F.col(key).isin(known), F.element_at(F.lit(sizes), place)).otherwise(1)
+
+
+def _most_salts(spark: SparkSession) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(spark)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, hot: Mapping[Any, int], spread_by: str
 ) -> DataFrame:
     """Cut each hot key into pieces by its size, and give every piece a copy of its table row."""
-    most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    known = [value for value in hot if value is not None]
-    sizes = [min(most_salts, math.ceil(hot[value] / ROWS_PER_SALT)) for value in known]
-    salts = F.lit(1)
-    if known:
-        place = F.array_position(F.lit(known), F.col(key)).cast("int")
-        salts = F.when(F.col(key).isin(known), F.element_at(F.lit(sizes), place)).otherwise(salts)
+    salts = salt_count(rows.sparkSession, key, hot)
     # A null key matches nothing, so its rows need no copies to go anywhere.
-    row_salts = F.when(F.col(key).isNull(), most_salts).otherwise(salts)
+    row_salts = F.when(F.col(key).isNull(), _most_salts(rows.sparkSession)).otherwise(salts)
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(quoted(spread_by)), row_salts).cast("int"))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.join(table, [key, "_salt"], "left")
