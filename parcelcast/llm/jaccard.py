@@ -8,6 +8,7 @@ sizes and positions, and only then expanded to their members and verified.
 A thousand near copies have half a million links, of which a thousand connect them. So each set is
 first tried against the leaders of its own group and of the most promising group at each of its
 prefix shingles. The full join then only has to look at pairs that are not connected yet.
+A large group, its leader and its prefix shingles are hot keys, so every join on them is salted.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from parcelcast.llm.arrays import list_column, offsets_of, run_offsets, sums_bet
 from parcelcast.llm.blocks import BLOCK_BYTES, Blocks
 from parcelcast.llm.components import spanning_stars, with_root
 from parcelcast.llm.documents import IDENTITY, identity, private_name
+from parcelcast.llm.grid_join import grid_join
 from parcelcast.llm.storing import Store, scratch_tables, stored
 from parcelcast.llm.words import shingle_hashes, split_words, words_left
 from parcelcast.operators.joins import lookup
@@ -160,13 +162,17 @@ def _connect(sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
     groups = sets.join(members.where(leads).select("node", "leader"), "node")
     postings = store(_postings(groups, similarity))
 
-    promising = members.join(_best_group_pairs(postings), "leader").select("node", "other_leader")
-    likely = promising.union(members.where(~leads).select("node", "leader"))
+    best_pairs = store(_best_group_pairs(postings))
+    promising = grid_join(members, best_pairs, "leader", ("node", "other_leader"))
+    followers = members.where(~leads).select("node", "leader")
+    likely = store(promising.select("node", "other_leader").union(followers))
     stars = spanning_stars(store(_verified(likely, sets, similarity)), store)
 
     rooted = store(with_root(members, stars))
     entries = store(_contested_postings(postings, rooted, store))
-    remaining = store(_member_pairs(_open_group_pairs(entries, similarity), rooted))
+    if (group_pairs := store(_open_group_pairs(entries, similarity))).isEmpty():
+        return stars
+    remaining = store(_member_pairs(group_pairs, rooted, store))
     if remaining.isEmpty() or (links := store(_verified(remaining, sets, similarity))).isEmpty():
         return stars
     return spanning_stars(stars.union(links), store)
@@ -211,7 +217,14 @@ def _contested_postings(postings: DataFrame, rooted: DataFrame, store: Store) ->
 
     ``always`` and ``ever`` are the parity bits that all and any of those members have.
     """
-    classed = postings.join(rooted.select("leader", "root").distinct(), "leader")
+    words = [F.col("parity")[word] for word in range(PARITY_WORDS)]
+    parities = store(
+        rooted.groupBy("leader", "root").agg(
+            F.array(*map(F.bit_and, words)).alias("always"),
+            F.array(*map(F.bit_or, words)).alias("ever"),
+        )
+    )
+    classed = grid_join(postings, parities.select("leader", "root"), "leader", ("shingle", "root"))
     extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
     contested = (
         classed.groupBy("shingle", "root")
@@ -221,11 +234,6 @@ def _contested_postings(postings: DataFrame, rooted: DataFrame, store: Store) ->
         .where(F.col("classes") > 1)
         .select("shingle", F.struct("size", "reach", "top.root").alias("all"))
     )
-    words = [F.col("parity")[word] for word in range(PARITY_WORDS)]
-    parities = rooted.groupBy("leader", "root").agg(
-        F.array(*map(F.bit_and, words)).alias("always"),
-        F.array(*map(F.bit_or, words)).alias("ever"),
-    )
     return (
         lookup(classed, store(contested), "shingle")
         .where(_in_reach(F.col("all")))
@@ -246,10 +254,10 @@ def _open_group_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
     met_before = (F.col("before") == other["before"]).eqNullSafe(True)
     needed = _least_overlap("size + other.size", similarity)
     others = entries.select("shingle", F.struct(*entries.columns).alias("other"))
+    own = entries.where(~F.col("in_largest")).withColumn("entry", F.struct("leader", "root"))
     differing = _bits_only_in("always", "other.ever") + _bits_only_in("other.always", "ever")
     return (
-        entries.where(~F.col("in_largest"))
-        .join(others, "shingle")
+        grid_join(own, others, "shingle", ("entry", "other"))
         .withColumn("may_differ", F.col("n_shared") + other["n_shared"] - 2 * needed)
         .where(once & ~met_before & _in_reach(other) & (differing <= F.col("may_differ")))
         .select("leader", "root", "other.leader", "other.root", "may_differ")
@@ -258,15 +266,19 @@ def _open_group_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _member_pairs(group_pairs: DataFrame, rooted: DataFrame) -> DataFrame:
+def _member_pairs(group_pairs: DataFrame, rooted: DataFrame, store: Store) -> DataFrame:
     """The pairs of the groups' members whose own parities are close enough."""
-    own = rooted.select("node", "leader", "root", "parity")
-    others = own.toDF("parent", "other_leader", "other_root", "other_parity")
+    own = rooted.select("node", "leader", F.col("root").alias("member_root"), "parity")
+    others = own.toDF("parent", "other_leader", "member_root", "other_parity")
+    halves = store(
+        grid_join(own, group_pairs, "leader", ("node", "other_leader"))
+        .where(F.col("member_root") == F.col("root"))
+        .select("node", "parity", "other_leader", "other_root", "may_differ")
+    )
     differing = _bits_only_in("parity", "other_parity") + _bits_only_in("other_parity", "parity")
     return (
-        group_pairs.join(own, ["leader", "root"])
-        .join(others, ["other_leader", "other_root"])
-        .where(differing <= F.col("may_differ"))
+        grid_join(halves, others, "other_leader", ("node", "parent"))
+        .where((F.col("member_root") == F.col("other_root")) & (differing <= F.col("may_differ")))
         .select("node", "parent")
     )
 
@@ -276,12 +288,14 @@ def _bits_only_in(bits: str, others: str) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of nodes whose sets are similar enough."""
+    """Those of the stored pairs of nodes whose sets are similar enough."""
+    pairs = pairs.toDF("node", "parent")
     own = sets.select("node", "size", "shared")
     others = own.toDF("parent", "other_size", "other_shared")
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     links = overlap >= _least_overlap("size + other_size", similarity)
-    joined = pairs.toDF("node", "parent").join(own, "node").join(others, "parent")
+    with_own = lookup(pairs, own, "node", spread_by="parent")
+    joined = lookup(with_own, others, "parent", spread_by="node", probe=pairs)
     return joined.where(links).select("node", "parent")
 
 

@@ -74,6 +74,16 @@ def test_sets_with_few_distinct_shingles_take_the_full_join(spark, as_if_large):
     assert classes(spark, rows, 1, 75) == classes_by_hand(rows, 1, 75)
 
 
+def test_hot_groups_whose_members_fall_into_many_classes(spark, as_if_large):
+    """Each group's members share their three rarest words, and differ in the frequent ones."""
+    draw, frequent = random.Random(6), [f"w{number}" for number in range(14)]
+    rare = [f"{group}1 {group}2 {group}3" for group in "abc" for _ in range(50)]
+    rows = numbered(" ".join([own, *draw.sample(frequent, 9)]) for own in rare)
+    expected = classes_by_hand(rows, 1, 80)
+    assert 3 < len({component for *_, component in expected}) < len(rows)
+    assert classes(spark, rows, 1, 80) == expected
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     def text(letter, n_words):
         return " ".join(f"{letter}{number}" for number in range(n_words))
