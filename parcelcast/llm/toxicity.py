@@ -7,6 +7,7 @@ that are clearly more frequent in toxic text have their own symbols, and the res
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from parcelcast.llm.arrays import binary_column, flat_bytes, owners, run_offsets, text_slices
 from parcelcast.llm.documents import labelled_texts, text_or_empty
 from parcelcast.llm.kneser_ney import OTHER, SYMBOL_BITS, KneserNey, fit_class_models, ngrams_of
-from parcelcast.llm.storing import scratch_tables
+from parcelcast.llm.storing import Store, scratch_tables
 from parcelcast.llm.words import Words, split_words
 
+logger = logging.getLogger(__name__)
+
 MAX_TERMS = (1 << SYMBOL_BITS) - OTHER - 1
-MAX_NGRAMS = 1_000_000
 # A term is a word, or its first letters and a hyphen. A word takes its most telling term.
 STEM_LETTERS = (6, 5, 4, 3)
 STEM_MARK = "-"
@@ -45,7 +47,7 @@ SEPARATED = np.array(
 class ToxicityModel:
     """Both language models and the logistic curve that turns a margin into a score.
 
-    Its size is bounded by ``MAX_TERMS`` and ``MAX_NGRAMS``.
+    Its size is bounded by ``MAX_TERMS`` and the ``max_ngrams`` of :func:`fit_toxicity`.
     """
 
     terms: pa.Array
@@ -81,30 +83,29 @@ def fit_toxicity(
     label_col: str = "toxic",
     *,
     max_examples: int = 500_000,
+    max_ngrams: int = 1_000_000,
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` ids that ``labels`` marks with 0 or 1.
 
+    The sample is halved, with a warning, while it has more than ``max_ngrams`` distinct trigrams or
+    ``MAX_TERMS`` terms. The model thus holds every count of its sample: Kneser-Ney smoothing rests
+    on the rare trigrams, so none is pruned.
+
     Null labels and ids are skipped, and equal texts count once, as toxic if any label says so.
     Without toxic examples, the model finds nothing toxic.
     """
-    if not 0 < discount < 1:
-        raise ValueError("the discount must lie between 0 and 1")
+    if not 0 < discount < 1 or min(max_examples, max_ngrams) < 1:
+        raise ValueError("the discount must lie between 0 and 1, and the bounds must be positive")
     with scratch_tables(documents.sparkSession, "toxicity") as store:
-        examples = store(labelled_texts(documents, labels, label_col, max_examples))
-        counted = examples.mapInArrow(_count_words, "key string, toxic long, ordinary long")
-        terms = _telling_terms(store(_added_up(counted)))
-
-        def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts, is_toxic in _labelled_slices(batches):
-                ngrams, offsets = _ngrams(texts, terms)
-                encoded = pa.array(ngrams).dictionary_encode()
-                codes = encoded.indices.to_numpy()
-                yield _class_counts(encoded.dictionary, codes, is_toxic[owners(offsets)])
-
-        counted = examples.mapInArrow(count_ngrams, "key long, toxic long, ordinary long")
-        frequent = _added_up(counted).orderBy((F.col("toxic") + F.col("ordinary")).desc(), "key")
-        ngrams, *counts = (column.to_numpy() for column in frequent.limit(MAX_NGRAMS).toArrow())
+        while True:
+            examples = store(labelled_texts(documents, labels, label_col, max_examples))
+            if counted := _count_sample(examples, max_ngrams, store):
+                break
+            max_examples = min(max_examples, examples.count()) // 2
+            logger.warning("the toxicity model is too large; trying %d examples", max_examples)
+        terms, table = counted
+        ngrams, *counts = (column.to_numpy() for column in table)
         model = ToxicityModel(terms, *fit_class_models(ngrams, counts, len(terms) + 1, discount))
         return _calibrated(model, examples)
 
@@ -143,6 +144,27 @@ def _labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Arr
             yield batch["text"][some], batch["label"][some].to_numpy(zero_copy_only=False)
 
 
+def _count_sample(
+    examples: DataFrame, max_ngrams: int, store: Store
+) -> tuple[pa.Array, pa.Table] | None:
+    """The examples' terms and each trigram's count per class, or None if there are too many."""
+    words = examples.mapInArrow(_count_words, "key string, toxic long, ordinary long")
+    terms = _telling_terms(store(_added_up(words)), MAX_TERMS + 1)
+    if len(terms) > MAX_TERMS:
+        return None
+
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, is_toxic in _labelled_slices(batches):
+            ngrams, offsets = _ngrams(texts, terms)
+            encoded = pa.array(ngrams).dictionary_encode()
+            codes = encoded.indices.to_numpy()
+            yield _class_counts(encoded.dictionary, codes, is_toxic[owners(offsets)])
+
+    counted = examples.mapInArrow(count_ngrams, "key long, toxic long, ordinary long")
+    table = _added_up(counted).limit(max_ngrams + 1).toArrow()
+    return (terms, table) if len(table) <= max_ngrams else None
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the texts of each class that hold a word."""
     for texts, is_toxic in _labelled_slices(batches):
@@ -161,7 +183,7 @@ def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("toxic", "ordinary")))
 
 
-def _telling_terms(words: DataFrame) -> pa.Array:
+def _telling_terms(words: DataFrame, limit: int) -> pa.Array:
     """The terms with a high toxic share even at the low end of its Wilson interval, best first."""
     all_toxic, all_ordinary = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not all_toxic:
@@ -176,7 +198,7 @@ def _telling_terms(words: DataFrame) -> pa.Array:
     spread = z * F.sqrt(F.try_divide(toxic * ordinary, toxic + ordinary) + z * z / 4)
     least_share = (toxic + z * z / 2 - spread) / (toxic + ordinary + z * z)
     telling = _added_up(terms).where(least_share >= needed).orderBy(least_share.desc(), "key")
-    return pa.array([row.key for row in telling.limit(MAX_TERMS).collect()], pa.string())
+    return pa.array([row.key for row in telling.limit(limit).collect()], pa.string())
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

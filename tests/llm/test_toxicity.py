@@ -75,6 +75,17 @@ def test_margins_are_per_word_cover_the_whole_text_and_reach_unseen_forms(model)
     assert repeated == pytest.approx(once, rel=0.1)
 
 
+def test_a_bounded_model_is_the_whole_model_of_a_smaller_sample(spark, caplog):
+    documents = corpus(spark, numbered(map(text_of, range(300))))
+    known = labels(spark, [(number, int(number % 5 == 0)) for number in range(300)])
+    half = fit_toxicity(documents, known, max_examples=150)
+    n_trigrams = len(np.union1d(half.toxic.levels[-1].ngrams, half.ordinary.levels[-1].ngrams))
+    bounded = fit_toxicity(documents, known, max_ngrams=n_trigrams)
+    assert "trying 150 examples" in caplog.text
+    texts = pa.array([text_of(number) for number in range(300, 320)])
+    np.testing.assert_allclose(bounded.margins(texts), half.margins(texts))
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     scored = score_toxicity(corpus(spark, odd_rows()), model)
     found = bag(scored, "doc_id", "score")
