@@ -17,10 +17,13 @@ import numpy as np
 Configuration = tuple[int, ...]
 
 PRICING_ROUNDS = 40
+ROUNDS_PER_ROUNDING = 5
 STEPS_PER_ROUND = 100
-# Uses must change a lot for prices that differ little. The product of both rates stays below 1.
-USE_RATE = 16.0
-PRICE_RATE = 0.05
+# Uses must change a lot for values that differ little.
+USE_RATE = 256.0
+MAX_EXPONENT = 30.0
+# A price stays positive, as the knapsack takes 0 for a length that nobody needs.
+PRICE_RANGE = (1e-9, 2.0)
 ENTERING_SHARE = 1e-3
 LEAVING_SHARE = 1e-5
 
@@ -37,7 +40,7 @@ def pack_histogram(demand: np.ndarray) -> Packing:
     if not demand.any():
         return Packing(Counter(), 0)
     uses, bound = solve_program(demand)
-    return Packing(round_uses(uses, demand), math.ceil(bound * (1 - 1e-12)))
+    return Packing(round_uses(uses, demand), _whole_bound(bound))
 
 
 def solve_program(demand: np.ndarray) -> tuple[dict[Configuration, float], float]:
@@ -46,19 +49,22 @@ def solve_program(demand: np.ndarray) -> tuple[dict[Configuration, float], float
     Both sides are updated multiplicatively: a length gets dearer while it is undercovered, and a
     configuration is used more while its pieces are worth more than a sequence. Between such steps
     a knapsack prices all configurations, and the best for each length enters if it is worth that
-    much. Best fit supplies the first ones.
+    much. Best fit supplies the first ones. The rounds end early once rounding meets the bound.
     """
     capacity = len(demand) - 1
     prices = np.arange(capacity + 1) / capacity * (demand > 0)
     uses = {pieces: float(n) for pieces, n in best_fit(Counter(), demand).items()}
     bound = float(prices @ demand)
-    for _ in range(PRICING_ROUNDS):
+    for number in range(1, PRICING_ROUNDS + 1):
         offers = best_configurations(prices)
         bound = max(bound, float(prices @ demand) / max(offers.values()))
         for pieces, value in offers.items():
             if value >= 1:
                 uses.setdefault(pieces, ENTERING_SHARE * _most_uses(pieces, demand))
         uses, prices = _reweigh(uses, prices, demand)
+        is_due = number % ROUNDS_PER_ROUNDING == 0
+        if is_due and round_uses(uses, demand).total() <= _whole_bound(bound):
+            break
     return uses, bound
 
 
@@ -118,6 +124,10 @@ def best_fit(sequences: Counter[Configuration], demand: np.ndarray) -> Counter[C
     return packed
 
 
+def _whole_bound(bound: float) -> int:
+    return math.ceil(bound * (1 - 1e-12))
+
+
 def _most_uses(pieces: Configuration, demand: np.ndarray) -> float:
     return min(demand[length] / n for length, n in Counter(pieces).items())
 
@@ -125,16 +135,24 @@ def _most_uses(pieces: Configuration, demand: np.ndarray) -> float:
 def _reweigh(
     uses: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray
 ) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Take multiplicative steps. Prices look one step ahead, which keeps them from circling."""
+    """Multiply each use by the exponential of its profit, at prices that keep the demand covered.
+
+    The prices are found by iterative scaling with momentum, always from the same uses. Were both
+    to move in every step, each would overshoot the other and the uses would grow without bound.
+    """
     entries = [(row, *item) for row, pieces in enumerate(uses) for item in Counter(pieces).items()]
-    rows, lengths, counts = np.array(entries).T
-    shares = counts / demand[lengths]
-    amounts = np.array(list(uses.values()))
-    covered = np.bincount(lengths, shares * amounts[rows], len(demand))
-    for _ in range(STEPS_PER_ROUND):
-        values = np.bincount(rows, counts * prices[lengths])
-        amounts *= np.exp(np.clip(USE_RATE * (values - 1), -1, 1))
-        before, covered = covered, np.bincount(lengths, shares * amounts[rows], len(demand))
-        prices = prices * np.exp(PRICE_RATE * np.clip(1 - 2 * covered + before, -1, 1))
+    rows, lengths, counts = map(np.array, zip(*entries))
+    shares, n_pieces = counts / demand[lengths], np.bincount(rows, counts)[rows]
+    start, ahead = np.array(list(uses.values())), prices
+    for step in range(STEPS_PER_ROUND):
+        profits = np.bincount(rows, counts * ahead[lengths]) - 1
+        amounts = start * np.exp(np.clip(USE_RATE * profits, -MAX_EXPONENT, MAX_EXPONENT))
+        parts = shares * amounts[rows]
+        covered = np.bincount(lengths, parts, len(demand)).clip(min=np.finfo(float).tiny)
+        # All pieces of a configuration move its profit, so each takes only its part of the step.
+        sharers = (np.bincount(lengths, parts * n_pieces, len(demand)) / covered).clip(min=1)
+        scaled = ahead - np.log(covered) / (USE_RATE * sharers)
+        before, prices = prices, scaled.clip(*PRICE_RANGE) * (demand > 0)
+        ahead = prices + step / (step + 3) * (prices - before)
     in_use = np.bincount(rows, shares) * amounts >= LEAVING_SHARE
     return {pieces: n for pieces, n, stays in zip(uses, amounts.tolist(), in_use) if stays}, prices

@@ -7,7 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from parcelcast.llm.configurations import best_configurations, best_fit, pack_histogram
+from parcelcast.llm.configurations import (
+    best_configurations,
+    best_fit,
+    pack_histogram,
+    round_uses,
+    solve_program,
+)
 from parcelcast.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import (
     corpus,
@@ -67,6 +73,18 @@ def test_usual_lengths_come_close_to_the_bound(n_pieces):
     assert count <= 1.002 * lower_bound + 1
 
 
+@pytest.mark.parametrize("copies", [1, 10**6])
+def test_the_program_converges_and_closes_most_of_the_gap_of_best_fit(copies):
+    lengths = np.random.default_rng(4).lognormal(4.6, 0.7, 100_000).astype(int) % 256 + 1
+    demand = np.bincount(lengths, minlength=257) * copies
+    uses, bound = solve_program(demand)
+    covered = sum(n * np.bincount(pieces, minlength=257) for pieces, n in uses.items())
+    np.testing.assert_allclose(covered, demand, rtol=0.01)
+    assert sum(uses.values()) == pytest.approx(bound, rel=2e-4)
+    gap_of_best_fit = best_fit(Counter(), demand).total() - bound
+    assert round_uses(uses, demand).total() - bound < gap_of_best_fit / 5
+
+
 def test_every_piece_of_odd_and_tied_rows_gets_its_own_place(spark):
     draw, tokenizer = random.Random(3), library_tokenizer(WORD_BPE)
     texts = [prose(draw, draw.randrange(50)) for _ in range(200)] + ["same text"] * 100
