@@ -45,11 +45,12 @@ class ImputerModel(StageModel):
 
     fill_values = Setting(None, "the learned value of each feature")
 
+    def filled(self, name: str) -> str:
+        """The SQL expression of one filled feature."""
+        return f"coalesce({_number(name)}, {literal(self['fill_values'][name])})"
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        fills = {name: literal(self["fill_values"][name]) for name in self._inputs(rows)}
-        return with_expressions(
-            rows, {name: f"coalesce({_number(name)}, {fill})" for name, fill in fills.items()}
-        )
+        return with_expressions(rows, {name: self.filled(name) for name in self._inputs(rows)})
 
 
 class Standardizer(StageEstimator):

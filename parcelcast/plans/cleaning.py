@@ -117,11 +117,14 @@ def fit_measure_imputers(tables: Tables) -> dict[str, ImputerModel]:
 def impute_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newer snapshot's measures, filled under each strategy from the first year's sales."""
     tables = Tables(spark, data_dir)
-    parcels = tables.snapshot(2017, MEASURES)
-    return stack(
-        imputer.transform(parcels).select(PARCEL, F.lit(strategy).alias("strategy"), *MEASURES)
+    versions = [
+        F.struct(
+            F.lit(strategy).alias("strategy"),
+            *(F.expr(imputer.filled(name)).alias(name) for name in MEASURES),
+        )
         for strategy, imputer in fit_measure_imputers(tables).items()
-    )
+    ]
+    return tables.snapshot(2017, MEASURES).select(PARCEL, F.inline(F.array(*versions)))
 
 
 def approx_column_medians(

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.operators import columns
+from parcelcast.ml.encode import LabelEncoder
+from parcelcast.operators import columns, joins
 from parcelcast.operators.apply import apply_to_values
 from parcelcast.operators.calibration import calibrate
 from parcelcast.operators.compare import compare_tables
@@ -20,7 +21,7 @@ from parcelcast.operators.ordering import fill_both_ways, with_position
 from parcelcast.operators.partitioning import range_index
 from parcelcast.operators.quantiles import column_medians, values_at_ranks
 from parcelcast.operators.statistics import approx_median
-from parcelcast.plans.cleaning import approx_column_medians
+from parcelcast.plans.cleaning import approx_column_medians, impute_apply
 from parcelcast.plans.regions import approx_region_medians, region_counts
 from parcelcast.schema import NUMERIC_ATTRIBUTES, REGION_LEVELS
 from parcelcast.session import cached, small_table
@@ -82,6 +83,22 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark):
         assert "Broadcast" not in physical_plan(joined)
 
 
+def test_no_probe_of_a_chain_of_lookups_runs_an_earlier_join(spark, as_if_large, monkeypatch):
+    def noting_the_plan(rows, key, probe=joins.hot_keys):
+        plans.append(physical_plan(rows.select(key)))
+        return probe(rows, key)
+
+    rows = spark.range(90).selectExpr("id", "string(id % 2) AS a", "string(id % 3) AS b")
+    book, plans = LabelEncoder(input_cols=["a", "b"]).fit(rows), []
+    monkeypatch.setattr(joins, "hot_keys", noting_the_plan)
+    assert sorted(book.transform(rows).collect()) == [(n, n % 2, n % 3) for n in range(90)]
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+def test_all_strategies_fill_the_snapshot_in_one_scan(spark, small):
+    assert physical_plan(impute_apply(spark, small)).count("ReadSchema") == 1
+
+
 def test_a_split_by_keys_is_complete(spark):
     chosen = small_table(spark, [(1,), (1,), (9,), (None,)], "id long")
     assert [*map(tuples, split_by_keys(spark.range(3), chosen, "id"))] == [[(1,)], [(0,), (2,)]]
