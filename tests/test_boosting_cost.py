@@ -13,6 +13,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from parcelcast.ml.boosting import BoostedTrees
+from parcelcast.ml.pipeline import FeaturePipeline
+from parcelcast.ml.search import fit_variants
 from parcelcast.ml.vectors import assemble
 from tests.test_trees import boost_by_hand, predictions
 
@@ -74,3 +76,12 @@ def test_a_seed_gives_the_trees_of_sparks_own_learner(data, rows, tasks):
         left = scored.withColumn("label", F.expr("label - 0.1D * prediction")).drop("prediction")
     expected = data.logerror - left.orderBy("index").select("label").toPandas().label
     np.testing.assert_allclose(predictions(model, rows), expected)
+
+
+def test_the_candidates_of_a_search_share_their_passes(spark, rows):
+    booster = BoostedTrees(rounds=10, depth=3, tasks=2)
+    pipeline = FeaturePipeline([("boost", booster)])
+    variants = [pipeline.with_settings(boost__input_cols=FEATURES[:k]) for k in (2, 4, 6)]
+    with spark_jobs(spark) as jobs:
+        fit_variants(variants, rows, [F.lit(True)])
+    assert len(jobs) <= 3 * SETUP_JOBS + 10 * 3
