@@ -85,3 +85,16 @@ def test_the_candidates_of_a_search_share_their_passes(spark, rows):
     with spark_jobs(spark) as jobs:
         fit_variants(variants, rows, [F.lit(True)])
     assert len(jobs) <= 3 * SETUP_JOBS + 10 * 3
+
+
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_fits_side_by_side_equal_fits_on_their_own(rows, tasks):
+    booster = BoostedTrees(input_cols=FEATURES, rounds=7, depth=2, tasks=tasks)
+    stopping = {"validation_col": "late", "patience": 1, "rate": 1.0, "checkpoint_rounds": 6}
+    fits = [
+        (booster.with_settings(input_cols=["a"], rounds=2, depth=3), rows.where("index < 900")),
+        (booster.with_settings(row_share=0.5), rows),
+        (booster.with_settings(**stopping), rows.selectExpr("*", "index >= 200 AS late")),
+    ]
+    for model, (alone, own) in zip(BoostedTrees.fit_together(fits), fits, strict=True):
+        assert list(predictions(model, rows)) == list(predictions(alone.fit(own), rows))
