@@ -12,8 +12,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from parcelcast.jobs.common import boosted
 from parcelcast.ml.boosting import BoostedTrees
-from parcelcast.ml.pipeline import FeaturePipeline
+from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
 from parcelcast.ml.vectors import assemble
 from tests.test_trees import boost_by_hand, predictions
@@ -98,3 +99,10 @@ def test_fits_side_by_side_equal_fits_on_their_own(rows, tasks):
     ]
     for model, (alone, own) in zip(BoostedTrees.fit_together(fits), fits, strict=True):
         assert list(predictions(model, rows)) == list(predictions(alone.fit(own), rows))
+
+
+def test_the_models_of_a_blend_on_one_partition_need_no_job_per_round(spark, rows):
+    models = [(name, boosted(name, {"rounds": 20})) for name in ("binned", "depth5", "depth6")]
+    with spark_jobs(spark) as jobs:
+        FeatureUnion(models, input_cols=FEATURES).fit(rows)
+    assert len(jobs) <= 3 * SETUP_JOBS
