@@ -13,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from parcelcast.jobs.common import boosted
-from parcelcast.ml.boosting import BoostedTrees
+from parcelcast.ml.boosting import BoostedTrees, best_round
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
 from parcelcast.ml.vectors import assemble
@@ -106,3 +106,14 @@ def test_the_models_of_a_blend_on_one_partition_need_no_job_per_round(spark, row
     with spark_jobs(spark) as jobs:
         FeatureUnion(models, input_cols=FEATURES).fit(rows)
     assert len(jobs) <= 3 * SETUP_JOBS
+
+
+def test_stopping_early_across_tasks_needs_no_passes_of_its_own(spark, rows):
+    marked = rows.selectExpr("*", "index >= 300 AS late")
+    settings = {"rounds": 12, "rate": 1.0, "depth": 2, "tasks": 3, "patience": 2}
+    booster = boosted("early_stopped", settings, input_cols=FEATURES, validation_col="late")
+    with spark_jobs(spark) as jobs:
+        stopped = booster.fit(marked)
+    errors = booster.with_settings(patience=None).fit(marked).error_curve(marked.where("late"))
+    assert stopped["rounds"] == best_round(errors[1:], 2) < 12
+    assert len(jobs) <= SETUP_JOBS + 12 * 2
