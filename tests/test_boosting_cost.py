@@ -117,3 +117,11 @@ def test_stopping_early_across_tasks_needs_no_passes_of_its_own(spark, rows):
     errors = booster.with_settings(patience=None).fit(marked).error_curve(marked.where("late"))
     assert stopped["rounds"] == best_round(errors[1:], 2) < 12
     assert len(jobs) <= SETUP_JOBS + 12 * 2
+
+
+def test_hundreds_of_rounds_stay_true_to_boosting_by_hand(spark, data, rows):
+    booster = boosted("depth6", {"depth": 1, "row_share": 1.0}, input_cols=["a", "b"])
+    with spark_jobs(spark) as jobs:
+        model = booster.fit(rows)
+    np.testing.assert_allclose(predictions(model, rows), boost_by_hand(data, 300, 0.033, 1)[-1])
+    assert len(jobs) <= SETUP_JOBS + 2 * 300 / booster["checkpoint_rounds"]
