@@ -125,3 +125,11 @@ def test_hundreds_of_rounds_stay_true_to_boosting_by_hand(spark, data, rows):
         model = booster.fit(rows)
     np.testing.assert_allclose(predictions(model, rows), boost_by_hand(data, 300, 0.033, 1)[-1])
     assert len(jobs) <= SETUP_JOBS + 2 * 300 / booster["checkpoint_rounds"]
+
+
+def test_leaves_that_are_too_small_to_split_cost_no_pass(spark, rows):
+    settings = {"rounds": 8, "leaf_size": 900, "tasks": 2}
+    with spark_jobs(spark) as jobs:
+        model = boosted("binned", settings, input_cols=FEATURES).fit(rows)
+    assert {tree.depth() for tree in model.ensemble} == {1}
+    assert len(jobs) <= SETUP_JOBS + 8
