@@ -133,3 +133,11 @@ def test_leaves_that_are_too_small_to_split_cost_no_pass(spark, rows):
         model = boosted("binned", settings, input_cols=FEATURES).fit(rows)
     assert {tree.depth() for tree in model.ensemble} == {1}
     assert len(jobs) <= SETUP_JOBS + 8
+
+
+def test_many_rows_are_scored_in_blocks_as_few_are(spark, rows):
+    with spark_jobs(spark) as jobs:
+        model = boosted("early_stopped", {"rounds": 20}, input_cols=FEATURES).fit(rows)
+    repeated = rows.crossJoin(spark.range(25)).coalesce(1)
+    assert list(predictions(model, repeated)) == list(np.repeat(predictions(model, rows), 25))
+    assert len(jobs) <= SETUP_JOBS
