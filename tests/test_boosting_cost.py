@@ -141,3 +141,12 @@ def test_many_rows_are_scored_in_blocks_as_few_are(spark, rows):
     repeated = rows.crossJoin(spark.range(25)).coalesce(1)
     assert list(predictions(model, repeated)) == list(np.repeat(predictions(model, rows), 25))
     assert len(jobs) <= SETUP_JOBS
+
+
+def test_the_whole_error_curve_takes_one_pass(spark, data, rows):
+    model = boosted("two_year", {"rounds": 40}, input_cols=FEATURES).fit(rows)
+    with spark_jobs(spark) as jobs:
+        curve = model.error_curve(rows)
+    halfway = predictions(model.with_settings(rounds=20), rows)
+    assert curve[20] == pytest.approx((data.logerror - halfway).abs().mean())
+    assert len(jobs) <= 2
