@@ -150,3 +150,18 @@ def test_the_whole_error_curve_takes_one_pass(spark, data, rows):
     halfway = predictions(model.with_settings(rounds=20), rows)
     assert curve[20] == pytest.approx((data.logerror - halfway).abs().mean())
     assert len(jobs) <= 2
+
+
+def test_candidates_on_the_same_rows_bin_them_once(spark, rows):
+    pipeline = FeaturePipeline([("boost", BoostedTrees(input_cols=FEATURES, rounds=2))])
+    variants = [
+        pipeline.with_settings(boost__bins=bins, boost__depth=depth)
+        for bins in (3, 9)
+        for depth in (1, 2, 3, 4)
+    ]
+    with spark_jobs(spark) as jobs:
+        [trials] = fit_variants(variants, rows, [F.lit(True)])
+    models = [trial.model.stages["boost"] for trial in trials]
+    assert [model.ensemble[0].depth() for model in models] == [1, 2, 3, 4] * 2
+    assert [len(model["edges"][0]) for model in models] == [2] * 4 + [8] * 4
+    assert len(jobs) <= 2 * SETUP_JOBS
