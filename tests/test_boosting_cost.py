@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import uuid
 from contextlib import contextmanager
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.jobs.common import boosted
 from parcelcast.ml.boosting import BoostedTrees, best_round
+from parcelcast.ml.ensemble import TreeLearner
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
 from parcelcast.ml.vectors import assemble
@@ -109,7 +111,9 @@ def test_the_models_of_a_blend_on_one_partition_need_no_job_per_round(spark, row
 
 
 def test_stopping_early_across_tasks_needs_no_passes_of_its_own(spark, rows):
-    marked = rows.selectExpr("*", "index >= 300 AS late")
+    # The late labels do not follow the features, so more trees soon make their error worse.
+    late = F.col("index") >= 300
+    marked = rows.withColumns({"late": late, "logerror": F.when(late, 20).otherwise(rows.logerror)})
     settings = {"rounds": 12, "rate": 1.0, "depth": 2, "tasks": 3, "patience": 2}
     booster = boosted("early_stopped", settings, input_cols=FEATURES, validation_col="late")
     with spark_jobs(spark) as jobs:
@@ -165,3 +169,18 @@ def test_candidates_on_the_same_rows_bin_them_once(spark, rows):
     assert [model.ensemble[0].depth() for model in models] == [1, 2, 3, 4] * 2
     assert [len(model["edges"][0]) for model in models] == [2] * 4 + [8] * 4
     assert len(jobs) <= 2 * SETUP_JOBS
+
+
+def test_a_checkpoint_holds_about_a_byte_per_value(spark, monkeypatch):
+    sizes = []
+
+    def measure_and_close(learner, close=TreeLearner.close):
+        parts = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*")
+        sizes.append(sum(part.stat().st_size for part in parts))
+        close(learner)
+
+    monkeypatch.setattr(TreeLearner, "close", measure_and_close)
+    values = {f"x{place}": F.rand(place) for place in range(40)}
+    wide = spark.range(12_000).withColumns({**values, "logerror": F.rand(99)})
+    BoostedTrees(input_cols=list(values), rounds=3, depth=2, checkpoint_rounds=1).fit(wide)
+    assert 12_000 * 40 < sizes[0] < 12_000 * 50
