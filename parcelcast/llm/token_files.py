@@ -25,6 +25,7 @@ from parcelcast.llm.storing import LONG_ROW_OPTIONS, scratch_tables
 from parcelcast.llm.tokens import ID_TYPE, shared_encoder
 from parcelcast.session import small_table
 from parcelcast.storage import Location
+from parcelcast.workers import settle_worker
 
 BLOCK_TOKENS = 1 << 18
 
@@ -83,6 +84,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     code = HuffmanCode(*np.array(listed, np.int64).reshape(-1, 2).T)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for block in _rows(batches):
             offsets = offsets_of(block["lengths"].values.to_numpy())
             checkpoints = block["checkpoints"].values.to_numpy()
@@ -146,6 +148,7 @@ def _with_corpus_starts(plain: DataFrame) -> DataFrame:
 
 def _encoded(plain: DataFrame, code: HuffmanCode) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for batch in batches:
             for row, ids in enumerate(batch["ids"]):
                 bits, checkpoints = code.encode(np.frombuffer(ids.as_buffer(), ID_TYPE))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from operator import itemgetter
 from pathlib import Path
@@ -11,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from parcelcast.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, text_slices
+from parcelcast.workers import settle_worker
 
 # Columns of ids are binary, with each id as a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
@@ -22,10 +24,20 @@ BATCH_BYTES = 4 << 20
 CALL_BYTES = 4 << 10
 MEMO_BYTES = 64 << 20
 
-SPACE = ord(" ")
+SPACE, NEWLINE = b" \n"
+PUNCTUATION = ".,;:!?"
 # The first bytes of all white space characters that take two and three bytes in UTF-8.
 TWO_BYTE_SPACE_LEAD = 0xC2
 THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
+# A word that byte-level BPE leaves in one piece: Latin, Greek or Cyrillic letters after a space.
+PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# The character by which byte-level BPE writes each byte, so that a space is Ġ and a line break Ċ.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS = np.array(
+    [256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)], "<u2"
+)
+# In a token that could reach from one plain word into the next. No letter of theirs starts with Â.
+WORD_GAP = re.compile("(?<!Â)[^ĠĊĉč][ĠĊ]")
 PROBE = "It's one  of the 1,024.\n\n In\tÉté  \xa0 \u2003 a - (b) 漢字 ΟΔΟΣ e \u0301 the end. \n"
 
 
@@ -34,12 +46,15 @@ class WordEncoder:
 
     Texts are cut before each space that follows a visible character, and the ids of the pieces are
     remembered up to ``MEMO_BYTES``. A tokenizer that treats such cuts differently gets whole texts.
+    Byte-level BPE also allows cuts before line breaks and punctuation, so far fewer pieces are new.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._token_bytes = tokenizer, _bytes_per_token(tokenizer)
+        self._cuts_marks = self._token_bytes is not None and _splits_at_marks(tokenizer)
+        self._merger = _bare_model(tokenizer) if self._cuts_marks else None
         self._forget()
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, *added, PROBE])
@@ -50,7 +65,10 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and their offsets."""
         data, offsets = flat_bytes(texts)
-        cuts = np.sort(np.append(offsets, _word_starts(data))) if self._cuts_words else offsets
+        cuts = offsets
+        if self._cuts_words:
+            marks = _mark_starts(data) if self._cuts_marks else ()
+            cuts = np.sort(np.concatenate([offsets, *marks, _word_starts(data)]), kind="stable")
         words = binary_column(data, cuts).dictionary_encode()
         encoded = self._ids_of(words.dictionary).take(words.indices)
         ends = offsets_of(encoded.value_lengths().to_numpy())[cuts.searchsorted(offsets)]
@@ -75,19 +93,46 @@ class WordEncoder:
         places = np.full(len(words), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new = np.flatnonzero(places < 0)
-        joins = _can_be_joined(words.take(new)) & self._cuts_words
-        new = np.append(new[joins], new[~joins])
+        unknown = words.take(new)
+        joins = _can_be_joined(unknown, self._cuts_marks) & self._cuts_words
+        plain = np.zeros(len(new), bool)
+        if self._merger is not None:
+            plain = np.asarray(pc.match_substring_regex(unknown.view(pa.string()), PLAIN_WORD))
+            plain = plain & joins
+        new = np.concatenate([new[plain], new[joins & ~plain], new[~joins]])
         places[new] = len(self._words) + np.arange(len(new))
-        fresh, n_joined = words.take(new), int(joins.sum())
-        calls = [(self._tokenize_joined, fresh[:n_joined]), (self._tokenize_each, fresh[n_joined:])]
+        fresh, n_plain, n_joined = words.take(new), int(plain.sum()), int(joins.sum())
+        calls = [
+            (self._tokenize_plain, fresh[:n_plain]),
+            (self._tokenize_joined, fresh[n_plain:n_joined]),
+            (self._tokenize_each, fresh[n_joined:]),
+        ]
         ids = [call(own[some]) for call, own in calls for some in text_slices(own, CALL_BYTES)]
         self._words = pa.concat_arrays([self._words, fresh])
         self._ids = pa.concat_arrays([self._ids, *ids])
         return self._ids.take(places)
 
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, which would take as long as their merges do."""
+        data, offsets = flat_bytes(words)
+        text = BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le")
+        [encoding] = self._merger.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.fromiter(encoding.ids, np.uint32, len(encoding))
+        return list_column(ids, offsets_of(self._token_bytes.take(ids)).searchsorted(offsets))
+
     def _tokenize_joined(self, words: pa.Array) -> pa.Array:
-        """Encode words as one text, which takes half as long, and part the ids by their offsets."""
-        text = flat_bytes(words)[0].tobytes().decode()
+        """Encode words as one text, which takes half as long, and part the ids by their offsets.
+
+        Where the ids' own lengths give the offsets, the tokenizer is spared tracking them.
+        """
+        data, offsets = flat_bytes(words)
+        text = data.tobytes().decode()
+        if self._token_bytes is not None:
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.fromiter(encoding.ids, np.uint32, len(encoding))
+            starts = offsets_of(self._token_bytes.take(ids))
+            if starts[-1] == len(data):
+                return list_column(ids, starts.searchsorted(offsets))
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
         word_starts = offsets_of(pc.utf8_length(words.view(pa.string())).to_numpy())
@@ -113,29 +158,80 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Wor
     per_worker = spark.sparkContext.broadcast({"definition": path.read_bytes()})
 
     def encoder() -> WordEncoder:
+        settle_worker()
         held = per_worker.value
         if "encoder" not in held:
+            # A task has one core, on which the tokenizer's own threads would only spin.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             held["encoder"] = WordEncoder(Tokenizer.from_buffer(held["definition"]))
         return held["encoder"]
 
     return encoder
 
 
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
+    """By id, the fewest bytes of text that it stands for. Only plain byte-level BPE tells that."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    if not isinstance(model, models.BPE) or not isinstance(splitter, pre_tokenizers.ByteLevel):
+        return None
+    marks = model.unk_token, model.continuing_subword_prefix, model.end_of_word_suffix
+    changes_text = tokenizer.normalizer is not None or splitter.add_prefix_space
+    if changes_text or any(marks) or model.byte_fallback:
+        return None
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab(False).items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        size = len(token.content.encode())
+        sizes[number] = min(size, sizes.get(number, size))
+    lengths = np.zeros(max(sizes, default=0) + 1, np.int64)
+    lengths[list(sizes)] = list(sizes.values())
+    return lengths
+
+
+def _splits_at_marks(tokenizer: Tokenizer) -> bool:
+    """Whether a byte-level tokenizer never lets a token reach across :func:`_mark_starts`."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return tokenizer.pre_tokenizer.use_regex and set(added).isdisjoint(PUNCTUATION + "\n")
+
+
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """A byte-level tokenizer's merges alone, if they keep plain words apart by themselves."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab(False)
+    has_all_bytes = vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if model.ignore_merges or not has_all_bytes or any(not one or one.isalpha() for one in added):
+        return None
+    return None if any(map(WORD_GAP.search, vocabulary)) else Tokenizer(model)
+
+
+def _mark_starts(data: np.ndarray) -> Iterator[np.ndarray]:
+    """The line breaks after a visible character, and each punctuation mark after a to z."""
+    breaks = np.flatnonzero(data == NEWLINE)
+    yield breaks[_follows_visible(data, breaks)]
+    for mark in PUNCTUATION.encode():
+        places = np.flatnonzero(data == mark)
+        before = data.take(places - 1, mode="clip")
+        yield places[(before >= ord("a")) & (before <= ord("z"))]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(data == SPACE)
     return spaces[_follows_visible(data, spaces)]
 
 
-def _can_be_joined(words: pa.Array) -> np.ndarray:
+def _can_be_joined(words: pa.Array, cuts_lines: bool) -> np.ndarray:
     """Whether a word would be cut from its neighbours again, wherever it stands."""
     data, offsets = flat_bytes(words)
     data = np.append(data, np.uint8(0))
-    starts_with_space = (data[offsets[:-1]] == SPACE) & (np.diff(offsets) > 0)
+    spaces = [SPACE, NEWLINE] if cuts_lines else [SPACE]
+    starts_with_space = np.isin(data[offsets[:-1]], spaces) & (np.diff(offsets) > 0)
     return starts_with_space & _follows_visible(data, offsets[1:])
 
 
 def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character before each place is certainly no white space."""
-    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    last = data.take(places - 1, mode="clip")
+    visible, wide = last > SPACE, np.flatnonzero(last >= 0x80)
+    second_last, third_last = (data.take(places[wide] - back, mode="clip") for back in (2, 3))
     may_be_wide = (second_last == TWO_BYTE_SPACE_LEAD) | np.isin(third_last, THREE_BYTE_SPACE_LEADS)
-    return (last > SPACE) & ~may_be_wide
+    visible[wide[may_be_wide]] = False
+    return visible
