@@ -14,16 +14,20 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from parcelcast.jobs.common import boosted
+from parcelcast.jobs.tree_models import run_fit_boosted_depthwise
+from parcelcast.ml import ensemble
 from parcelcast.ml.boosting import BoostedTrees, best_round
 from parcelcast.ml.ensemble import TreeLearner
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
 from parcelcast.ml.vectors import assemble
+from parcelcast.sources.tables import Tables
 from tests.test_trees import boost_by_hand, predictions
 
 FEATURES = list("abcdef")
 # Storing, sampling, spreading and packing the rows, and the first checkpoint.
 SETUP_JOBS = 15
+STUMPS = {"rounds": 6, "depth": 1, "leaf_size": 5, "tasks": 2}
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +42,14 @@ def rows(spark, data):
     return spark.createDataFrame(data)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """A list that gains an entry for each pass over the rows of a boosted fit."""
+    seen, summed = [], ensemble.summed
+    monkeypatch.setattr(ensemble, "summed", lambda parts: seen.append(None) or summed(parts))
+    return seen
+
+
 @contextmanager
 def spark_jobs(spark):
     """Give a list that has the ids of the block's jobs once it has ended."""
@@ -184,3 +196,8 @@ def test_a_checkpoint_holds_about_a_byte_per_value(spark, monkeypatch):
     wide = spark.range(12_000).withColumns({**values, "logerror": F.rand(99)})
     BoostedTrees(input_cols=list(values), rounds=3, depth=2, checkpoint_rounds=1).fit(wide)
     assert 12_000 * 40 < sizes[0] < 12_000 * 50
+
+
+def test_both_depth_limited_models_share_their_passes(spark, small, passes):
+    run_fit_boosted_depthwise(Tables(spark, small), depth5=STUMPS, depth6=STUMPS)
+    assert len(passes) == STUMPS["rounds"]
