@@ -13,6 +13,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from parcelcast.jobs.blended import run_blended_forecast
 from parcelcast.jobs.common import boosted
 from parcelcast.jobs.tree_models import run_fit_boosted_depthwise
 from parcelcast.ml import ensemble
@@ -201,3 +202,9 @@ def test_a_checkpoint_holds_about_a_byte_per_value(spark, monkeypatch):
 def test_both_depth_limited_models_share_their_passes(spark, small, passes):
     run_fit_boosted_depthwise(Tables(spark, small), depth5=STUMPS, depth6=STUMPS)
     assert len(passes) == STUMPS["rounds"]
+
+
+def test_all_three_models_of_a_blend_share_their_passes(spark, small, passes, tmp_path):
+    settings = dict.fromkeys(["binned", "depth5", "depth6"], STUMPS)
+    run_blended_forecast(Tables(spark, small), str(tmp_path), **settings)
+    assert len(passes) == STUMPS["rounds"]
