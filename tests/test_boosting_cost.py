@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.jobs.blended import run_blended_forecast
 from parcelcast.jobs.common import boosted
+from parcelcast.jobs.early_stopped import run_early_stopped_calibrated_fit
 from parcelcast.jobs.tree_models import run_fit_boosted_depthwise
 from parcelcast.ml import ensemble
 from parcelcast.ml.boosting import BoostedTrees, best_round
@@ -208,3 +209,22 @@ def test_all_three_models_of_a_blend_share_their_passes(spark, small, passes, tm
     settings = dict.fromkeys(["binned", "depth5", "depth6"], STUMPS)
     run_blended_forecast(Tables(spark, small), str(tmp_path), **settings)
     assert len(passes) == STUMPS["rounds"]
+
+
+@pytest.mark.parametrize(("tasks", "factor"), [(1, 0), (1, 3), (2, 2)])
+def test_a_refit_alongside_equals_a_refit_afterwards(rows, tasks, factor):
+    late = F.col("index") >= 300
+    marked = rows.withColumns({"late": late, "logerror": F.when(late, 20).otherwise(rows.logerror)})
+    settings = {"rounds": 12, "depth": 1, "tasks": tasks, "checkpoint_rounds": 2, "patience": None}
+    plain = boosted("early_stopped", settings, input_cols=FEATURES)
+    booster = plain.with_settings(validation_col="late", patience=5)
+    stopped, refitted = booster.fit_and_refit(marked, rows, lambda best: best * factor)
+    assert stopped["rounds"] == booster.fit(marked)["rounds"] < 12
+    afterwards = plain.with_settings(rounds=stopped["rounds"] * factor).fit(rows)
+    assert list(predictions(refitted, rows)) == list(predictions(afterwards, rows))
+
+
+def test_the_refit_on_all_sales_shares_the_passes_of_the_first_fit(spark, small, passes):
+    boosting = STUMPS | {"checkpoint_rounds": 1}
+    row = run_early_stopped_calibrated_fit(Tables(spark, small), boosting=boosting).table.first()
+    assert row.refit_rounds <= len(passes) < STUMPS["rounds"] + row.refit_rounds
