@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.jobs.blended import run_blended_forecast
 from parcelcast.jobs.common import boosted
-from parcelcast.jobs.early_stopped import run_early_stopped_calibrated_fit
+from parcelcast.jobs.early_stopped import run_early_stopped_calibrated_fit, run_refit_second_year
 from parcelcast.jobs.tree_models import run_fit_boosted_depthwise
 from parcelcast.ml import ensemble
 from parcelcast.ml.boosting import BoostedTrees, best_round
@@ -228,3 +228,9 @@ def test_the_refit_on_all_sales_shares_the_passes_of_the_first_fit(spark, small,
     boosting = STUMPS | {"checkpoint_rounds": 1}
     row = run_early_stopped_calibrated_fit(Tables(spark, small), boosting=boosting).table.first()
     assert row.refit_rounds <= len(passes) < STUMPS["rounds"] + row.refit_rounds
+
+
+def test_the_second_years_refit_shares_the_passes_of_the_first_fit(spark, small, passes):
+    boosting = STUMPS | {"checkpoint_rounds": 1}
+    rounds = run_refit_second_year(Tables(spark, small), boosting=boosting).metrics["refit_rounds"]
+    assert rounds <= len(passes) < STUMPS["rounds"] + rounds
