@@ -234,3 +234,27 @@ def test_the_second_years_refit_shares_the_passes_of_the_first_fit(spark, small,
     boosting = STUMPS | {"checkpoint_rounds": 1}
     rounds = run_refit_second_year(Tables(spark, small), boosting=boosting).metrics["refit_rounds"]
     assert rounds <= len(passes) < STUMPS["rounds"] + rounds
+
+
+def test_candidates_on_the_same_rows_hold_their_bins_once(spark, monkeypatch):
+    sizes = []
+
+    def measure_and_close(learner, close=TreeLearner.close):
+        parts = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*")
+        sizes.append(sum(part.stat().st_size for part in parts))
+        close(learner)
+
+    monkeypatch.setattr(TreeLearner, "close", measure_and_close)
+    values = {f"x{place}": F.rand(place) for place in range(40)}
+    wide = spark.range(12_000).withColumns({**values, "logerror": F.rand(99)})
+    booster = BoostedTrees(input_cols=list(values), rounds=2, depth=1, checkpoint_rounds=1)
+    BoostedTrees.fit_together([(booster.with_settings(seed=seed), wide) for seed in range(6)])
+    assert 12_000 * 40 < sizes[0] < 12_000 * (40 + 6 * 10)
+
+
+def test_candidates_that_share_their_bins_equal_fits_on_their_own(rows):
+    booster = BoostedTrees(input_cols=FEATURES, depth=2, tasks=2, checkpoint_rounds=2)
+    pair = [booster.with_settings(rounds=1), booster.with_settings(rounds=3, row_share=0.5)]
+    models = BoostedTrees.fit_together([(one, rows) for one in pair])
+    for model, alone in zip(models, pair, strict=True):
+        assert list(predictions(model, rows)) == list(predictions(alone.fit(rows), rows))
