@@ -22,6 +22,7 @@ from parcelcast.ml.boosting import BoostedTrees, best_round
 from parcelcast.ml.ensemble import TreeLearner
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
+from parcelcast.ml.trees.nodes import NODE, leaves_of
 from parcelcast.ml.vectors import assemble
 from parcelcast.sources.tables import Tables
 from tests.test_trees import boost_by_hand, predictions
@@ -258,3 +259,23 @@ def test_candidates_that_share_their_bins_equal_fits_on_their_own(rows):
     models = BoostedTrees.fit_together([(one, rows) for one in pair])
     for model, alone in zip(models, pair, strict=True):
         assert list(predictions(model, rows)) == list(predictions(alone.fit(rows), rows))
+
+
+@pytest.mark.parametrize("n_leaves", [129, 256, 257, 512])
+def test_a_tree_of_up_to_512_leaves_is_applied_to_whole_columns(n_leaves):
+    class WholeColumns(np.ndarray):
+        def __getitem__(self, feature):
+            assert isinstance(feature, int)
+            return np.asarray(self)[feature]
+
+    draw, nodes, leaves = np.random.default_rng(1), np.zeros(2 * n_leaves - 1, NODE), [0]
+    for left in range(1, len(nodes), 2):
+        nodes[leaves.pop(draw.integers(len(leaves)))] = draw.integers(40), 4, left, 0
+        leaves += [left, left + 1]
+    bins, expected = draw.integers(0, 10, (40, 2000), np.uint8), []
+    for row in bins.T:
+        node = 0
+        while left := nodes["left"][node]:
+            node = left + (row[nodes["feature"][node]] > 4)
+        expected.append(node)
+    assert leaves_of(nodes, bins.view(WholeColumns)).tolist() == expected
