@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import uuid
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from parcelcast.jobs.blended import run_blended_forecast
 from parcelcast.jobs.common import boosted
 from parcelcast.jobs.early_stopped import run_early_stopped_calibrated_fit, run_refit_second_year
 from parcelcast.jobs.tree_models import run_fit_boosted_depthwise
-from parcelcast.ml import ensemble
+from parcelcast.ml import boosting, ensemble, packed
 from parcelcast.ml.boosting import BoostedTrees, best_round
 from parcelcast.ml.ensemble import TreeLearner
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
@@ -226,14 +227,14 @@ def test_a_refit_alongside_equals_a_refit_afterwards(rows, tasks, factor):
 
 
 def test_the_refit_on_all_sales_shares_the_passes_of_the_first_fit(spark, small, passes):
-    boosting = STUMPS | {"checkpoint_rounds": 1}
-    row = run_early_stopped_calibrated_fit(Tables(spark, small), boosting=boosting).table.first()
+    stumps = STUMPS | {"checkpoint_rounds": 1}
+    row = run_early_stopped_calibrated_fit(Tables(spark, small), boosting=stumps).table.first()
     assert row.refit_rounds <= len(passes) < STUMPS["rounds"] + row.refit_rounds
 
 
 def test_the_second_years_refit_shares_the_passes_of_the_first_fit(spark, small, passes):
-    boosting = STUMPS | {"checkpoint_rounds": 1}
-    rounds = run_refit_second_year(Tables(spark, small), boosting=boosting).metrics["refit_rounds"]
+    stumps = STUMPS | {"checkpoint_rounds": 1}
+    rounds = run_refit_second_year(Tables(spark, small), boosting=stumps).metrics["refit_rounds"]
     assert rounds <= len(passes) < STUMPS["rounds"] + rounds
 
 
@@ -279,3 +280,17 @@ def test_a_tree_of_up_to_512_leaves_is_applied_to_whole_columns(n_leaves):
             node = left + (row[nodes["feature"][node]] > 4)
         expected.append(node)
     assert leaves_of(nodes, bins.view(WholeColumns)).tolist() == expected
+
+
+@pytest.mark.parametrize("module", [packed, boosting])
+def test_binning_and_scoring_leave_the_garbage_collector_few_objects(rows, module, monkeypatch):
+    crowded, binned = rows.sparkSession.sparkContext.accumulator(0), module.binned
+
+    def note_and_bin(*arguments):
+        crowded.add(len(gc.get_objects()) > 20_000)
+        gc.unfreeze()
+        return binned(*arguments)
+
+    monkeypatch.setattr(module, "binned", note_and_bin)
+    predictions(BoostedTrees(input_cols=FEATURES, rounds=1, depth=1, tasks=12).fit(rows), rows)
+    assert crowded.value == 0
