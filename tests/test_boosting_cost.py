@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import random
+import socket
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
@@ -23,6 +24,7 @@ from parcelcast.ml.boosting import BoostedTrees, best_round
 from parcelcast.ml.ensemble import TreeLearner
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
+from parcelcast.ml.trees.histograms import count_into, tallies
 from parcelcast.ml.trees.nodes import NODE, leaves_of
 from parcelcast.ml.vectors import assemble
 from parcelcast.sources.tables import Tables
@@ -283,3 +285,44 @@ def test_binning_and_scoring_leave_the_garbage_collector_few_objects(rows, modul
     monkeypatch.setattr(module, "binned", note_and_bin)
     predictions(BoostedTrees(input_cols=FEATURES, rounds=1, depth=1, tasks=12).fit(rows), rows)
     assert crowded.value == 0
+
+
+@pytest.mark.parametrize(
+    ("widths", "n_places", "n_additions"),
+    [([100] * 4, 1, 2), ([100, 1, 7, 100, 2, 3], 16, 2), ([256, 256, 255], 1, 2), ([300, 9], 3, 1)],
+)
+def test_one_addition_counts_a_row_for_several_features(widths, n_places, n_additions):
+    additions = []
+
+    class NotedTallies(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs):
+            additions.append(method)
+            return getattr(ufunc, method)(*map(np.asarray, inputs))
+
+    draw, n_rows, offsets = np.random.default_rng(2), 300_000, np.cumsum([0, *widths])
+    bins = np.array([draw.integers(width, size=n_rows) for width in widths])
+    places, single = draw.integers(n_places, size=n_rows), tallies(draw.normal(size=n_rows), 1e-6)
+    histograms, expected = np.ones((2, n_places, offsets[-1]), complex)
+    for offset, column in zip(offsets, bins):
+        np.add.at(expected, (places, offset + column), single)
+    narrow = bins.astype(np.min_scalar_type(bins.max()))
+    count_into(histograms, offsets, places, narrow, single.view(NotedTallies))
+    np.testing.assert_array_equal(histograms, expected)
+    assert additions == ["at"] * n_additions
+
+
+def test_a_pass_sends_its_histograms_without_waiting_for_acknowledgements(rows, monkeypatch):
+    context, counted = rows.sparkSession.sparkContext, ensemble.counted
+    prompt = context.accumulator(0)
+
+    def count_and_note(*arguments):
+        histograms, options = counted(*arguments), []
+        for path in [path for path in Path("/proc/self/fd").iterdir() if path.is_socket()]:
+            with socket.fromfd(int(path.name), socket.AF_INET, socket.SOCK_STREAM) as connection:
+                options.append(connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+        prompt.add(bool(options) and all(options))
+        return histograms
+
+    monkeypatch.setattr(ensemble, "counted", count_and_note)
+    BoostedTrees(input_cols=FEATURES, **STUMPS).fit(rows)
+    assert prompt.value == STUMPS["rounds"] * STUMPS["tasks"]
