@@ -24,6 +24,7 @@ from parcelcast.ml.boosting import BoostedTrees, best_round
 from parcelcast.ml.ensemble import TreeLearner
 from parcelcast.ml.pipeline import FeaturePipeline, FeatureUnion
 from parcelcast.ml.search import fit_variants
+from parcelcast.ml.trees import residuals
 from parcelcast.ml.trees.histograms import count_into, tallies
 from parcelcast.ml.trees.nodes import NODE, leaves_of
 from parcelcast.ml.vectors import assemble
@@ -326,3 +327,15 @@ def test_a_pass_sends_its_histograms_without_waiting_for_acknowledgements(rows,
     monkeypatch.setattr(ensemble, "counted", count_and_note)
     BoostedTrees(input_cols=FEATURES, **STUMPS).fit(rows)
     assert prompt.value == STUMPS["rounds"] * STUMPS["tasks"]
+
+
+def test_a_fit_on_one_partition_applies_each_tree_once(rows, monkeypatch):
+    applied, values_of = rows.sparkSession.sparkContext.accumulator(0), residuals.values_of
+
+    def note_and_apply(*arguments):
+        applied.add(1)
+        return values_of(*arguments)
+
+    monkeypatch.setattr(residuals, "values_of", note_and_apply)
+    model = boosted("two_year", {"rounds": 25}, input_cols=FEATURES).fit(rows)
+    assert applied.value == len(model.ensemble) == 25
